@@ -7,7 +7,8 @@ needed. Databases are created with an explicit location on shared storage.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,3 +104,17 @@ def preview(df: DataFrame, n: int = 20, order: list | None = None) -> DataFrame:
     head = df.orderBy(*order).limit(n) if order else df.limit(n)
     head.show(n, truncate=False)
     return head
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a SQL setting for the duration of a block, then restore the previous value."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
