@@ -75,7 +75,7 @@ def unknown_tracks(mentions: DataFrame, tracks: DataFrame) -> DataFrame:
     return missing.groupBy("id_song").agg(F.sum("_n").alias("mentions"), F.count("username").alias("users"))
 
 
-def mentions_per_user(mentions: DataFrame) -> DataFrame:
+def user_mentions(mentions: DataFrame) -> DataFrame:
     """Mentions, distinct tracks and first and last date text per user."""
     track = F.when(F.col("id_song") != "", F.col("id_song"))
     return mentions.groupBy("username").agg(
@@ -158,8 +158,8 @@ def mentions_unknown_tracks(spark: SparkSession, tables: str) -> DataFrame:
     return unknown_tracks(_mentions(spark, tables), read_input(spark, tables, "track_catalog"))
 
 
-def mentions_per_user_report(spark: SparkSession, tables: str) -> DataFrame:
-    return mentions_per_user(_mentions(spark, tables))
+def mentions_per_user(spark: SparkSession, tables: str) -> DataFrame:
+    return user_mentions(_mentions(spark, tables))
 
 
 def mentions_daily_per_track(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,8 @@ either source.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.schemas import MESSAGE_SCHEMA
@@ -34,12 +36,24 @@ def read_topic(spark: SparkSession, servers: str, topics: str | list[str], start
     return spark.readStream.format("kafka").options(**topic_options(servers, topics, start)).load()
 
 
-def replay_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream archived topic records (Kafka record columns) from Parquet files."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+def stream_glob(path: str) -> str:
+    """A path a file stream can watch: a directory as is, a single local file as a one-file glob."""
+    if os.path.isfile(path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
+
+
+def replay_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the rows of Parquet files (a directory, glob or single file) as they appear."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_glob(path))
+
+
+def replay_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream archived topic records (Kafka record columns) from Parquet files."""
+    return replay_parquet(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
 def decoded_records(records: DataFrame) -> DataFrame:

@@ -1,0 +1,72 @@
+"""Idempotent micro-batch output: one folder per batch id, read back as the latest value per key.
+
+``foreachBatch`` runs a batch again after a failure, so every batch writes
+to its own ``batch_id=N`` folder in overwrite mode: a retried batch
+replaces its own output instead of adding to it. For update-mode
+aggregations each batch holds the new values of the keys it changed, so the
+current table is the row of each key with the largest batch id.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tidewater.operators.grouping import latest_per_key
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function writing (optionally transformed) batches to ``path``."""
+    def run(df: DataFrame, batch_id: int) -> None:
+        write_batch(transform(df) if transform else df, path, batch_id)
+    return run
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All batch outputs under ``path``, with their ``batch_id``; empty when nothing was written."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], f"{schema}, batch_id int")
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
+    """The current value of every key: its row from the newest batch that changed it."""
+    return latest_per_key(read_batches(spark, path, schema), keys, "batch_id")
+
+
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish; re-raise its failure if it failed."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
+def start_batches(df: DataFrame, path: str, checkpoint: str, *, output_mode: str = "append",
+                  transform: Callable[[DataFrame], DataFrame] | None = None,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream whose micro-batches land idempotently under ``path``.
+
+    Without ``processing_time`` the query processes what is available now and stops.
+    """
+    writer = (df.writeStream.outputMode(output_mode).foreachBatch(batch_writer(path, transform))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def with_batch_marker(df: DataFrame, batch_id: int) -> DataFrame:
+    return df.withColumn("batch_id", F.lit(batch_id))
