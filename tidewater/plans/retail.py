@@ -431,3 +431,50 @@ def _reports_sql() -> str:
 
 
 RETAIL_REPORTS_JOB_SQL = _reports_sql()
+
+
+# ---------------------------------------------------------------- single seller reports
+
+def _report(spark: SparkSession, tables: str, table: str) -> DataFrame:
+    return seller_reports(_clean(spark, tables))[table]
+
+
+def retail_top_item(spark: SparkSession, tables: str) -> DataFrame:
+    """The description with the largest total quantity."""
+    return _report(spark, tables, "popular_item")
+
+
+def retail_top_stock(spark: SparkSession, tables: str) -> DataFrame:
+    """The stock code with the largest total quantity."""
+    return _report(spark, tables, "popular_stock")
+
+
+def retail_peak_day(spark: SparkSession, tables: str) -> DataFrame:
+    """The best day for the hot stock code."""
+    return _report(spark, tables, "popular_purchased_date")
+
+
+def retail_top_country(spark: SparkSession, tables: str) -> DataFrame:
+    """The best country for the hot stock code."""
+    return _report(spark, tables, "popular_purchased_country")
+
+
+def retail_lowest_country(spark: SparkSession, tables: str) -> DataFrame:
+    """The weakest country among those buying the chosen description."""
+    return _report(spark, tables, "lowest_sales")
+
+
+def _single_report_sql(key: str, where: str, direction: str, source: str = "clean") -> str:
+    return (f"WITH clean AS ({RETAIL_CLEAN_SQL}) SELECT {key}, CAST(sum(quantity) AS BIGINT) AS total_quantity "
+            f"FROM {source} {where} GROUP BY {key} ORDER BY total_quantity {direction} NULLS LAST, {key} ASC NULLS LAST "
+            f"LIMIT 1")
+
+
+RETAIL_TOP_ITEM_SQL = _single_report_sql("description", "", "DESC")
+RETAIL_TOP_STOCK_SQL = _single_report_sql("stockcode", "", "DESC")
+RETAIL_PEAK_DAY_SQL = _single_report_sql(
+    "day", f"WHERE stockcode = '{HOT_STOCK_CODE}'", "DESC",
+    "(SELECT *, CAST(invoicedate AS DATE) AS day FROM clean)")
+RETAIL_TOP_COUNTRY_SQL = _single_report_sql("country", f"WHERE stockcode = '{HOT_STOCK_CODE}'", "DESC")
+RETAIL_LOWEST_COUNTRY_SQL = _single_report_sql(
+    "country", f"WHERE description = '{LOWEST_SALES_DESCRIPTION}'", "ASC")

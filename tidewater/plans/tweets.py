@@ -525,3 +525,21 @@ WITH tags AS (SELECT DISTINCT id, lower(unnest(entities.hashtags).text) AS tag F
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS tweets
 FROM tags a JOIN tags b ON a.id = b.id AND a.tag < b.tag GROUP BY 1, 2
 """
+
+TWEETS_SNAPSHOT_SQL = TWEET_SNAPSHOT_SQL
+
+TWEET_SEARCH_SQL = f"""
+SELECT * FROM {_UNIQUE_OBJECTS}
+WHERE retweeted_status IS NULL AND len(list_filter(entities.hashtags, lambda h: lower(h.text) = 'covid19')) > 0
+ORDER BY created_at DESC, id ASC LIMIT 1000
+"""
+
+
+def tweets_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned, deduplicated snapshot of the scraped rows."""
+    return _snapshot(spark, tables)
+
+
+def tweet_search(spark: SparkSession, tables: str, hashtag: str = "covid19") -> DataFrame:
+    """Newest original tweets carrying the hashtag, as tweet objects."""
+    return search_tweets(_objects(spark, tables), hashtag)
