@@ -43,10 +43,12 @@ def parse_mentions(messages: DataFrame, keep_position: bool = True) -> DataFrame
 def dedupe_mentions(mentions: DataFrame) -> DataFrame:
     """One mention per (date, username, urls), nulls equal.
 
-    The track id is a function of the URL, so every copy of a key carries the
-    same row and any survivor is the same survivor.
+    The track id is a function of the URL, so it is derived again after a
+    plain distinct on the three key columns: a hash aggregation that shuffles
+    only the keys, and whose result is fixed whatever copy arrives first.
     """
-    return mentions.select(*MENTION_COLUMNS).dropDuplicates(DEDUPE_KEYS)
+    unique = mentions.select(*DEDUPE_KEYS).distinct()
+    return unique.select(*DEDUPE_KEYS, extract_track_id("urls").alias("id_song"))
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:
