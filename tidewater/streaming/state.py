@@ -17,6 +17,7 @@ from tidewater.functions.text import decode_payload, split_field
 from tidewater.plans.mentions import DEDUPE_KEYS, MENTION_COLUMNS
 from tidewater.plans.tweets import CLEAN_COLUMNS, SNAPSHOT_KEYS, clean_tweets
 from tidewater.streaming.changelog import read_batches, read_latest, start_batches
+from tidewater.streaming import sessions
 from tidewater.streaming.landing import parse_stream
 
 # Event times may trail arrival by up to this much and still count.
@@ -118,99 +119,22 @@ def read_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- listening sessions
 
-SESSION_SCHEMA = "username string, session_start timestamp, session_end timestamp, mentions bigint"
-SESSION_STATE_SCHEMA = "starts array<timestamp>, lasts array<timestamp>, counts array<bigint>"
-
-
-def _session_updater(gap_seconds: int):
-    """The per-user state function. Everything it uses is defined inside it, so
-    it ships to Python workers by value and needs nothing but pandas there."""
-    import pandas as pd
-
-    gap = pd.Timedelta(seconds=gap_seconds)
-
-    def merge(starts, lasts, counts):
-        # Intervals [start, last] join when the next start is at most one gap after the current last.
-        order = sorted(range(len(starts)), key=lambda i: (starts[i], lasts[i]))
-        merged: list[list] = []
-        for i in order:
-            if merged and starts[i] - merged[-1][1] <= gap:
-                merged[-1][1] = max(merged[-1][1], lasts[i])
-                merged[-1][2] += counts[i]
-            else:
-                merged.append([starts[i], lasts[i], counts[i]])
-        return merged
-
-    def update(key, batches, state):
-        (username,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        starts, lasts, counts = [], [], []
-        if state.exists:
-            old_starts, old_lasts, old_counts = state.get
-            starts = [pd.Timestamp(x) for x in old_starts]
-            lasts = [pd.Timestamp(x) for x in old_lasts]
-            counts = list(old_counts)
-        for pdf in batches:
-            times = [pd.Timestamp(t) for t in pdf["event_time"]]
-            starts.extend(times)
-            lasts.extend(times)
-            counts.extend([1] * len(times))
-        sessions = merge(starts, lasts, counts)
-        watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-        still_open = [m for m in sessions if m[1] + gap >= watermark]
-        state.update(([m[0] for m in still_open], [m[1] for m in still_open], [int(m[2]) for m in still_open]))
-        if still_open:
-            close_at = max(m[1] for m in still_open) + gap
-            state.setTimeoutTimestamp(int(close_at.timestamp() * 1000) + 1)
-        yield pd.DataFrame({
-            "username": [username] * len(sessions),
-            "session_start": [m[0] for m in sessions],
-            "session_end": [m[1] + gap for m in sessions],
-            "mentions": [int(m[2]) for m in sessions],
-        })
-
-    return update
-
-
-def user_sessions(records: DataFrame, gap_seconds: int = 30 * 60, lateness: str = LATENESS) -> DataFrame:
-    """Sessions per user: sorted event times split where consecutive times are more than the gap apart.
-
-    Each user's open sessions live in checkpointed state (Arrow-batched
-    pandas state function). Every micro-batch emits the current open
-    sessions of the users it touched; a session closes when the event-time
-    watermark passes its end, and the user's state is removed once all of
-    its sessions have closed.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
+def session_events(records: DataFrame) -> DataFrame:
+    """(username, event_time) of messages with a valid event time and a user name."""
     timed = _event_time(parse_stream(records))
-    kept = timed.where(F.col("event_time").isNotNull() & F.col("username").isNotNull()).select("username", "event_time")
-    return (kept.withWatermark("event_time", lateness).groupBy("username")
-            .applyInPandasWithState(_session_updater(gap_seconds), SESSION_SCHEMA, SESSION_STATE_SCHEMA,
-                                    "update", GroupStateTimeout.EventTimeTimeout))
+    return timed.where(F.col("event_time").isNotNull() & F.col("username").isNotNull()).select(
+        "username", "event_time")
 
 
-def start_user_sessions(records: DataFrame, path: str, checkpoint: str, gap_seconds: int = 30 * 60,
-                        lateness: str = LATENESS, processing_time: str | None = None) -> StreamingQuery:
-    return start_batches(user_sessions(records, gap_seconds, lateness), path, checkpoint, output_mode="update",
-                         processing_time=processing_time)
+def start_user_sessions(records: DataFrame, path: str, checkpoint: str,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Sessions with a 30-minute gap, kept up to date as messages stream in (see ``sessions``)."""
+    return sessions.start_sessions(session_events(records), path, f"{checkpoint}/session-state",
+                                   f"{checkpoint}/query", processing_time=processing_time)
 
 
 def read_user_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """Current sessions: the newest version of each, minus versions a later merge absorbed.
-
-    Final sessions never overlap, so a version overlapping an earlier-starting
-    one was merged into it; a running maximum of session ends per user finds
-    those without pairing sessions up.
-    """
-    current = read_latest(spark, path, ["username", "session_start"],
-                          "username string, session_start timestamp, session_end timestamp, mentions bigint")
-    w = Window.partitionBy("username").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = current.withColumn("_covered_until", F.max("session_end").over(w))
-    live = flagged.where(F.col("_covered_until").isNull() | (F.col("_covered_until") <= F.col("session_start")))
-    return live.drop("_covered_until")
+    return sessions.read_sessions(spark, path)
 
 
 # ---------------------------------------------------------------- tweet snapshot
