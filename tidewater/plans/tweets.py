@@ -22,7 +22,6 @@ from tidewater.functions.text import (
 )
 from tidewater.operators.grouping import ascending, dedupe, descending, distinct_pairs, rank_within, top_groups
 from tidewater.operators.grouping import word_count as count_words
-from tidewater.schemas import TWEET_CSV_SCHEMA
 from tidewater.session import read_input, scratch_path
 from tidewater.sources import catalog, files
 
