@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidewater.operators import (
-    ascending, count_matches, dedupe, descending, distinct_pairs, rank_within, top_groups, word_count,
+    ascending, count_matches, dedupe, descending, explode_pairs, rank_within, top_groups, word_count,
 )
 
 
@@ -56,7 +56,7 @@ def test_word_count_per_batch_fixture(spark):
     assert sorted(tuple(r) for r in word_count(df, "t").collect()) == [("a", 2), ("b", 1)]
 
 
-def test_distinct_pairs(spark):
-    df = spark.createDataFrame([(["b", "a", "b", "c", None],), (["x"],), ([],)], "xs array<string>")
-    rows = df.select(distinct_pairs(F.col("xs")).alias("p")).collect()
-    assert [[(p.a, p.b) for p in r.p] for r in rows] == [[("a", "b"), ("a", "c"), ("b", "c")], [], []]
+def test_explode_pairs(spark):
+    df = spark.createDataFrame([(1, ["b", "a", "b", "c", None]), (2, ["x"]), (3, []), (4, None)], "k int, xs array<string>")
+    got = sorted(tuple(r) for r in explode_pairs(df, "xs", keep=["k"]).collect())
+    assert got == [(1, "a", "b"), (1, "a", "c"), (1, "b", "c")]

@@ -111,18 +111,16 @@ def latest_per_key(df: DataFrame, keys: Cols, version: str) -> DataFrame:
     return best_per_group(df, keys, descending(version)).drop(version)
 
 
-def distinct_pairs(items: Column) -> Column:
-    """All unordered pairs (a < b) of the distinct non-null strings of one row's array.
+def explode_pairs(df: DataFrame, items: str | Column, keep: Cols = (), a: str = "a", b: str = "b") -> DataFrame:
+    """Rows (keep..., a, b): every unordered pair a < b of the distinct non-null strings in one row's array.
 
     The pairs are those of a single row, so their number depends only on that
-    row's array length, never on how many rows share a key.
+    row's array length, never on how many rows share a key. Two plain
+    generators (position, then the tail after it) keep the work in generated
+    code.
     """
-    uniq = F.array_sort(F.array_distinct(F.filter(items, lambda x: x.isNotNull())))
-    idx = F.sequence(F.lit(0), F.size(uniq) - 1)
-    nested = F.transform(
-        idx,
-        lambda i: F.transform(F.slice(uniq, i + 2, F.size(uniq)),
-                              lambda b: F.struct(F.element_at(uniq, i + 1).alias("a"), b.alias("b"))),
-    )
-    return F.when(F.size(uniq) >= 2, F.flatten(nested)).otherwise(
-        F.array().cast("array<struct<a:string,b:string>>"))
+    item_col = F.col(items) if isinstance(items, str) else items
+    uniq = F.array_sort(F.array_distinct(F.filter(item_col, lambda x: x.isNotNull())))
+    firsts = df.select(*keep, uniq.alias("_items")).select(
+        *keep, "_items", F.posexplode("_items").alias("_pos", a))
+    return firsts.select(*keep, a, F.explode(F.slice("_items", F.col("_pos") + 2, F.size("_items"))).alias(b))

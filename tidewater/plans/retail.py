@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import parse_invoice_time
 from tidewater.functions.text import clean_description
-from tidewater.operators.grouping import ascending, dedupe, descending, distinct_pairs, rank_within, top_groups
+from tidewater.operators.grouping import ascending, dedupe, descending, explode_pairs, rank_within, top_groups
 from tidewater.session import read_input
 from tidewater.sources import catalog
 
@@ -141,9 +141,8 @@ def basket_pairs(clean: DataFrame, min_invoices: int = 20) -> DataFrame:
                 .where(F.col("_n") >= min_invoices).select("stockcode"))
     kept = lines.join(frequent, "stockcode", "left_semi")
     baskets = kept.groupBy("invoiceno").agg(F.collect_list("stockcode").alias("codes"))
-    pairs = baskets.select(F.explode(distinct_pairs(F.col("codes"))).alias("p"))
-    counted = pairs.groupBy(F.col("p.a").alias("stock_a"), F.col("p.b").alias("stock_b")).agg(
-        F.count(F.lit(1)).alias("invoices"))
+    pairs = explode_pairs(baskets, "codes", a="stock_a", b="stock_b")
+    counted = pairs.groupBy("stock_a", "stock_b").agg(F.count(F.lit(1)).alias("invoices"))
     return counted.where(F.col("invoices") >= min_invoices)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import flatten_list_literal, list_literal_items, strip_symbols
 from tidewater.operators.graph import connected_components, pagerank
-from tidewater.operators.grouping import count_matches
+from tidewater.operators.grouping import count_matches, explode_pairs
 from tidewater.plans import mentions as mention_plans
 from tidewater.session import read_input
 from tidewater.sources import catalog
@@ -117,10 +117,7 @@ def collaboration_edges(tracks: DataFrame, all_pairs: bool) -> tuple[DataFrame,
     items = tracks.select(F.array_distinct(list_literal_items("artists")).alias("a"))
     vertices = items.select(F.explode("a").alias("id")).distinct()
     if all_pairs:
-        from tidewater.operators.grouping import distinct_pairs
-
-        edges = items.select(F.explode(distinct_pairs(F.col("a"))).alias("p")).select(
-            F.col("p.a").alias("src"), F.col("p.b").alias("dst"))
+        edges = explode_pairs(items, "a", a="src", b="dst")
     else:
         edges = items.select(F.element_at("a", 1).alias("src"), F.explode("a").alias("dst"))
     return vertices, edges.where(F.col("src") != F.col("dst")).distinct()

@@ -20,7 +20,7 @@ from tidewater.functions.text import (
     clean_tweet_text, extract_hashtags, flatten_list_literal, flatten_newlines, list_literal, pluck,
     unwrap_bytes_literal,
 )
-from tidewater.operators.grouping import ascending, dedupe, descending, distinct_pairs, rank_within, top_groups
+from tidewater.operators.grouping import ascending, dedupe, descending, explode_pairs, rank_within, top_groups
 from tidewater.operators.grouping import word_count as count_words
 from tidewater.session import read_input, scratch_path
 from tidewater.sources import catalog, files
@@ -266,9 +266,8 @@ def hashtag_daily_trend(objects: DataFrame) -> DataFrame:
 
 def hashtag_cooccurrence(objects: DataFrame) -> DataFrame:
     """Tweets carrying both hashtags of each unordered pair (lower-cased entities)."""
-    pairs = unique_tweets(objects).select(F.explode(distinct_pairs(_entity_tags())).alias("p"))
-    return pairs.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(
-        F.count(F.lit(1)).alias("tweets"))
+    pairs = explode_pairs(unique_tweets(objects), _entity_tags(), a="tag_a", b="tag_b")
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("tweets"))
 
 
 def language_classifier(objects: DataFrame, holdout_every: int = 5) -> DataFrame:
