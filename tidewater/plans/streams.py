@@ -12,11 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.schemas import TWEET_CSV_SCHEMA
 from tidewater.session import scratch_path, table_path
-from tidewater.sources.topics import replay_parquet, replay_topic
+from tidewater.sources.topics import read_topic, replay_parquet, replay_topic
 from tidewater.streaming import landing, state, tail, words
 from tidewater.streaming.changelog import run_to_end
 
 
+MENTION_TOPIC = "track-mentions"
+
+
+# ---------------------------------------------------------------- long-running jobs on the message bus
+
+def land_topic(spark: SparkSession, servers: str, sink: str, checkpoint: str, topic: str = MENTION_TOPIC,
+               processing_time: str = "10 seconds"):
+    """Land the topic's mentions from the earliest offset as CSV files, until stopped."""
+    return landing.land_mentions(read_topic(spark, servers, topic, "earliest"), sink, checkpoint,
+                                 processing_time=processing_time)
+
+
+def count_topic_words(spark: SparkSession, servers: str, out: str, checkpoint: str, topic: str = MENTION_TOPIC):
+    """Word counts for every 10-second batch of the topic, from the latest offset, until stopped."""
+    return words.start_word_count(read_topic(spark, servers, topic, "latest"), out, checkpoint,
+                                  processing_time=words.BATCH_INTERVAL)
+
+
+# ---------------------------------------------------------------- runs over stored tables
+
 def _messages(spark: SparkSession, tables: str) -> DataFrame:
     return replay_topic(spark, table_path(tables, "mention_messages"))
 
