@@ -42,15 +42,30 @@ def parse_iso_day(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DAY_TEXT), c.try_cast("date"))
 
 
+def parse_utc(c: Column | str, fmt: str) -> Column:
+    """Wall-clock text in ``fmt`` read as a UTC instant, whatever the session time zone; else null."""
+    return F.try_to_timestamp(F.concat(_col(c), F.lit(" +0000")), F.lit(fmt + " Z"))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+
+
+def utc_text(ts: Column | str, fmt: str) -> Column:
+    """An instant written as UTC wall-clock text, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), fmt)
+
+
 def parse_event_time(c: Column | str) -> Column:
-    """Strict ``yyyy-MM-dd HH:mm:ss`` text naming a real time, else null."""
+    """Strict ``yyyy-MM-dd HH:mm:ss`` text naming a real UTC time, else null."""
     c = _col(c)
-    return F.when(c.rlike(EVENT_TIME_TEXT), F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)))
+    return F.when(c.rlike(EVENT_TIME_TEXT), parse_utc(c, EVENT_TIME_FORMAT))
 
 
 def parse_invoice_time(c: Column | str) -> Column:
-    """``M/d/yyyy H:mm`` text (padding optional) as a timestamp, else null."""
-    return F.try_to_timestamp(_col(c), F.lit(INVOICE_TIME_FORMAT))
+    """``M/d/yyyy H:mm`` text (padding optional) as a UTC timestamp, else null."""
+    return parse_utc(c, INVOICE_TIME_FORMAT)
 
 
 def parse_digits(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.parsing import parse_event_time
+from tidewater.functions.parsing import parse_event_time, utc_day
 from tidewater.functions.text import decode_payload, extract_track_id, is_valid_payload, split_field, unwrap_bytes_literal
 from tidewater.operators.grouping import word_count as count_words
 from tidewater.session import read_input
@@ -90,7 +90,7 @@ def user_mentions(mentions: DataFrame) -> DataFrame:
 
 def daily_per_track(mentions: DataFrame) -> DataFrame:
     """Mentions per track and day of a valid event time."""
-    dated = mentions.select("id_song", F.to_date(parse_event_time("date")).alias("day"))
+    dated = mentions.select("id_song", utc_day(parse_event_time("date")).alias("day"))
     kept = dated.where(F.col("day").isNotNull() & F.col("id_song").isNotNull() & (F.col("id_song") != ""))
     return kept.groupBy("id_song", "day").agg(F.count(F.lit(1)).alias("mentions"))
 
@@ -104,7 +104,7 @@ def lag_quantiles(messages: DataFrame, accuracy: int = 20000) -> DataFrame:
     """Per arrival day: timed messages and estimated median and 99th percentile lag (seconds)."""
     event = parse_event_time(split_field(decode_payload("value"), 0))
     lag = (F.unix_micros("timestamp") - F.unix_micros(event)) / F.lit(1e6)
-    timed = messages.select(F.to_date("timestamp").alias("day"), lag.alias("lag")).where(F.col("lag").isNotNull())
+    timed = messages.select(utc_day("timestamp").alias("day"), lag.alias("lag")).where(F.col("lag").isNotNull())
     agg = timed.groupBy("day").agg(F.count(F.lit(1)).alias("timed"),
                                    F.percentile_approx("lag", [0.5, 0.99], accuracy).alias("_q"))
     return agg.select("day", "timed", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"))

@@ -14,7 +14,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.parsing import parse_invoice_time
+from tidewater.functions.parsing import parse_invoice_time, utc_day
 from tidewater.functions.text import clean_description
 from tidewater.operators.grouping import ascending, dedupe, descending, explode_pairs, rank_within, top_groups
 from tidewater.session import read_input
@@ -72,7 +72,7 @@ def invoice_totals(clean: DataFrame) -> DataFrame:
 def monthly_country_revenue(clean: DataFrame) -> DataFrame:
     """Revenue, invoices and units per month and country; cancellations net off."""
     dated = clean.where(F.col("invoicedate").isNotNull())
-    month = F.trunc(F.to_date("invoicedate"), "month").alias("month_start")
+    month = F.trunc(utc_day("invoicedate"), "month").alias("month_start")
     return dated.groupBy(month, "country").agg(
         F.sum(_value()).alias("revenue"),
         F.count_distinct("invoiceno").alias("invoices"),
@@ -121,7 +121,7 @@ def description_variants(clean: DataFrame) -> DataFrame:
 def stock_daily_units(clean: DataFrame) -> DataFrame:
     """Units and lines per stock code and calendar day."""
     dated = clean.where(F.col("invoicedate").isNotNull())
-    return dated.groupBy("stockcode", F.to_date("invoicedate").alias("day")).agg(
+    return dated.groupBy("stockcode", utc_day("invoicedate").alias("day")).agg(
         F.sum("quantity").alias("units"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -166,7 +166,7 @@ def seller_reports(clean: DataFrame, stock_code: str = HOT_STOCK_CODE,
     return {
         "popular_item": top_groups(clean, ["description"], units, "total_quantity"),
         "popular_stock": top_groups(clean, ["stockcode"], units, "total_quantity"),
-        "popular_purchased_date": top_groups(hot.withColumn("day", F.to_date("invoicedate")), ["day"],
+        "popular_purchased_date": top_groups(hot.withColumn("day", utc_day("invoicedate")), ["day"],
                                              units, "total_quantity"),
         "popular_purchased_country": top_groups(hot, ["country"], units, "total_quantity"),
         "lowest_sales": top_groups(clean.where(F.col("description") == description), ["country"], units,

@@ -15,7 +15,7 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokeni
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.parsing import EVENT_TIME_FORMAT, parse_digits
+from tidewater.functions.parsing import EVENT_TIME_FORMAT, parse_digits, parse_utc, utc_day, utc_text
 from tidewater.functions.text import (
     clean_tweet_text, extract_hashtags, flatten_list_literal, flatten_newlines, list_literal, pluck,
     unwrap_bytes_literal,
@@ -60,7 +60,7 @@ def tweet_snapshot(history: DataFrame) -> DataFrame:
 
 def tweet_day(c: str = "date") -> F.Column:
     """Calendar day of a ``yyyy-MM-dd HH:mm:ss`` text; null when it does not parse."""
-    return F.to_date(F.try_to_timestamp(F.col(c), F.lit(EVENT_TIME_FORMAT)))
+    return utc_day(parse_utc(c, EVENT_TIME_FORMAT))
 
 
 def language_count(snapshot: DataFrame, language: str = COUNTED_LANGUAGE) -> DataFrame:
@@ -189,7 +189,7 @@ def flatten_tweets(objects: DataFrame) -> DataFrame:
     """Nested tweet objects as the scraper's flat columns."""
     return objects.select(
         "id",
-        F.date_format("created_at", EVENT_TIME_FORMAT).alias("date"),
+        utc_text("created_at", EVENT_TIME_FORMAT).alias("date"),
         flatten_newlines("full_text").alias("tweet"),
         F.col("user.screen_name").alias("username"),
         pluck(F.col("entities.hashtags"), "text").alias("hashtags"),
@@ -258,7 +258,7 @@ def _entity_tags() -> F.Column:
 
 def hashtag_daily_trend(objects: DataFrame) -> DataFrame:
     """Tweets per lower-cased hashtag entity and UTC day."""
-    tagged = unique_tweets(objects).select(F.to_date("created_at").alias("day"),
+    tagged = unique_tweets(objects).select(utc_day("created_at").alias("day"),
                                            F.explode(_entity_tags()).alias("hashtag"))
     return tagged.where(F.col("hashtag").isNotNull()).groupBy("day", "hashtag").agg(
         F.count(F.lit(1)).alias("tweets"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.parsing import parse_event_time
+from tidewater.functions.parsing import parse_event_time, utc_day
 from tidewater.functions.text import decode_payload, split_field
 from tidewater.plans.mentions import DEDUPE_KEYS, MENTION_COLUMNS
 from tidewater.plans.tweets import CLEAN_COLUMNS, SNAPSHOT_KEYS, clean_tweets
@@ -98,7 +98,7 @@ def arrival_lateness(records: DataFrame) -> DataFrame:
     event = parse_event_time(split_field(decode_payload("value"), 0))
     timed = records.select("timestamp", event.alias("event_time"))
     lag = F.unix_micros("timestamp") - F.unix_micros("event_time")
-    return timed.groupBy(F.to_date("timestamp").alias("day")).agg(
+    return timed.groupBy(utc_day("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("event_time").alias("timed"),
         F.count(F.when(lag > 3600 * 1_000_000, F.lit(1))).alias("late"),
