@@ -21,7 +21,9 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
 
     The jobs read and write wall-clock times as UTC, so the session time
     zone is pinned to UTC. Adaptive execution stays on so that shuffle
-    partition counts and skewed joins are re-planned at run time.
+    partition counts and skewed joins are re-planned at run time. Streaming
+    state lives in RocksDB, off the JVM heap, because deduplicating streams
+    keep every key they have seen.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +35,8 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

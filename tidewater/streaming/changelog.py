@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.grouping import latest_per_key
@@ -66,7 +65,3 @@ def start_batches(df: DataFrame, path: str, checkpoint: str, *, output_mode: str
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
-
-
-def with_batch_marker(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id))
