@@ -130,6 +130,19 @@ def dedupe_job(spark: SparkSession, landed: DataFrame, database: str) -> DataFra
     return spark.table(name)
 
 
+def rewrite_job(spark: SparkSession, landed: DataFrame, database: str) -> DataFrame:
+    """Store landed mentions as a table, then replace that table by its deduplicated self.
+
+    The replacement goes through a staging copy and keeps the old table as a
+    backup until the swap has finished.
+    """
+    catalog.ensure_database(spark, database)
+    name = f"{database}.{MENTIONS_TABLE}"
+    catalog.write_table(landed.select(*MENTION_COLUMNS), name)
+    catalog.rewrite_table(spark, name, dedupe_mentions)
+    return spark.table(name)
+
+
 # ---------------------------------------------------------------- entry points taking (spark, tables)
 
 def _messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -149,6 +162,11 @@ def mentions_dedupe(spark: SparkSession, tables: str) -> DataFrame:
     return dedupe_job(spark, parse_mentions(_messages(spark, tables)), database)
 
 
+def mentions_rewrite(spark: SparkSession, tables: str) -> DataFrame:
+    database = catalog.run_database(spark, "mentions")
+    return rewrite_job(spark, parse_mentions(_messages(spark, tables)), database)
+
+
 def mentions_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantined messages, written beside the landed mentions of a run database."""
     database = catalog.run_database(spark, "mentions")
