@@ -19,8 +19,9 @@ def test_topic_options_replay_from_earliest_with_fetch_limits():
 
 
 def test_topic_options_latest_for_several_topics():
-    opts = topic_options("broker:9092", ["a", "b"], start="latest")
+    opts = topic_options("broker:9092", ["a", "b"], start="latest", max_offsets_per_trigger=100000)
     assert opts["subscribe"] == "a,b" and opts["startingOffsets"] == "latest"
+    assert opts["maxOffsetsPerTrigger"] == "100000"
 
 
 def test_csv_inferred_types(spark):

@@ -18,10 +18,11 @@ FETCH_MAX_BYTES = 50 * 1024 * 1024
 PARTITION_FETCH_MAX_BYTES = 1024 * 1024
 
 
-def topic_options(servers: str, topics: str | list[str], start: str = "earliest") -> dict[str, str]:
-    """Kafka source options: subscription, start offsets and fetch limits."""
+def topic_options(servers: str, topics: str | list[str], start: str = "earliest",
+                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """Kafka source options: subscription, start offsets, fetch limits and an optional batch bound."""
     subscribe = topics if isinstance(topics, str) else ",".join(topics)
-    return {
+    options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": subscribe,
         "startingOffsets": start,
@@ -29,11 +30,16 @@ def topic_options(servers: str, topics: str | list[str], start: str = "earliest"
         "kafka.max.partition.fetch.bytes": str(PARTITION_FETCH_MAX_BYTES),
         "failOnDataLoss": "true",
     }
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
 
 
-def read_topic(spark: SparkSession, servers: str, topics: str | list[str], start: str = "earliest") -> DataFrame:
+def read_topic(spark: SparkSession, servers: str, topics: str | list[str], start: str = "earliest",
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Stream records of one or more Kafka topics from the earliest or latest offset."""
-    return spark.readStream.format("kafka").options(**topic_options(servers, topics, start)).load()
+    options = topic_options(servers, topics, start, max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def stream_glob(path: str) -> str:
