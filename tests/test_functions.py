@@ -1,4 +1,7 @@
-"""Edge cases of the column functions, on small rows built here."""
+"""Edge cases of the column functions, on small rows built here.
+
+All rows in this module (user names, links, tweet texts, dates) are made up for the tests.
+"""
 
 from __future__ import annotations
 

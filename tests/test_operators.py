@@ -1,4 +1,7 @@
-"""Grouping, deduplication, ranking and join operators on small rows built here."""
+"""Grouping, deduplication, ranking and join operators on small rows built here.
+
+The rows built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Source options and readers that the larger jobs do not exercise directly."""
+"""Source options and readers that the larger jobs do not exercise directly.
+
+Broker addresses and rows in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

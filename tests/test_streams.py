@@ -89,6 +89,7 @@ def test_landing_restart_loses_and_repeats_nothing(spark, tables, message_files)
 
 
 def test_word_counts_reset_between_batches(spark):
+    # Two made-up messages, ten seconds apart.
     base = dt.datetime(2021, 1, 1, 0, 0, 0)
     rows = [(b"a b a", base), (b"a", base + dt.timedelta(seconds=10))]
     src = fresh(spark, "words-src")
