@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -292,7 +292,7 @@ def language_classifier(objects: DataFrame, holdout_every: int = 5) -> DataFrame
         HashingTF(inputCol="trigrams", outputCol="gram_tf", numFeatures=1 << 18),
         IDF(inputCol="word_tf", outputCol="word_idf"),
         IDF(inputCol="gram_tf", outputCol="gram_idf"),
-        _assembler(),
+        VectorAssembler(inputCols=["word_idf", "gram_idf"], outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),
     ])
     model = pipeline.fit(train)
@@ -302,12 +302,6 @@ def language_classifier(objects: DataFrame, holdout_every: int = 5) -> DataFrame
     return to_lang.transform(scored).select("id", "lang", "predicted")
 
 
-def _assembler():
-    from pyspark.ml.feature import VectorAssembler
-
-    return VectorAssembler(inputCols=["word_idf", "gram_idf"], outputCol="features")
-
-
 # ---------------------------------------------------------------- entry points taking (spark, tables)
 
 def _snapshot(spark: SparkSession, tables: str) -> DataFrame:
