@@ -147,8 +147,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, buckets: int
     """Merge a cleaned batch into a keyed snapshot table in place.
 
     The table is partitioned by a hash bucket of the key. Only the buckets the
-    batch touches are read, merged (the smaller row per key wins) and
-    overwritten, through a staging table; other buckets are not rewritten.
+    batch touches are read (their numbers, at most ``buckets`` integers, are
+    fetched first so the scan prunes partitions), merged (the smaller row per
+    key wins) and overwritten, through a staging table; other buckets are not
+    rewritten.
     Merging the same batch again leaves the table unchanged.
     """
     incoming = _bucketed(batch.select(*CLEAN_COLUMNS), buckets)
