@@ -12,7 +12,7 @@ from reference import assert_same_rows
 from tidewater.plans import mentions, streams
 from tidewater.session import shared_dir
 from tidewater.sources.topics import replay_topic
-from tidewater.streaming import landing, state, words
+from tidewater.streaming import landing, sessions, state, words
 from tidewater.streaming.changelog import read_batches, run_to_end, write_batch
 
 
@@ -110,3 +110,14 @@ def test_retried_batch_replaces_its_output(spark):
     write_batch(df, path, 3)
     write_batch(df, path, 3)
     assert read_batches(spark, path).count() == 1
+
+
+def test_sessions_with_tied_times_and_exact_gap(spark):
+    # Made-up events: a tie ten days after the first event, and a gap of exactly 30 minutes.
+    t0 = dt.datetime(2020, 9, 10, 13, 25, 23)
+    t1 = t0 + dt.timedelta(days=9, hours=16)
+    rows = [("u", t0), ("u", t1), ("u", t1), ("u", t1 + dt.timedelta(minutes=30)), ("v", t0)]
+    events = spark.createDataFrame(rows, "username string, event_time timestamp")
+    got = sorted(tuple(r) for r in sessions.sessions_of(events).collect())
+    half = dt.timedelta(minutes=30)
+    assert got == [("u", t0, t0 + half, 1), ("u", t1, t1 + 2 * half, 3), ("v", t0, t0 + half, 1)]

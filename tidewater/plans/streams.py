@@ -133,7 +133,7 @@ FROM m GROUP BY 1
 WITH k AS (SELECT username, event_time AS e FROM ({timed}) WHERE username IS NOT NULL AND event_time IS NOT NULL),
 g AS (SELECT *, CASE WHEN e - lag(e) OVER (PARTITION BY username ORDER BY e) <= INTERVAL 30 MINUTE
                      THEN 0 ELSE 1 END AS brk FROM k),
-s AS (SELECT *, sum(brk) OVER (PARTITION BY username ORDER BY e ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+s AS (SELECT *, sum(brk) OVER (PARTITION BY username ORDER BY e, brk DESC ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT username, min(e) AS session_start, max(e) + INTERVAL 30 MINUTE AS session_end, count(*) AS mentions
 FROM s GROUP BY username, sid
 """,
