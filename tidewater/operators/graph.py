@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import shared_dir
-
-
-def _reliable(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from tidewater.session import checkpointed as _reliable
 
 
 def symmetric(edges: DataFrame) -> DataFrame:

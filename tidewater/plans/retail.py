@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from tidewater.functions.parsing import parse_invoice_time, utc_day
 from tidewater.functions.text import clean_description
 from tidewater.operators.grouping import ascending, dedupe, descending, explode_pairs, rank_within, top_groups
-from tidewater.session import read_input
+from tidewater.session import checkpointed, read_input
 from tidewater.sources import catalog
 
 DEDUPE_KEYS = ["invoiceno", "stockcode", "description", "invoicedate", "customerid"]
 SURVIVOR_ORDER = ["quantity", "unitprice", "country"]
 # Stock code and description the seller reports filter on.
 HOT_STOCK_CODE = "84077"
+# Recency given to customers without a non-cancelled purchase.
+NO_PURCHASE_RECENCY_DAYS = 3650
 LOWEST_SALES_DESCRIPTION = "WOODEN GLIDER KIT ASSTD"
 
 
@@ -205,18 +207,22 @@ def reports_job(spark: SparkSession, raw: DataFrame, database: str, **params) ->
 def customer_segments(clean: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster known customers by recency, frequency and monetary value (k-means).
 
-    Recency is days before the latest invoice in the data. Features are
+    Recency is days before the latest invoice in the data (ten years for a
+    customer with only cancellations). Features are
     log-scaled and standardised so no single measure dominates; the model
     trains on all customers with Spark ML, distributed like any other job.
     """
-    rfm = customer_rfm(clean)
     as_of = clean.agg(F.max("invoicedate")).first()[0]
-    features = rfm.select(
-        "customerid", "last_purchase", "invoices", "monetary",
-        F.coalesce(F.datediff(F.lit(as_of), "last_purchase"), F.lit(3650)).alias("recency_days"),
-    ).withColumn("f_recency", F.log1p(F.col("recency_days").cast("double"))) \
-     .withColumn("f_frequency", F.log1p(F.col("invoices").cast("double"))) \
-     .withColumn("f_monetary", F.signum("monetary") * F.log1p(F.abs(F.coalesce("monetary", F.lit(0.0)))))
+    recency = F.coalesce(F.datediff(F.lit(as_of), "last_purchase"), F.lit(NO_PURCHASE_RECENCY_DAYS))
+    monetary = F.coalesce("monetary", F.lit(0.0))
+    features = customer_rfm(clean).select(
+        "customerid", "invoices", "monetary", recency.alias("recency_days"),
+        F.log1p(recency.cast("double")).alias("f_recency"),
+        F.log1p(F.col("invoices").cast("double")).alias("f_frequency"),
+        (F.signum(monetary) * F.log1p(F.abs(monetary))).alias("f_monetary"),
+    )
+    # One row per customer, read by every training pass: computed once, lineage cut.
+    features = checkpointed(features)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["f_recency", "f_frequency", "f_monetary"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),

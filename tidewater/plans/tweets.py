@@ -22,7 +22,7 @@ from tidewater.functions.text import (
 )
 from tidewater.operators.grouping import ascending, dedupe, descending, explode_pairs, rank_within, top_groups
 from tidewater.operators.grouping import word_count as count_words
-from tidewater.session import read_input, scratch_path
+from tidewater.session import checkpointed, read_input, scratch_path
 from tidewater.sources import catalog, files
 
 SNAPSHOT_KEYS = ["date", "username", "language"]
@@ -282,6 +282,8 @@ def language_classifier(objects: DataFrame, holdout_every: int = 5) -> DataFrame
     """
     labelled = unique_tweets(objects).where(F.col("lang").isNotNull() & (F.col("lang") != "und"))
     labelled = labelled.select("id", "lang", F.coalesce("full_text", F.lit("")).alias("text"))
+    # Deduplicated once; the indexer, both IDF fits and the classifier each read it.
+    labelled = checkpointed(labelled)
     held_out = (F.col("id") % holdout_every) == 0
     train, test = labelled.where(~held_out), labelled.where(held_out)
     indexer = StringIndexer(inputCol="lang", outputCol="label", handleInvalid="keep")

@@ -67,6 +67,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df):
+    """``df`` written to the shared checkpoint directory and read back, lineage cut.
+
+    Used before a frame is read many times (model training passes, graph
+    rounds): the work behind it runs once, and a lost executor costs a re-read
+    of the checkpoint instead of a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique path below the shared directory for one run's files."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
