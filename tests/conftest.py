@@ -30,7 +30,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def tables(data_root) -> str:
-    """The sf0.01 tables, where the reference SQL is compared."""
+    """The sf0.01 tables, where reports are compared with their SQL."""
     return os.path.join(data_root, "sf0.01")
 
 

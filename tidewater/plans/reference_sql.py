@@ -1,7 +1,7 @@
-"""Shared SQL fragments for the DuckDB reference queries kept beside each report.
+"""Shared SQL fragments for the DuckDB queries kept beside each report.
 
-The reference queries state, in plain SQL over the raw input tables, what a
-report must return; the tests run them in DuckDB and compare.
+Those queries state, in plain SQL over the raw input tables, what a report
+must return; the tests run them in DuckDB and compare.
 """
 
 from __future__ import annotations
