@@ -34,3 +34,10 @@ def test_reports_run_without_python_workers(spark, tables):
                covid.covid_rolling_7day_average(spark, tables)):
         text = plan(df)
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_rankings_limit_each_group_before_the_shuffle(spark, tables):
+    for df in (tweets.tweets_top_users(spark, tables), retail.retail_top_items_per_country(spark, tables)):
+        lines = [line for line in plan(df).split("\n") if "WindowGroupLimit" in line or "Exchange" in line]
+        # The top-level ranking: a final limit, its exchange, and a partial limit feeding that exchange.
+        assert "WindowGroupLimit" in lines[0] and "Exchange" in lines[1] and "WindowGroupLimit" in lines[2]
