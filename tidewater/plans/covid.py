@@ -20,6 +20,9 @@ from tidewater.session import read_input
 from tidewater.sources import catalog
 
 TEXT_KINDS = {"string"}
+# Tables the statistics job publishes as ORC: mean and peak new cases per location.
+AVERAGE_TABLE = "average_new_cases"
+PEAK_TABLE = "highest_new_cases"
 
 
 def _convert(raw: str, kind: str):
@@ -199,9 +202,9 @@ def statistics_job(spark: SparkSession, raw: DataFrame, database: str) -> DataFr
     """Load the typed table, publish average and peak tables as ORC, show the peaks."""
     typed_name = load_covid(spark, raw, database)
     typed = spark.table(typed_name)
-    catalog.write_table(average_new_cases(typed), f"{database}.average_new_cases", "orc")
-    catalog.write_table(peak_new_cases(typed), f"{database}.highest_new_cases", "orc")
-    peaks = spark.table(f"{database}.highest_new_cases")
+    catalog.write_table(average_new_cases(typed), f"{database}.{AVERAGE_TABLE}", "orc")
+    catalog.write_table(peak_new_cases(typed), f"{database}.{PEAK_TABLE}", "orc")
+    peaks = spark.table(f"{database}.{PEAK_TABLE}")
     catalog.preview(peaks, 20, [F.col("location").asc_nulls_last()])
     return peaks
 

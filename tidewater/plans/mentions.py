@@ -19,6 +19,7 @@ from tidewater.sources import catalog
 
 MENTION_COLUMNS = ["date", "username", "urls", "id_song"]
 DEDUPE_KEYS = ["date", "username", "urls"]
+# Table holding the deduplicated mentions, separate from the landing files.
 MENTIONS_TABLE = "tweetspotify"
 
 

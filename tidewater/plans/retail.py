@@ -176,6 +176,7 @@ def seller_reports(clean: DataFrame, stock_code: str = HOT_STOCK_CODE,
     }
 
 
+# The five ORC tables the reports job publishes, each with the report name its row carries.
 REPORT_NAMES = {
     "popular_item": "top_item", "popular_stock": "top_stock", "popular_purchased_date": "peak_day",
     "popular_purchased_country": "top_country", "lowest_sales": "lowest_country",

@@ -20,6 +20,7 @@ from tidewater.plans import mentions as mention_plans
 from tidewater.session import read_input
 from tidewater.sources import catalog
 
+# Tables the catalogue jobs publish: the cleaned catalogue and the mention ranking.
 CATALOG_TABLE = "dataspotify"
 RANKING_TABLE = "popularsong"
 MODEL_FEATURES = ["year", "explicit", "duration_ms", "danceability", "energy", "acousticness", "valence", "tempo"]

@@ -31,9 +31,13 @@ CLEAN_COLUMNS = ["date", "tweet", "username", "all_hashtags", "followers", "lang
 # Language parameters of the three published reports.
 COUNTED_LANGUAGE = "in"
 PEAK_LANGUAGE = "en"
-# History, snapshot and report table names of the batch job.
+# Tables the batch job publishes: history, snapshot, then the three language reports
+# (tweets in the counted language, most frequent language, busiest day of the peak language).
 HISTORY_TABLE = "data_covid19"
 SNAPSHOT_TABLE = "databersih_covid19"
+LANGUAGE_COUNT_TABLE = "total_tweet_id"
+TOP_LANGUAGE_TABLE = "highest_lang_tweet"
+PEAK_DAY_TABLE = "time_highest_tweet_us"
 
 
 # ---------------------------------------------------------------- scraped rows
@@ -133,9 +137,9 @@ def batch_job(spark: SparkSession, batch: DataFrame, database: str) -> DataFrame
     catalog.append_table(clean_tweets(batch), history)
     catalog.write_table(tweet_snapshot(spark.table(history)), snapshot)
     current = spark.table(snapshot)
-    catalog.write_table(language_count(current), f"{database}.total_tweet_id")
-    catalog.write_table(top_language(current), f"{database}.highest_lang_tweet")
-    catalog.write_table(peak_language_day(current), f"{database}.time_highest_tweet_us")
+    catalog.write_table(language_count(current), f"{database}.{LANGUAGE_COUNT_TABLE}")
+    catalog.write_table(top_language(current), f"{database}.{TOP_LANGUAGE_TABLE}")
+    catalog.write_table(peak_language_day(current), f"{database}.{PEAK_DAY_TABLE}")
     return current
 
 
