@@ -13,7 +13,7 @@ from tidewater.plans import mentions, streams
 from tidewater.session import shared_dir
 from tidewater.sources.topics import replay_topic
 from tidewater.streaming import landing, sessions, state, words
-from tidewater.streaming.changelog import read_batches, run_to_end, write_batch
+from tidewater.streaming.changelog import compact, read_batches, read_latest, run_to_end, write_batch
 
 
 def fresh(spark, label):
@@ -121,3 +121,16 @@ def test_sessions_with_tied_times_and_exact_gap(spark):
     got = sorted(tuple(r) for r in sessions.sessions_of(events).collect())
     half = dt.timedelta(minutes=30)
     assert got == [("u", t0, t0 + half, 1), ("u", t1, t1 + 2 * half, 3), ("v", t0, t0 + half, 1)]
+
+
+def test_compacted_changelog_reads_the_same(spark, tables, message_files):
+    run = fresh(spark, "compact")
+    schema = "id_song string, mentions bigint"
+    first = state.start_track_counts(replay(spark, message_files), f"{run}/c", f"{run}/k", processing_time="1 second")
+    landing.stop_after_batches(first, 2)
+    assert compact(spark, f"{run}/c", ["id_song"], schema) is not None
+    run_to_end(state.start_track_counts(replay(spark, message_files), f"{run}/c", f"{run}/k"))
+    assert_same_rows(state.read_track_counts(spark, f"{run}/c"), tables, streams.STREAM_TRACK_MENTION_COUNTS_SQL)
+    compact(spark, f"{run}/c", ["id_song"], schema)
+    assert_same_rows(read_latest(spark, f"{run}/c", ["id_song"], schema), tables,
+                     streams.STREAM_TRACK_MENTION_COUNTS_SQL)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -40,9 +41,59 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
         return spark.createDataFrame([], f"{schema}, batch_id int")
 
 
+def _numbered(spark: SparkSession, path: str, prefix: str, committed: bool = False) -> list[int]:
+    """Numbers N of the ``prefix=N`` folders directly under ``path``, ascending.
+
+    With ``committed`` only folders whose write finished (``_SUCCESS`` present) count.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    numbers = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        label, _, number = name.partition("=")
+        if label != prefix or not number.isdigit():
+            continue
+        if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        numbers.append(int(number))
+    return sorted(numbers)
+
+
+def _current(spark: SparkSession, path: str, keys: list[str], schema: str | None, upto: int | None) -> DataFrame:
+    changes = read_batches(spark, path, schema)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    snapshots = [n for n in _numbered(spark, f"{path}_snapshots", "upto", committed=True) if upto is None or n <= upto]
+    if snapshots:
+        base_id = snapshots[-1]
+        base = spark.read.parquet(f"{path}_snapshots/upto={base_id}").withColumn("batch_id", F.lit(base_id))
+        changes = base.unionByName(changes.where(F.col("batch_id") > base_id))
+    return latest_per_key(changes, keys, "batch_id")
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The current value of every key: its row from the newest batch that changed it."""
-    return latest_per_key(read_batches(spark, path, schema), keys, "batch_id")
+    """The current value of every key: its row from the newest batch that changed it.
+
+    When a snapshot exists, only the newest one and the batches after it are read.
+    """
+    return _current(spark, path, keys, schema, None)
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> int | None:
+    """Write the current table, as of the newest written batch, as a snapshot; return that batch id.
+
+    Safe while the stream runs: only batches up to the chosen id are read.
+    """
+    batches = _numbered(spark, path, "batch_id")
+    if not batches:
+        return None
+    upto = batches[-1]
+    _current(spark, path, keys, schema, upto).write.mode("overwrite").parquet(f"{path}_snapshots/upto={upto}")
+    return upto
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
