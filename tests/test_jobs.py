@@ -43,9 +43,9 @@ def test_repeated_merge_is_a_no_op(spark, tables):
     database = catalog.run_database(spark, "upsert_test")
     table = f"{database}.snap"
     batch = tweets.clean_tweets(read_input(spark, tables, "tweet_rows").limit(200))
-    tweets.merge_batch(spark, batch, table, 4)
+    tweets.merge_batch(spark, batch, table)
     once = sorted(tuple(r) for r in spark.table(table).collect())
-    tweets.merge_batch(spark, batch, table, 4)
+    tweets.merge_batch(spark, batch, table)
     assert sorted(tuple(r) for r in spark.table(table).collect()) == once
 
 

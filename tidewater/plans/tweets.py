@@ -143,44 +143,48 @@ def batch_job(spark: SparkSession, batch: DataFrame, database: str) -> DataFrame
     return current
 
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64(*SNAPSHOT_KEYS), F.lit(buckets)).cast("int"))
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("month", F.substring("date", 1, 7))
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, buckets: int = 16) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge a cleaned batch into a keyed snapshot table in place.
 
-    The table is partitioned by a hash bucket of the key. Only the buckets the
-    batch touches are read (their numbers, at most ``buckets`` integers, are
-    fetched first so the scan prunes partitions), merged (the smaller row per
-    key wins) and overwritten, through a staging table; other buckets are not
-    rewritten.
-    Merging the same batch again leaves the table unchanged.
+    The key holds the tweet's date, so the table is partitioned by its month
+    (the first seven characters of the date; null is a partition of its
+    own). Only the months the batch touches are read, merged (the smaller row
+    per key wins) and overwritten, through a staging table; other months are
+    not rewritten. Merging the same batch again leaves the table unchanged.
     """
-    incoming = _bucketed(batch.select(*CLEAN_COLUMNS), buckets)
+    incoming = _with_month(batch.select(*CLEAN_COLUMNS))
     if not catalog.table_exists(spark, table):
         spark.sql(f"CREATE TABLE {table} (date string, tweet string, username string, all_hashtags string, "
-                  f"followers string, language string, bucket int) USING parquet PARTITIONED BY (bucket)")
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    existing = spark.table(table).where(F.col("bucket").isin(touched))
+                  f"followers string, language string, month string) USING parquet PARTITIONED BY (month)")
+    # The distinct months of one batch: a handful of strings, used to prune the table scan.
+    touched = [r[0] for r in incoming.select("month").distinct().collect()]
+    named = [m for m in touched if m is not None]
+    selector = F.col("month").isin(named) if named else F.lit(False)
+    if len(named) < len(touched):
+        selector = selector | F.col("month").isNull()
+    existing = spark.table(table).where(selector)
     merged = dedupe(existing.unionByName(incoming), SNAPSHOT_KEYS, ascending(*SNAPSHOT_ORDER))
     staging = f"{table}__staging"
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    catalog.write_table(merged.select(*CLEAN_COLUMNS, "bucket"), staging)
+    catalog.write_table(merged.select(*CLEAN_COLUMNS, "month"), staging)
     with catalog.session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        spark.table(staging).select(*CLEAN_COLUMNS, "bucket").write.insertInto(table, overwrite=True)
+        spark.table(staging).select(*CLEAN_COLUMNS, "month").write.insertInto(table, overwrite=True)
     spark.sql(f"DROP TABLE {staging}")
 
 
-def snapshot_upsert(spark: SparkSession, rows: DataFrame, database: str, buckets: int = 16) -> DataFrame:
-    """Merge monthly batches of scraped rows, in month order, into the keyed snapshot."""
+def snapshot_upsert(spark: SparkSession, rows: DataFrame, database: str) -> DataFrame:
+    """Merge monthly batches of scraped rows, in month order (null last), into the keyed snapshot."""
     catalog.ensure_database(spark, database)
     table = f"{database}.tweet_snapshot"
-    cleaned = clean_tweets(rows).withColumn("_month", F.substring("date", 1, 7))
-    months = [r[0] for r in cleaned.select("_month").distinct().collect()]
+    cleaned = _with_month(clean_tweets(rows))
+    months = [r[0] for r in cleaned.select("month").distinct().collect()]
     for month in sorted(months, key=lambda m: (m is None, m or "")):
-        selector = F.col("_month").isNull() if month is None else F.col("_month") == month
-        merge_batch(spark, cleaned.where(selector), table, buckets)
+        selector = F.col("month").isNull() if month is None else F.col("month") == month
+        merge_batch(spark, cleaned.where(selector).drop("month"), table)
     return spark.table(table).select(*CLEAN_COLUMNS)
 
 
