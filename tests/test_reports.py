@@ -81,9 +81,12 @@ def test_matches_reference_sql(spark, tables, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0] in {
-    covid.covid_statistics_job, covid.covid_load_quarantine, covid.covid_revisions, retail.retail_reports_job,
-    retail.retail_basket_pairs, tweets.tweet_batch_job, tweets.tweets_hashtag_counts, tracks.popular_songs,
-    tracks.catalog_artist_tracks, mentions.mentions_bad_messages, streams.stream_user_sessions,
+    covid.covid_statistics_job, covid.covid_load_quarantine, covid.covid_revisions, covid.covid_location_summary,
+    covid.covid_rolling_7day_average, retail.retail_reports_job, retail.retail_basket_pairs, retail.retail_customer_rfm,
+    retail.retail_description_variants, tweets.tweet_batch_job, tweets.tweets_hashtag_counts, tweets.tweets_top_users,
+    tweets.tweet_flatten, tweets.tweet_user_activity, tracks.popular_songs, tracks.catalog_artist_tracks,
+    tracks.track_duplicate_titles, mentions.mentions_bad_messages, mentions.mentions_per_user,
+    mentions.mentions_unknown_tracks, streams.stream_user_sessions, streams.stream_late_arrivals,
 }]
 
 
