@@ -22,7 +22,7 @@ def test_covid_forecast_matches_least_squares_per_location(spark, tables):
     assert set(got) == set(daily)
     for location, series in daily.items():
         last = max(series)
-        recent = {d: v for d, v in series.items() if d > last - dt.timedelta(days=28)}
+        recent = {d: v for d, v in series.items() if d > last - dt.timedelta(days=covid.FORECAST_HISTORY_DAYS)}
         t = np.array([(d - last).days for d in recent], dtype=float)
         y = np.array(list(recent.values()), dtype=float)
         if len(t) > 1 and np.ptp(t) > 0:
@@ -35,6 +35,14 @@ def test_covid_forecast_matches_least_squares_per_location(spark, tables):
             assert math.isclose(value, max(intercept + slope * step, 0.0), rel_tol=1e-6, abs_tol=1e-6)
 
 
+def test_covid_forecast_beats_naive_on_held_back_days(spark, tables):
+    rows = covid.covid_forecast_backtest(spark, tables).collect()
+    assert rows and all(r.days >= 1 for r in rows)
+    model = sum(r.forecast_mae for r in rows)
+    naive = sum(r.naive_mae for r in rows)
+    assert model <= naive
+
+
 def test_demand_forecast_is_weekday_mean_of_recent_weeks(spark, tables):
     clean = retail.retail_clean(spark, tables)
     units = defaultdict(int)

@@ -153,34 +153,76 @@ def revisions(raw: DataFrame) -> DataFrame:
     return per_day.where(F.col("versions") > 1)
 
 
-def forecast_new_cases(typed: DataFrame, horizon: int = 14, history_days: int = 28) -> DataFrame:
-    """Forecast daily new cases per location for the days after its last report.
-
-    Each location's recent daily totals (the last ``history_days`` calendar
-    days it reported) are fitted with a least-squares line; the forecast for
-    day t ahead is that line extended, floored at zero. Fitting uses the
-    built-in regression aggregates, so every location is one group of a
-    single aggregation.
+def _daily_cases(typed: DataFrame) -> DataFrame:
+    return (typed.where(F.col("date").isNotNull() & F.col("new_cases").isNotNull())
+            .groupBy("location", F.col("date").alias("day"))
+            .agg(F.sum("new_cases").alias("cases")))
+
+
+def _fit_trend(daily: DataFrame, anchors: DataFrame, history_days: int) -> DataFrame:
+    """Least-squares line through each location's daily totals in the ``history_days`` up to its anchor day.
+
+    ``anchors`` holds (location, anchor); t counts days from the anchor.
+    Locations with a single point get a flat line at its value.
     """
-    daily = (typed.where(F.col("date").isNotNull() & F.col("new_cases").isNotNull())
-             .groupBy("location", F.col("date").alias("day"))
-             .agg(F.sum("new_cases").alias("cases")))
-    last = daily.groupBy("location").agg(F.max("day").alias("last_day"))
-    recent = (daily.join(last, "location")
-              .where(F.col("day") > F.date_sub("last_day", history_days))
-              .withColumn("t", F.datediff("day", "last_day").cast("double")))
-    fit = recent.groupBy("location", "last_day").agg(
+    recent = (daily.join(anchors, "location")
+              .where((F.col("day") <= F.col("anchor")) & (F.col("day") > F.date_sub("anchor", history_days)))
+              .withColumn("t", F.datediff("day", "anchor").cast("double")))
+    return recent.groupBy("location", "anchor").agg(
         F.regr_slope("cases", "t").alias("slope"),
         F.regr_intercept("cases", "t").alias("intercept"),
         F.avg("cases").alias("mean"),
     )
+
+
+def _trend_at(step: F.Column) -> F.Column:
+    level = F.coalesce(F.col("intercept") + F.col("slope") * step, F.col("mean"))
+    return F.greatest(level, F.lit(0.0))
+
+
+# Days of history the trend is fitted on; chosen by backtest (14 beat 28 and flat recent means).
+FORECAST_HISTORY_DAYS = 14
+
+
+def forecast_new_cases(typed: DataFrame, horizon: int = 14, history_days: int = FORECAST_HISTORY_DAYS) -> DataFrame:
+    """Forecast daily new cases per location for the ``horizon`` days after its last report.
+
+    Each location's daily totals over its last ``history_days`` reported
+    calendar days are fitted with a least-squares line (built-in regression
+    aggregates, one group per location); day t ahead is that line extended,
+    floored at zero.
+    """
+    daily = _daily_cases(typed)
+    anchors = daily.groupBy("location").agg(F.max("day").alias("anchor"))
+    fit = _fit_trend(daily, anchors, history_days)
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    level = F.coalesce(F.col("intercept") + F.col("slope") * F.col("step"), F.col("mean"))
     return ahead.select(
         "location",
-        F.date_add("last_day", F.col("step")).alias("day"),
+        F.date_add("anchor", F.col("step")).alias("day"),
         F.col("step").alias("days_ahead"),
-        F.greatest(level, F.lit(0.0)).alias("forecast_new_cases"),
+        _trend_at(F.col("step").cast("double")).alias("forecast_new_cases"),
+    )
+
+
+def forecast_backtest(typed: DataFrame, horizon: int = 14, history_days: int = FORECAST_HISTORY_DAYS) -> DataFrame:
+    """Hold back each location's last ``horizon`` calendar days and score the forecast on them.
+
+    The trend is fitted only on days before the cutoff. Per location: the
+    scored days, the forecast's mean absolute error, and that of a naive
+    forecast (the mean of the last seven days before the cutoff).
+    """
+    daily = _daily_cases(typed)
+    anchors = daily.groupBy("location").agg(F.date_sub(F.max("day"), horizon).alias("anchor"))
+    fit = _fit_trend(daily, anchors, history_days)
+    naive = (daily.join(anchors, "location")
+             .where((F.col("day") <= F.col("anchor")) & (F.col("day") > F.date_sub("anchor", 7)))
+             .groupBy("location").agg(F.avg("cases").alias("naive")))
+    held = daily.join(fit, "location").where(F.col("day") > F.col("anchor")).join(naive, "location")
+    step = F.datediff("day", "anchor").cast("double")
+    return held.groupBy("location").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(_trend_at(step) - F.col("cases"))).alias("forecast_mae"),
+        F.avg(F.abs(F.col("naive") - F.col("cases"))).alias("naive_mae"),
     )
 
 
@@ -275,6 +317,10 @@ def covid_case_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return forecast_new_cases(_typed(spark, tables))
 
 
+def covid_forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    return forecast_backtest(_typed(spark, tables))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, over covid_daily)
 
 def _typed_select() -> str:
