@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -284,34 +284,28 @@ def language_classifier(objects: DataFrame, holdout_every: int = 5) -> DataFrame
     """Learn tweet language from text; predict it for the held-out tweets.
 
     Labelled tweets (language known and not 'und') whose id is a multiple of
-    ``holdout_every`` are held out; the model (word and character-trigram
-    counts, TF-IDF weighted, multinomial naive Bayes) trains on the rest,
-    and only sees the text.
+    ``holdout_every`` are held out; the model trains on the rest and sees
+    only the text: lower-cased character trigram counts (hashed into a fixed
+    number of features, so the model's size never grows with the data) and
+    multinomial naive Bayes, which trains in a single pass.
     """
     labelled = unique_tweets(objects).where(F.col("lang").isNotNull() & (F.col("lang") != "und"))
     labelled = labelled.select("id", "lang", F.coalesce("full_text", F.lit("")).alias("text"))
-    # Deduplicated once; the indexer, both IDF fits and the classifier each read it.
+    # Deduplicated once; the label indexer and the classifier each read it.
     labelled = checkpointed(labelled)
     held_out = (F.col("id") % holdout_every) == 0
     train, test = labelled.where(~held_out), labelled.where(held_out)
-    indexer = StringIndexer(inputCol="lang", outputCol="label", handleInvalid="keep")
     pipeline = Pipeline(stages=[
-        indexer,
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s+", toLowercase=True),
+        StringIndexer(inputCol="lang", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="chars", pattern="", toLowercase=True, minTokenLength=1),
         NGram(n=3, inputCol="chars", outputCol="trigrams"),
-        HashingTF(inputCol="words", outputCol="word_tf", numFeatures=1 << 18),
-        HashingTF(inputCol="trigrams", outputCol="gram_tf", numFeatures=1 << 18),
-        IDF(inputCol="word_tf", outputCol="word_idf"),
-        IDF(inputCol="gram_tf", outputCol="gram_idf"),
-        VectorAssembler(inputCols=["word_idf", "gram_idf"], outputCol="features"),
+        HashingTF(inputCol="trigrams", outputCol="features", numFeatures=1 << 18),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),
     ])
     model = pipeline.fit(train)
     labels = model.stages[0].labelsArray[0]
-    scored = model.transform(test)
     to_lang = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return to_lang.transform(scored).select("id", "lang", "predicted")
+    return to_lang.transform(model.transform(test)).select("id", "lang", "predicted")
 
 
 # ---------------------------------------------------------------- entry points taking (spark, tables)
