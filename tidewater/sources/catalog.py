@@ -29,15 +29,17 @@ def run_database(spark: SparkSession, label: str) -> str:
 
 
 def create_delimited_table(spark: SparkSession, name: str, ddl: str, location: str, *,
-                           header: bool = False) -> None:
+                           header: bool = False, multiline: bool = False) -> None:
     """Declare a typed table over comma-delimited text files, idempotently.
 
     The files stay where they are; a header line is skipped when ``header``.
+    Set ``multiline`` only when quoted fields may hold line breaks: it makes
+    every file a single read task.
     """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv "
-        f"OPTIONS (header '{str(header).lower()}', sep ',', quote '\"', escape '\"', multiLine 'true') "
-        f"LOCATION '{location}'"
+        f"OPTIONS (header '{str(header).lower()}', sep ',', quote '\"', escape '\"', "
+        f"multiLine '{str(multiline).lower()}') LOCATION '{location}'"
     )
 
 

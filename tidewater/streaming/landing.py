@@ -49,7 +49,7 @@ def read_landed(spark: SparkSession, sink: str) -> DataFrame:
 
 def declare_landing_table(spark: SparkSession, name: str, sink: str) -> None:
     """Declare a typed table over the landing folder (no header line), idempotently."""
-    catalog.create_delimited_table(spark, name, MENTION_DDL, sink, header=False)
+    catalog.create_delimited_table(spark, name, MENTION_DDL, sink, header=False, multiline=True)
 
 
 def stop_after_batches(query: StreamingQuery, batches: int = 1, timeout_s: float = 300.0) -> int:
