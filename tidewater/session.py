@@ -68,11 +68,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def checkpointed(df):
-    """``df`` written to the shared checkpoint directory and read back, lineage cut.
+    """``df`` saved to the shared checkpoint directory and read back from there, lineage cut.
 
     Used before a frame is read many times (model training passes, graph
-    rounds): the work behind it runs once, and a lost executor costs a re-read
-    of the checkpoint instead of a recomputation.
+    rounds): later reads start from the saved files, and a lost executor
+    costs a re-read instead of a recomputation of everything before.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
