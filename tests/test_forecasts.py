@@ -70,3 +70,11 @@ def test_customer_segments_cover_every_known_customer(spark, tables):
     for r in rows:
         assert r.frequency == rfm[r.customerid].invoices
         assert math.isclose(r.monetary, rfm[r.customerid].monetary, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_segment_profile_sums_to_all_customers(spark, tables):
+    clean = retail.retail_clean(spark, tables)
+    segments = retail.customer_segments(clean)
+    profile = retail.segment_profile(segments).collect()
+    assert sum(r.customers for r in profile) == segments.count()
+    assert sorted(r.segment for r in profile) == sorted({r.segment for r in segments.collect()})

@@ -234,6 +234,16 @@ def customer_segments(clean: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         "customerid", "recency_days", F.col("invoices").alias("frequency"), "monetary", "segment")
 
 
+def segment_profile(segments: DataFrame) -> DataFrame:
+    """Size and mean recency, frequency and monetary value of each customer segment."""
+    return segments.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("recency_days").alias("avg_recency_days"),
+        F.avg("frequency").alias("avg_frequency"),
+        F.avg("monetary").alias("avg_monetary"),
+    )
+
+
 def demand_forecast(clean: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
     """Forecast daily units per stock code for the ``horizon_days`` after the data ends.
 
@@ -317,6 +327,10 @@ def retail_customer_segments(spark: SparkSession, tables: str) -> DataFrame:
     return customer_segments(_clean(spark, tables))
 
 
+def retail_segment_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return segment_profile(customer_segments(_clean(spark, tables)))
+
+
 def retail_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return demand_forecast(_clean(spark, tables))
 
