@@ -48,17 +48,26 @@ def test_demand_forecast_is_weekday_mean_of_recent_weeks(spark, tables):
     units = defaultdict(int)
     for r in retail.stock_daily_units(clean).collect():
         units[(r.stockcode, r.day)] += r.units
+    weeks = retail.DEMAND_HISTORY_WEEKS
     last = max(day for _, day in units)
-    start = last - dt.timedelta(days=55)
+    start = last - dt.timedelta(days=7 * weeks - 1)
     codes = {code for code, day in units if day >= start}
     got = {(r.stockcode, r.day): r.forecast_units for r in retail.demand_forecast(clean).collect()}
     assert {code for code, _ in got} == codes
     for code in codes:
         for step in range(1, 29):
             day = last + dt.timedelta(days=step)
-            same_weekday = [units.get((code, d), 0) for d in (start + dt.timedelta(days=i) for i in range(56))
+            same_weekday = [units.get((code, d), 0) for d in (start + dt.timedelta(days=i) for i in range(7 * weeks))
                             if d.weekday() == day.weekday()]
-            assert math.isclose(got[(code, day)], sum(same_weekday) / 8, abs_tol=1e-9)
+            assert math.isclose(got[(code, day)], sum(same_weekday) / weeks, abs_tol=1e-9)
+
+
+def test_demand_forecast_beats_naive_on_held_back_weeks(spark, tables):
+    rows = retail.retail_demand_backtest(spark, tables).collect()
+    assert rows
+    model = sum(abs(r.forecast_units - r.actual_units) for r in rows)
+    naive = sum(abs(r.naive_units - r.actual_units) for r in rows)
+    assert model <= naive
 
 
 def test_customer_segments_cover_every_known_customer(spark, tables):
