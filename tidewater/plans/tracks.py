@@ -160,9 +160,15 @@ def popularity_model(tracks: DataFrame) -> DataFrame:
 
 
 def approx_mentioners(tracks: DataFrame, mentions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users mentioning each catalogue track (HyperLogLog++ per track)."""
-    known = mentions.join(tracks.select(F.col("id").alias("id_song")), "id_song", "left_semi")
-    return known.groupBy(F.col("id_song").alias("id")).agg(F.approx_count_distinct("username", rsd).alias("users"))
+    """Estimated distinct users mentioning each catalogue track (HyperLogLog++ per track).
+
+    Sketches are built per track first (merging map-side, so a hot track is
+    one small sketch per task) and only then matched to catalogue ids.
+    """
+    per_track = (mentions.where(F.col("id_song").isNotNull())
+                 .groupBy(F.col("id_song").alias("id"))
+                 .agg(F.approx_count_distinct("username", rsd).alias("users")))
+    return per_track.join(tracks.select("id"), "id", "left_semi")
 
 
 # ---------------------------------------------------------------- entry points taking (spark, tables)
