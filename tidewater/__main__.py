@@ -16,6 +16,7 @@ from tidewater.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named job and write or show its result."""
     parser = argparse.ArgumentParser(prog="tidewater", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="module.function inside tidewater.plans, e.g. covid.covid_statistics_job")
     parser.add_argument("tables", help="folder holding the input tables as <name>.parquet")

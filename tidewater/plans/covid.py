@@ -273,51 +273,63 @@ def covid_load_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def covid_statistics_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the raw lines into a fresh database, publish average and peak tables as ORC, show the peaks."""
     database = catalog.run_database(spark, "covid")
     return statistics_job(spark, read_input(spark, tables, "covid_daily"), database)
 
 
 def covid_average_new_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean daily new cases per location over all raw lines."""
     return average_new_cases(_typed(spark, tables))
 
 
 def covid_peak_new_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """The peak new-cases line of each location."""
     return peak_new_cases(_typed(spark, tables))
 
 
 def covid_preview(spark: SparkSession, tables: str) -> DataFrame:
+    """The first 20 peak rows in location order."""
     return preview_peaks(peak_new_cases(_typed(spark, tables)))
 
 
 def covid_location_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per location: reporting span, line count, total new cases, latest death toll."""
     return location_summary(_typed(spark, tables))
 
 
 def covid_continent_daily_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily new cases and reporting locations per continent."""
     return continent_daily_cases(_typed(spark, tables))
 
 
 def covid_weekly_new_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly (Monday-start) new cases per location."""
     return weekly_new_cases(_typed(spark, tables))
 
 
 def covid_rolling_7day_average(spark: SparkSession, tables: str) -> DataFrame:
+    """Trailing seven-day mean of new cases per location and reported day."""
     return rolling_7day_average(_typed(spark, tables))
 
 
 def covid_case_fatality(spark: SparkSession, tables: str) -> DataFrame:
+    """Deaths per case per location."""
     return case_fatality(_typed(spark, tables))
 
 
 def covid_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Location-days reported more than once with differing contents."""
     return revisions(read_input(spark, tables, "covid_daily"))
 
 
 def covid_case_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Fourteen-day new-case forecast per location."""
     return forecast_new_cases(_typed(spark, tables))
 
 
 def covid_forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecast error on each location's last fourteen held-back days, next to a naive forecast."""
     return forecast_backtest(_typed(spark, tables))
 
 

@@ -155,15 +155,18 @@ def _mentions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mentions_parse(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored message parsed into date, user, URL and track id, with its position."""
     return parse_mentions(_messages(spark, tables))
 
 
 def mentions_dedupe(spark: SparkSession, tables: str) -> DataFrame:
+    """Deduplicated mentions written to their own table (replaced through a staging copy)."""
     database = catalog.run_database(spark, "mentions")
     return dedupe_job(spark, parse_mentions(_messages(spark, tables)), database)
 
 
 def mentions_rewrite(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored mentions rewritten in place as their deduplicated selves."""
     database = catalog.run_database(spark, "mentions")
     return rewrite_job(spark, parse_mentions(_messages(spark, tables)), database)
 
@@ -176,26 +179,32 @@ def mentions_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mentions_unknown_tracks(spark: SparkSession, tables: str) -> DataFrame:
+    """Mentioned track ids missing from the catalogue."""
     return unknown_tracks(_mentions(spark, tables), read_input(spark, tables, "track_catalog"))
 
 
 def mentions_per_user(spark: SparkSession, tables: str) -> DataFrame:
+    """Deduplicated mentions, distinct tracks and date span per user."""
     return user_mentions(_mentions(spark, tables))
 
 
 def mentions_daily_per_track(spark: SparkSession, tables: str) -> DataFrame:
+    """Deduplicated mentions per track and day."""
     return daily_per_track(_mentions(spark, tables))
 
 
 def message_word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Word frequencies over all stored message values."""
     return message_words(_messages(spark, tables))
 
 
 def mention_lag_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated median and 99th percentile delivery lag per arrival day."""
     return lag_quantiles(_messages(spark, tables))
 
 
 def approx_top_tracks(spark: SparkSession, tables: str) -> DataFrame:
+    """The 100 most mentioned tracks."""
     return top_tracks(_messages(spark, tables))
 
 

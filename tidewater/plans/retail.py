@@ -303,6 +303,7 @@ def _clean(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def retail_clean(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned, deduplicated invoice lines with parsed times."""
     return _clean(spark, tables)
 
 
@@ -314,59 +315,73 @@ def retail_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def retail_reports_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean once, publish the five seller reports as ORC, return their rows."""
     database = catalog.run_database(spark, "retail")
     return reports_job(spark, read_input(spark, tables, "retail_lines"), database)
 
 
 def retail_invoice_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines, units, value, time and cancellation flag per invoice."""
     return invoice_totals(_clean(spark, tables))
 
 
 def retail_monthly_country_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly revenue, invoices and units per country."""
     return monthly_country_revenue(_clean(spark, tables))
 
 
 def retail_customer_rfm(spark: SparkSession, tables: str) -> DataFrame:
+    """Recency, frequency and monetary value per known customer."""
     return customer_rfm(_clean(spark, tables))
 
 
 def retail_returns_by_stock(spark: SparkSession, tables: str) -> DataFrame:
+    """Units returned per stock code through cancellations."""
     return returns_by_stock(_clean(spark, tables))
 
 
 def retail_top_items_per_country(spark: SparkSession, tables: str) -> DataFrame:
+    """The three best-selling descriptions in each country."""
     return top_items_per_country(_clean(spark, tables))
 
 
 def retail_description_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Stock codes sold under several cleaned descriptions."""
     return description_variants(_clean(spark, tables))
 
 
 def retail_stock_daily_units(spark: SparkSession, tables: str) -> DataFrame:
+    """Units and lines per stock code and day."""
     return stock_daily_units(_clean(spark, tables))
 
 
 def retail_basket_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Stock-code pairs bought together in at least 20 invoices."""
     return basket_pairs(_clean(spark, tables))
 
 
 def retail_quantity_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Line count and estimated median and 90th percentile quantity per country."""
     return quantity_quantiles(_clean(spark, tables))
 
 
 def retail_customer_segments(spark: SparkSession, tables: str) -> DataFrame:
+    """K-means segments of known customers by recency, frequency and value."""
     return customer_segments(_clean(spark, tables))
 
 
 def retail_segment_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Size and mean recency, frequency and value of each customer segment."""
     return segment_profile(customer_segments(_clean(spark, tables)))
 
 
 def retail_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily units forecast per stock code for the four weeks after the data."""
     return demand_forecast(_clean(spark, tables))
 
 
 def retail_demand_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecast, actual and naive units per stock code over four held-back weeks."""
     return demand_backtest(_clean(spark, tables))
 
 

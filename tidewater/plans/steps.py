@@ -96,73 +96,90 @@ def word_count_values(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- column functions
 
 def upper_case(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoice descriptions upper-cased."""
     return _retail(spark, tables).select(F.upper("description").alias("description"))
 
 
 def trim_spaces(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoice descriptions without edge spaces."""
     return _retail(spark, tables).select(F.trim("description").alias("description"))
 
 
 def collapse_whitespace(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoice descriptions with whitespace runs collapsed to one space."""
     return _retail(spark, tables).select(fx.collapse_whitespace("description").alias("description"))
 
 
 def strip_trailing_punct(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoice descriptions without one final period or comma."""
     return _retail(spark, tables).select(fx.strip_trailing_punct("description").alias("description"))
 
 
 def strip_symbols(spark: SparkSession, tables: str) -> DataFrame:
+    """Tweet texts without symbols, marks and controls."""
     return _tweets(spark, tables).select(fx.strip_symbols("tweet").alias("tweet"))
 
 
 def strip_apostrophes(spark: SparkSession, tables: str) -> DataFrame:
+    """User names without apostrophes."""
     return _tweets(spark, tables).select(fx.strip_apostrophes("username").alias("username"))
 
 
 def unwrap_bytes_literal(spark: SparkSession, tables: str) -> DataFrame:
+    """User names with bytes literals unwrapped."""
     return _tweets(spark, tables).select(fx.unwrap_bytes_literal("username").alias("username"))
 
 
 def flatten_list_literal(spark: SparkSession, tables: str) -> DataFrame:
+    """Hashtag list texts without brackets and quotes."""
     return _tweets(spark, tables).select(fx.flatten_list_literal("all_hashtags").alias("all_hashtags"))
 
 
 def split_field(spark: SparkSession, tables: str) -> DataFrame:
+    """The first three pipe-separated fields of every message."""
     values = _values(spark, tables)
     return values.select("partition", "offset", *[fx.split_field("value", i).alias(f"field{i}") for i in range(3)])
 
 
 def extract_track_id(spark: SparkSession, tables: str) -> DataFrame:
+    """The track id of every message's URL."""
     values = _values(spark, tables)
     return values.select("partition", "offset", fx.extract_track_id(fx.split_field("value", 2)).alias("id_song"))
 
 
 def parse_timestamp(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoice times parsed from month/day/year text."""
     return _retail(spark, tables).select("invoicedate", fx.parse_invoice_time("invoicedate").alias("parsed"))
 
 
 def to_day(spark: SparkSession, tables: str) -> DataFrame:
+    """The calendar day of every invoice time."""
     return _retail(spark, tables).select("invoicedate", fx.utc_day(fx.parse_invoice_time("invoicedate")).alias("day"))
 
 
 def decode_payload(spark: SparkSession, tables: str) -> DataFrame:
+    """Every message value decoded as UTF-8."""
     return _values(spark, tables)
 
 
 def tokenize(spark: SparkSession, tables: str) -> DataFrame:
+    """Every whitespace-separated word of every scraped tweet."""
     return _tweets(spark, tables).select(F.explode(fx.tokenize("tweet")).alias("word"))
 
 
 def flatten_newlines(spark: SparkSession, tables: str) -> DataFrame:
+    """Tweet texts with line feeds as spaces."""
     return _tweets(spark, tables).select(fx.flatten_newlines("tweet").alias("tweet"))
 
 
 def extract_hashtags(spark: SparkSession, tables: str) -> DataFrame:
+    """Hashtags written in every tweet object's text."""
     objects = read_input(spark, tables, "tweet_objects")
     return objects.select("id", fx.extract_hashtags("full_text").alias("hashtags"))
 
 
 def pluck_field(spark: SparkSession, tables: str) -> DataFrame:
+    """Hashtag entity texts of every tweet object."""
     objects = read_input(spark, tables, "tweet_objects")
     return objects.select("id", fx.pluck(F.col("entities.hashtags"), "text").alias("hashtags"))
 

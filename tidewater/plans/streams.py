@@ -51,6 +51,7 @@ def mention_stream_landing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the messages through the per-batch word count; counts per batch interval and word."""
     run = scratch_path(spark, "word-count")
     run_to_end(words.start_word_count(_messages(spark, tables), f"{run}/counts", f"{run}/checkpoint",
                                       processing_time=None))
@@ -58,42 +59,49 @@ def stream_word_count(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def message_tail(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the messages through the console tail; the decoded records it kept."""
     run = scratch_path(spark, "tail")
     run_to_end(tail.tail_and_keep(_messages(spark, tables), f"{run}/records", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/records").drop("batch_id")
 
 
 def stream_track_mention_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the messages through the running per-track counts; the final counts."""
     run = scratch_path(spark, "track-counts")
     run_to_end(state.start_track_counts(_messages(spark, tables), f"{run}/changes", f"{run}/checkpoint"))
     return state.read_track_counts(spark, f"{run}/changes")
 
 
 def stream_mentions_dedupe(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the messages through the streaming deduplication; the first arrivals."""
     run = scratch_path(spark, "unique-mentions")
     run_to_end(state.start_unique_mentions(_messages(spark, tables), f"{run}/mentions", f"{run}/checkpoint"))
     return state.read_unique_mentions(spark, f"{run}/mentions")
 
 
 def stream_hourly_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the messages through the event-time hourly counts; mentions and tracks per hour."""
     run = scratch_path(spark, "hourly-mentions")
     run_to_end(state.start_hourly_mentions(_messages(spark, tables), f"{run}/changes", f"{run}/checkpoint"))
     return state.read_hourly_mentions(spark, f"{run}/changes")
 
 
 def stream_late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the messages through the arrival-lateness counts; one row per arrival day."""
     run = scratch_path(spark, "late-arrivals")
     run_to_end(state.start_late_arrivals(_messages(spark, tables), f"{run}/changes", f"{run}/checkpoint"))
     return state.read_late_arrivals(spark, f"{run}/changes")
 
 
 def stream_user_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the messages through the session job; the final listening sessions."""
     run = scratch_path(spark, "sessions")
     run_to_end(state.start_user_sessions(_messages(spark, tables), f"{run}/changes", f"{run}/checkpoint"))
     return state.read_user_sessions(spark, f"{run}/changes")
 
 
 def stream_tweet_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the scraped rows through the streaming snapshot; one row per key."""
     run = scratch_path(spark, "tweet-snapshot")
     rows = replay_parquet(spark, table_path(tables, "tweet_rows"), TWEET_CSV_SCHEMA)
     run_to_end(state.start_tweet_snapshot(rows, f"{run}/snapshot", f"{run}/checkpoint"))

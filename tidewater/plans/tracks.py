@@ -178,46 +178,56 @@ def _tracks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def track_catalog_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the cleaned catalogue as Parquet in a fresh database and return it."""
     database = catalog.run_database(spark, "tracks")
     catalog.write_table(clean_tracks(_tracks(spark, tables)), f"{database}.{CATALOG_TABLE}")
     return spark.table(f"{database}.{CATALOG_TABLE}")
 
 
 def popular_songs(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank every catalogue track by its deduplicated mentions (publishes the ranking)."""
     database = catalog.run_database(spark, "tracks")
     landed = mention_plans.parse_mentions(read_input(spark, tables, "mention_messages"), keep_position=False)
     return popular_songs_job(spark, _tracks(spark, tables), landed, database)
 
 
 def track_duplicate_titles(spark: SparkSession, tables: str) -> DataFrame:
+    """Songs listed under several ids with the same title and artists."""
     return duplicate_titles(_tracks(spark, tables))
 
 
 def track_popularity_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalogue size, popularity and audio profile per release year."""
     return popularity_by_year(_tracks(spark, tables))
 
 
 def catalog_artist_tracks(spark: SparkSession, tables: str) -> DataFrame:
+    """Tracks, lead credits and mean popularity per credited artist."""
     return artist_tracks(_tracks(spark, tables))
 
 
 def artist_mention_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Deduplicated mentions and mentioned tracks per credited artist."""
     return artist_mentions(_tracks(spark, tables), mention_plans._mentions(spark, tables))
 
 
 def artist_collaboration_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Each artist's collaboration circle and its size."""
     return collaboration_components(_tracks(spark, tables))
 
 
 def artist_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """PageRank of each artist in the collaboration graph."""
     return artist_centrality(_tracks(spark, tables))
 
 
 def track_popularity_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out popularity predictions from year and audio features."""
     return popularity_model(_tracks(spark, tables))
 
 
 def approx_distinct_mentioners_per_track(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct users mentioning each catalogue track."""
     return approx_mentioners(_tracks(spark, tables), mention_plans._mentions(spark, tables))
 
 

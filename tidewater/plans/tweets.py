@@ -326,80 +326,99 @@ def tweets_clean(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tweet_batch_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the batch job on an empty history; the resulting snapshot."""
     database = catalog.run_database(spark, "tweets")
     return batch_job(spark, read_input(spark, tables, "tweet_rows"), database)
 
 
 def tweet_snapshot_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge monthly batches into the keyed snapshot; the final table."""
     database = catalog.run_database(spark, "tweets")
     return snapshot_upsert(spark, read_input(spark, tables, "tweet_rows"), database)
 
 
 def tweets_language_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Snapshot tweets in the counted language."""
     return language_count(_snapshot(spark, tables))
 
 
 def tweets_top_language(spark: SparkSession, tables: str) -> DataFrame:
+    """The language with the most snapshot tweets."""
     return top_language(_snapshot(spark, tables))
 
 
 def tweets_peak_day(spark: SparkSession, tables: str) -> DataFrame:
+    """The busiest day of the peak language."""
     return peak_language_day(_snapshot(spark, tables))
 
 
 def tweets_daily_language_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Snapshot tweets per day and language."""
     return daily_language_counts(_snapshot(spark, tables))
 
 
 def tweets_hashtag_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Snapshot tweets carrying each hashtag, case ignored."""
     return hashtag_counts(_snapshot(spark, tables))
 
 
 def tweets_top_users(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most active user names per language."""
     return top_users(_snapshot(spark, tables))
 
 
 def tweets_followers_by_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Tweets, users and follower counts per language."""
     return followers_by_language(_snapshot(spark, tables))
 
 
 def tweet_word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Word frequencies over the cleaned snapshot texts."""
     return count_words(_snapshot(spark, tables), "tweet")
 
 
 def approx_distinct_users_per_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct users per language of the cleaned rows."""
     return approx_users_per_language(clean_tweets(read_input(spark, tables, "tweet_rows")))
 
 
 def tweet_flatten(spark: SparkSession, tables: str) -> DataFrame:
+    """Tweet objects flattened to the scraper's columns."""
     return flatten_tweets(_objects(spark, tables))
 
 
 def hashtag_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """Hashtags written in each tweet's text, and their joined label."""
     return hashtags_in_text(_objects(spark, tables))
 
 
 def tweet_search_export_job(spark: SparkSession, tables: str, hashtag: str = "covid19") -> DataFrame:
+    """Search, flatten and export tweets carrying the hashtag; the rows read back."""
     return search_export(spark, _objects(spark, tables), hashtag, scratch_path(spark, "tweet-export"))
 
 
 def tweet_retweet_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Original tweets and retweets per language."""
     return retweet_share(_objects(spark, tables))
 
 
 def tweet_user_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per user: tweets, originals, first and last time, largest audience."""
     return user_activity(_objects(spark, tables))
 
 
 def tweet_hashtag_daily_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Tweets per hashtag and UTC day."""
     return hashtag_daily_trend(_objects(spark, tables))
 
 
 def tweet_hashtag_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
+    """Tweets carrying both hashtags of each pair."""
     return hashtag_cooccurrence(_objects(spark, tables))
 
 
 def tweet_language_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out language predictions from the tweet text."""
     return language_classifier(_objects(spark, tables))
 
 

@@ -73,6 +73,7 @@ def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether a catalog table exists."""
     return spark.catalog.tableExists(name)
 
 

@@ -41,11 +41,13 @@ def track_counts(records: DataFrame) -> DataFrame:
 
 
 def start_track_counts(records: DataFrame, path: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Start the running per-track counts, writing changed counts each batch."""
     return start_batches(track_counts(records), path, checkpoint, output_mode="update",
                          processing_time=processing_time)
 
 
 def read_track_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Current counts per track."""
     return read_latest(spark, path, ["id_song"], "id_song string, mentions bigint")
 
 
@@ -58,10 +60,12 @@ def unique_mentions(records: DataFrame) -> DataFrame:
 
 def start_unique_mentions(records: DataFrame, path: str, checkpoint: str,
                           processing_time: str | None = None) -> StreamingQuery:
+    """Start the streaming deduplication, appending first arrivals."""
     return start_batches(unique_mentions(records), path, checkpoint, processing_time=processing_time)
 
 
 def read_unique_mentions(spark: SparkSession, path: str) -> DataFrame:
+    """All first arrivals written so far."""
     return read_batches(spark, path, "date string, username string, urls string, id_song string").select(
         *MENTION_COLUMNS)
 
@@ -79,6 +83,7 @@ def hourly_track_counts(records: DataFrame, lateness: str = LATENESS) -> DataFra
 
 def start_hourly_mentions(records: DataFrame, path: str, checkpoint: str, lateness: str = LATENESS,
                           processing_time: str | None = None) -> StreamingQuery:
+    """Start the event-time hourly counts, writing changed (hour, track) counts each batch."""
     return start_batches(hourly_track_counts(records, lateness), path, checkpoint, output_mode="update",
                          processing_time=processing_time)
 
@@ -108,11 +113,13 @@ def arrival_lateness(records: DataFrame) -> DataFrame:
 
 def start_late_arrivals(records: DataFrame, path: str, checkpoint: str,
                         processing_time: str | None = None) -> StreamingQuery:
+    """Start the arrival-lateness counts, writing changed days each batch."""
     return start_batches(arrival_lateness(records), path, checkpoint, output_mode="update",
                          processing_time=processing_time)
 
 
 def read_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Current lateness counts per arrival day."""
     return read_latest(spark, path, ["day"],
                        "day date, messages bigint, timed bigint, late bigint, max_lag_seconds bigint")
 
@@ -134,6 +141,7 @@ def start_user_sessions(records: DataFrame, path: str, checkpoint: str,
 
 
 def read_user_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Current listening sessions."""
     return sessions.read_sessions(spark, path)
 
 
@@ -145,8 +153,10 @@ def tweet_snapshot_stream(rows: DataFrame) -> DataFrame:
 
 
 def start_tweet_snapshot(rows: DataFrame, path: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Start the streaming tweet snapshot, appending new keys."""
     return start_batches(tweet_snapshot_stream(rows), path, checkpoint, processing_time=processing_time)
 
 
 def read_tweet_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """All snapshot rows written so far."""
     return read_batches(spark, path, ", ".join(f"{c} string" for c in CLEAN_COLUMNS)).select(*CLEAN_COLUMNS)
