@@ -54,16 +54,21 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 20, dampin
 
     new rank(v) = (1-d)/N + d * (sum over neighbours u of rank(u)/degree(u) + D/N),
     where D is the rank held by vertices without neighbours (spread evenly,
-    so ranks keep summing to 1). Returns (id, rank).
+    so ranks keep summing to 1). Vertices without neighbours all start at
+    1/N and receive the same update, so they always share one rank r and
+    D = (their number) * r follows a scalar recurrence; it is tracked on the
+    driver instead of being summed by an extra job every round.
+    Returns (id, rank).
     """
     links = _reliable(symmetric(edges))
     degree = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
-    nodes = vertices.select("id").distinct().join(degree, "id", "left").fillna(0, ["degree"])
-    nodes = _reliable(nodes)
-    n = nodes.count()
-    ranks = _reliable(nodes.select("id", "degree", F.lit(1.0 / n).alias("rank")))
+    nodes = _reliable(vertices.select("id").distinct().join(degree, "id", "left").fillna(0, ["degree"]))
+    counts = nodes.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("degree") == 0, 1)).alias("isolated")).first()
+    n, isolated = counts["n"], counts["isolated"]
+    ranks = nodes.select("id", "degree", F.lit(1.0 / n).alias("rank"))
+    isolated_rank = 1.0 / n
     for _ in range(iterations):
-        dangling = ranks.where(F.col("degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
+        dangling = isolated * isolated_rank
         share = ranks.where(F.col("degree") > 0).select(
             F.col("id").alias("src"), (F.col("rank") / F.col("degree")).alias("share"))
         received = links.join(share, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("received"))
@@ -71,4 +76,5 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 20, dampin
             "id", "degree",
             (F.lit((1.0 - damping) / n)
              + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + F.lit(dangling / n))).alias("rank")))
+        isolated_rank = (1.0 - damping) / n + damping * dangling / n
     return ranks.select("id", "rank")
