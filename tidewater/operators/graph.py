@@ -36,14 +36,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
         offered = links.join(labels, links["src"] == labels["id"]).select(
             F.col("dst").alias("id"), F.col("label").alias("offer"))
         best = (labels.join(offered.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left")
-                .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
+                .select("id", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("offer", "label")).alias("label")))
         hop = best.select(F.col("id").alias("via"), F.col("label").alias("hop_label"))
-        jumped = (best.join(hop, best["label"] == hop["via"], "left")
-                  .select("id", F.least("label", F.coalesce("hop_label", "label")).alias("label")))
-        jumped = _reliable(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        # The round's starting label rides along, so checking for change needs no further join.
+        jumped = _reliable(best.join(hop, best["label"] == hop["via"], "left")
+                           .select("id", "old", F.least("label", F.coalesce("hop_label", "label")).alias("label")))
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not converge in {max_iterations} rounds")
