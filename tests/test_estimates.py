@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from reference import rows_of_sql
+from expected_sql import rows_of_sql
 from tidewater.plans import mentions, retail, tracks, tweets
 
 

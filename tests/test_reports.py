@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reference import assert_same_rows
+from expected_sql import assert_same_rows
 from tidewater.plans import covid, mentions, retail, streams, tracks, tweets
 
 CASES = [

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from reference import assert_same_rows
+from expected_sql import assert_same_rows
 from tidewater.plans import mentions, streams, tracks
 
 

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from reference import assert_same_rows
+from expected_sql import assert_same_rows
 from tidewater.plans import mentions, streams
 from tidewater.session import shared_dir
 from tidewater.sources.topics import replay_topic

@@ -8,7 +8,7 @@ the work on any cluster size.
 
 Layout:
     functions/  column expressions (text cleaning, strict parsing)
-    operators/  DataFrame building blocks (dedupe, ranking, graphs, sketches, models)
+    operators/  DataFrame building blocks (dedupe, ranking, match counts, pairs, graphs)
     sources/    file and catalog readers and writers, message-bus sources
     streaming/  Structured Streaming jobs over message streams
     plans/      the end-to-end jobs and reports, one module per domain

@@ -1,4 +1,4 @@
-"""DataFrame operators: grouping and ranking, graphs, sketches and models."""
+"""DataFrame operators: grouping, deduplication and ranking, pairs within a row, graphs."""
 
 from tidewater.operators.grouping import (
     ascending, best_per_group, count_matches, dedupe, descending, explode_pairs, group_avg, group_count, group_sum,
