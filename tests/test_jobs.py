@@ -91,3 +91,25 @@ def test_json_reader_tolerates_a_bad_line(spark):
     got = files.read_json_lines(spark, path, TWEET_OBJECT_SCHEMA).orderBy(F.col("id").asc_nulls_last()).collect()
     assert got[0].id == 1 and got[0].user.screen_name == "a"
     assert got[1].id is None and got[1].full_text is None
+
+
+def test_results_survive_repartitioning(spark, odd_tables):
+    raw = read_input(spark, odd_tables, "retail_lines")
+    once = sorted(map(tuple, retail.clean_sales(raw).collect()), key=repr)
+    again = sorted(map(tuple, retail.clean_sales(raw.repartition(7, "country")).collect()), key=repr)
+    assert once == again
+    rows = read_input(spark, odd_tables, "tweet_rows")
+    first = sorted(map(tuple, tweets.tweet_snapshot(tweets.clean_tweets(rows)).collect()), key=repr)
+    shuffled = sorted(map(tuple, tweets.tweet_snapshot(tweets.clean_tweets(rows.repartition(5))).collect()), key=repr)
+    assert first == shuffled
+
+
+def test_ranking_has_one_row_per_catalogue_row(spark, odd_tables):
+    from tidewater.plans import mentions, tracks
+
+    catalogue = read_input(spark, odd_tables, "track_catalog")
+    mentioned = mentions.dedupe_mentions(mentions.parse_mentions(read_input(spark, odd_tables, "mention_messages")))
+    ranking = tracks.popular_tracks(tracks.clean_tracks(catalogue), mentioned)
+    assert ranking.count() == catalogue.count()
+    totals = [r.total for r in ranking.collect()]
+    assert totals == sorted(totals, reverse=True)
