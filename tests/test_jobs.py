@@ -55,8 +55,8 @@ def test_replace_table_through_staging(spark):
     catalog.write_table(spark.createDataFrame([(1,), (1,), (2,)], "x int"), name)
     catalog.rewrite_table(spark, name, lambda df: df.distinct())
     assert sorted(r.x for r in spark.table(name).collect()) == [1, 2]
-    assert not catalog.table_exists(spark, f"{name}__backup")
-    assert not catalog.table_exists(spark, f"{name}__staging")
+    leftovers = [t.name for t in spark.catalog.listTables(database) if "__" in t.name]
+    assert leftovers == []
 
 
 def test_reports_job_rerun_gives_same_rows(spark, tables):

@@ -9,6 +9,8 @@ are copies and count once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer
@@ -168,8 +170,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
         selector = selector | F.col("month").isNull()
     existing = spark.table(table).where(selector)
     merged = dedupe(existing.unionByName(incoming), SNAPSHOT_KEYS, ascending(*SNAPSHOT_ORDER))
-    staging = f"{table}__staging"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    staging = f"{table}__staging_{uuid.uuid4().hex[:10]}"
     catalog.write_table(merged.select(*CLEAN_COLUMNS, "month"), staging)
     with catalog.session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         spark.table(staging).select(*CLEAN_COLUMNS, "month").write.insertInto(table, overwrite=True)

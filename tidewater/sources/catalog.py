@@ -80,15 +80,15 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def replace_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Replace a table through a staging copy.
 
-    ``df`` may read ``name`` itself. The new rows go to a staging table first;
-    the old table is renamed to a backup, the staging table takes its name,
-    and the backup is dropped only once the swap has finished.
+    ``df`` may read ``name`` itself. The new rows go to a staging table first
+    (named for this run, so nothing else is ever touched); the old table is
+    renamed to a backup, the staging table takes its name, and the backup is
+    dropped only once the swap has finished.
     """
-    staging, backup = f"{name}__staging", f"{name}__backup"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    run = uuid.uuid4().hex[:10]
+    staging, backup = f"{name}__staging_{run}", f"{name}__backup_{run}"
     write_table(df, staging, fmt)
     if table_exists(spark, name):
-        spark.sql(f"DROP TABLE IF EXISTS {backup}")
         spark.sql(f"ALTER TABLE {name} RENAME TO {backup}")
         spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
         spark.sql(f"DROP TABLE {backup}")
