@@ -53,7 +53,7 @@ def declare_landing_table(spark: SparkSession, name: str, sink: str) -> None:
 
 
 def stop_after_batches(query: StreamingQuery, batches: int = 1, timeout_s: float = 300.0) -> int:
-    """Stop a running query once at least ``batches`` micro-batches have committed.
+    """Stop a running query between triggers once at least ``batches`` micro-batches have committed.
 
     Returns the number of committed batches seen when it stopped.
     """
@@ -61,8 +61,10 @@ def stop_after_batches(query: StreamingQuery, batches: int = 1, timeout_s: float
     done = 0
     while time.monotonic() < deadline:
         done = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
-        if done >= batches or not query.isActive:
+        # Stop between triggers, so no micro-batch is interrupted half-written.
+        idle = not query.status.get("isTriggerActive", False)
+        if (done >= batches and idle) or not query.isActive:
             break
-        time.sleep(0.2)
+        time.sleep(0.05)
     query.stop()
     return done
