@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import mixing, near_duplicates, vector_search
+from tidewater.llm import language, mixing, near_duplicates, quality, vector_search
 from tidewater.session import read_input
 
 
+def _held_out(doc: str, parts: int, part: int) -> Column:
+    """Whether a row belongs to the one part in ``parts`` that no model learns from."""
+    return F.coalesce(F.crc32(F.col(doc).cast("string")) % parts == part, F.lit(False))
+
+
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Words that a mix of 150% of all words takes from every document, sources weighing 5, 2, 1 in turn."""
     mixed = mixing.mix_sources(read_input(spark, tables, "documents"), weights=(5, 2, 1), share=1.5, carry=["doc_id"])
@@ -24,3 +29,18 @@ def best_inner_products(spark: SparkSession, tables: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the 5 others with the largest inner products."""
     vectors = read_input(spark, tables, "embeddings")
     return vector_search.top_inner_products(vectors, is_query=F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from the three quarters whose hashed id isn't held out."""
+    docs = read_input(spark, tables, "documents")
+    held_out = _held_out("doc_id", 4, 2)
+    return language.identify_languages(docs, language.train(docs.where(~held_out)), [F.col("doc_id"), held_out.alias("held_out")])
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document, learned from the labels whose hashed id isn't held out."""
+    docs, labels = read_input(spark, tables, "documents"), read_input(spark, tables, "labels")
+    model = quality.train(docs, labels.where(~_held_out("doc_id", 3, 1)))
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select(F.col("row.doc_id").alias("doc_id"), _held_out("row.doc_id", 3, 1).alias("held_out"), "score", "predicted")
