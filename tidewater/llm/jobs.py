@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language, mixing, near_duplicates, quality, vector_search
+from tidewater.llm import decontamination, language, mixing, near_duplicates, quality, vector_search
 from tidewater.session import read_input
 
 
@@ -44,3 +44,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     model = quality.train(docs, labels.where(~_held_out("doc_id", 3, 1)))
     scored = quality.score_quality(docs.select("doc_id", "text"), model)
     return scored.select(F.col("row.doc_id").alias("doc_id"), _held_out("row.doc_id", 3, 1).alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, exact or edited, with the items and how well they align."""
+    return decontamination.find_leaks(read_input(spark, tables, "documents"), read_input(spark, tables, "benchmark"))

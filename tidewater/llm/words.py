@@ -22,6 +22,9 @@ SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: Separators of bare words: white space and ASCII punctuation.
+_PUNCTUATION = _SPACE.copy()
+_PUNCTUATION[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _VALUE = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)[_LOWER]
@@ -69,13 +72,23 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         start = end
 
 
-def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every word, where each row's words begin (and the total), and each word's first byte and end."""
+def hash_words(column: pa.Array, bare: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word, where each row's words begin (and the total), and each word's first byte and end.
+
+    ``bare`` words end at ASCII punctuation too, and accented Latin capitals count in lower case.
+    """
     data, offsets = text_bytes(column)
+    if bare and len(data):
+        # In UTF-8 the letters from U+00C0 to U+00DE are C3 and 80 to 9E; their lower case lies 20 higher.
+        capital = np.flatnonzero(data[:-1] == 0xC3) + 1
+        capital = capital[(data[capital] <= 0x9E) & (data[capital] != 0x97)]
+        if len(capital):
+            data = data.copy()
+            data[capital] += 0x20
     if not len(data):
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), np.zeros(len(offsets), np.int64), none, none
-    inside = ~_SPACE[data]
+    inside = ~(_PUNCTUATION if bare else _SPACE)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     rows = offsets[:-1][offsets[:-1] < len(data)]
