@@ -161,3 +161,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, doc: s
     scored = pairs.select("doc", "first_word", "passage", "item", "words").mapInArrow(_score, "doc long, item long, score double, end_word long")
     best = scored.where(F.col("score") >= least).groupBy("doc", "item").agg(F.max(F.struct("score", "end_word")).alias("best"))
     return best.select(F.col("doc").alias(doc), F.col("item").alias(item), "best.score", "best.end_word")
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, doc: str = "doc_id") -> DataFrame:
+    """The documents that hold no passage of the benchmark, with all their columns."""
+    leaks = find_leaks(docs, benchmark, least, doc).select(F.col(doc).alias("__leak")).distinct()
+    return docs.join(leaks, F.col(doc).eqNullSafe(F.col("__leak")), "left_anti")

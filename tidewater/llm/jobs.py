@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontamination, language, mixing, near_duplicates, quality, vector_search
-from tidewater.session import read_input
+from tidewater.llm import chat, decontamination, language, mixing, near_duplicates, quality, secrets, token_files, vector_search
+from tidewater.session import read_input, scratch_path
 
 
 def _held_out(doc: str, parts: int, part: int) -> Column:
@@ -49,3 +51,41 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, exact or edited, with the items and how well they align."""
     return decontamination.find_leaks(read_input(spark, tables, "documents"), read_input(spark, tables, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Credentials in every document: counts of the fixed patterns' matches, their digest, and all spans."""
+    docs = read_input(spark, tables, "documents")
+    found = secrets.find_secrets(docs, secrets.learn_formats(docs))
+    base = F.filter("spans", lambda s: s["kind"] != "format")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def encoded(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Token files of ``docs`` in the shared folder, read back as one row per document."""
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    path = scratch_path(docs.sparkSession, "tokens")
+    token_files.write_token_files(docs, path, definition, end=2)
+    return token_files.read_documents(docs.sparkSession.read.schema(token_files.SCHEMA).parquet(path))
+
+
+def document_tokens(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Token files of all documents, written and read back: where each one's ids start, how many, and their checksum.
+
+    ``tokenizer`` is the path of a tokenizer's JSON, by default byte_bpe_50k.json in TOKENIZER_DIR.
+    """
+    return encoded(read_input(spark, tables, "documents"), tokenizer)
+
+
+def repaired_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation with its turns repaired at least cost and rendered for a chat model."""
+    return chat.format_conversations(read_input(spark, tables, "conversations"))

@@ -257,3 +257,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, shingle_word
     joined = rows.where("set is not null").join(member, "set").select("doc", "n_shingles", "component_id").union(
         rows.where("set is null").select("doc", "n_shingles", F.col("doc").alias("component_id")))
     return joined.select(F.col("doc").alias(doc), "n_shingles", "component_id", F.col("doc").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without near duplicates: of every group the one with the smallest id stays, with all its columns.
+
+    Rows that share an id count as one document only if their texts are equal.
+    """
+    groups = near_duplicate_groups(docs, similarity, shingle_words, doc, text)
+    kept = groups.where("kept").groupBy(F.col(doc).alias("__kept")).agg(F.count(F.lit(1)).alias("__rows"))
+    rows = docs.join(kept, F.col(doc).eqNullSafe(F.col("__kept"))).drop("__kept")
+    return rows.where("__rows = 1").union(rows.where("__rows > 1").dropDuplicates([doc, text])).drop("__rows")
