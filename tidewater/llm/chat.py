@@ -25,7 +25,8 @@ from tidewater.session import scratch_path
 ROLES = ("system", "user", "assistant")
 #: States: nothing yet, or the role of the last turn.
 START = 3
-MERGE, RELABEL, UNKNOWN, INSERT = 1, 2, 1, 3
+#: Costs of a repair; giving a turn a role where it has none that is known costs least, a wrong one most.
+MERGE, RELABEL, UNKNOWN, INSERT = 1, 3, 1, 2
 _FAR = 10**12
 
 #: From state and role: the cost of a turn and the empty turns before it; a merge stays in its state.

@@ -1,7 +1,7 @@
 """Finding benchmark passages in training documents, edited copies included.
 
-Short word runs of every test item are counted in the whole corpus, and the
-rarer half of an item's runs become its seeds. Documents that hold a seed are
+Short word runs of every test item are counted in the whole corpus, and of
+those that occur there the rarer half become the item's seeds. Documents that hold a seed are
 joined to its items, and a Smith-Waterman alignment of the words around the
 seed with the item's words says how much of the item is there. Words count
 without case and punctuation.
@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.filters import hash_filter, places, unpacked
 from tidewater.llm.words import hash_words, shingles, slices
 from tidewater.session import scratch_path
 
 #: Words in a seed.
 SEED = 3
-#: Bits of a run's hash that choose its place in the filter which documents meet first.
-FILTER_BITS = 22
 #: What a replaced, added or missing word costs, against 1 for an equal word.
 COST = 0.5
 
@@ -38,28 +37,16 @@ def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64)))], names=["item", "words", "runs"])
 
 
-def _places(runs: np.ndarray) -> np.ndarray:
-    return (runs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
-def _filter(runs: DataFrame) -> np.ndarray:
-    """A table of fixed size that is true wherever a run of ``runs`` may be."""
-    places = runs.select(F.shiftrightunsigned("run", 64 - FILTER_BITS).alias("place")).distinct().toPandas()["place"]
-    table = np.zeros(1 << FILTER_BITS, bool)
-    table[places.to_numpy(np.int64)] = True
-    return np.packbits(table)
-
-
 def _count_runs(packed: np.ndarray):
     """Arrow task: how often the filter's runs stand in these documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(packed).astype(bool)
+        known = unpacked(packed)
         for batch in batches:
             found = []
             for part in slices(batch, "text"):
                 words, begin, _, _ = hash_words(part.column("text"), bare=True)
                 runs, _ = shingles(words, begin, SEED)
-                found.append(runs[known[_places(runs)]])
+                found.append(runs[known[places(runs)]])
             runs, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts.astype(np.int64))], names=["run", "n"])
     return run
@@ -68,13 +55,13 @@ def _count_runs(packed: np.ndarray):
 def _passages(packed: np.ndarray, reach: int):
     """Arrow task: stretches of documents that hold seeds, with ``reach`` words on either side."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(packed).astype(bool)
+        known = unpacked(packed)
         for batch in batches:
             out: list[tuple] = []
             for part in slices(batch, "text"):
                 words, begin, _, _ = hash_words(part.column("text"), bare=True)
                 runs, rows = shingles(words, begin, SEED)
-                hits = np.flatnonzero(known[_places(runs)])
+                hits = np.flatnonzero(known[places(runs)])
                 if not len(hits):
                     continue
                 row = rows[hits]
@@ -148,14 +135,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, doc: s
     items = spark.read.schema("item long, words binary, runs array<long>").parquet(path).withColumn("key", F.xxhash64("item", "words"))
     runs = items.select("key", F.explode(F.array_distinct("runs")).alias("run"))
     texts = docs.select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
-    counts = texts.select("text").mapInArrow(_count_runs(_filter(runs)), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    by_rarity = Window.partitionBy("key").orderBy(F.coalesce("n", F.lit(0)), "run")
-    ranked = runs.join(counts, "run", "left").withColumns({"rank": F.row_number().over(by_rarity), "of": F.count(F.lit(1)).over(Window.partitionBy("key"))})
+    counts = texts.select("text").mapInArrow(_count_runs(hash_filter(runs, "run")), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    by_rarity = Window.partitionBy("key").orderBy("n", "run")
+    ranked = runs.join(counts, "run").withColumns({"rank": F.row_number().over(by_rarity), "of": F.count(F.lit(1)).over(Window.partitionBy("key"))})
     path = scratch_path(spark, "seeds")
-    ranked.where("2 * rank <= of + 1 and n > 0").select("key", "run").write.parquet(path)
+    ranked.where("2 * rank <= of + 1").select("key", "run").write.parquet(path)
     seeds = spark.read.schema("key long, run long").parquet(path)
     reach = items.agg(F.max(F.length("words"))).first()[0] or 0
-    found = texts.mapInArrow(_passages(_filter(seeds), reach // 8), "doc long, first_word long, passage binary, runs array<long>")
+    found = texts.mapInArrow(_passages(hash_filter(seeds, "run"), reach // 8), "doc long, first_word long, passage binary, runs array<long>")
     met = found.withColumn("run", F.explode("runs")).drop("runs").join(seeds, "run").drop("run").distinct()
     pairs = met.join(items.select("key", "item", "words").dropDuplicates(["key"]), "key")
     scored = pairs.select("doc", "first_word", "passage", "item", "words").mapInArrow(_score, "doc long, item long, score double, end_word long")

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.filters import hash_filter, places, unpacked
 from tidewater.llm.words import hash_words, mix, shingles, slices
 from tidewater.operators.graph import connected_components
 from tidewater.session import scratch_path
@@ -156,7 +157,23 @@ def _confirm(similarity: float):
     return run
 
 
-def _pairs_in_small_nodes(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _known_sets(packed: np.ndarray):
+    """Arrow task: rows whose set may be in a filter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = unpacked(packed)
+        for batch in batches:
+            yield batch.filter(pa.array(known[places(batch.column("set").to_numpy().view(np.uint64))]))
+    return run
+
+
+def _of_sets(prints: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """Columns of the sets in ``wanted``, one row each. Rows of other sets are left out before anything is shuffled."""
+    rows = prints.where("n_shingles > 0").select("set", *columns)
+    found = rows.mapInArrow(_known_sets(hash_filter(wanted, "set")), rows.schema)
+    return found.join(wanted, "set", "left_semi").dropDuplicates(["set"])
+
+
+def _pairs_in_small_nodes(nodes: DataFrame, similarity: float) -> DataFrame:
     """Pairs that share a small node and agree in about as many token bits as similar sets do."""
     # A bit differs with probability (1 - similarity) / 2; six standard deviations more are let through.
     expected = TOKENS * (1 - similarity) / 2
@@ -167,22 +184,22 @@ def _pairs_in_small_nodes(nodes: DataFrame, sets: DataFrame, similarity: float)
     return a.join(b, (a["node"] == b["node"]) & (a["src"] < b["dst"]) & near).select("src", "dst")
 
 
-def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
+def similar_sets(prints: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
     """Pairs (src, dst) of set keys that connect all groups of similar sets.
 
-    ``sets`` has one row per distinct set: set, copies, members, tokens, bits0,
-    bits1 and nodes.
+    ``prints`` has one row per document, ``copies`` one per distinct set: set
+    and how many documents have it.
     """
-    spark = sets.sparkSession
-    bits = sets.select("set", "bits0", "bits1")
+    spark = prints.sparkSession
     found: DataFrame | None = None
+    sets = prints.where("n_shingles > 0").select("set", "bits0", "bits1", "nodes").dropDuplicates(["set"])
     nodes = sets.select(F.explode("nodes").alias("node"), "set", "bits0", "bits1")
     while True:
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         path = scratch_path(spark, "nodes")
         nodes.join(sizes, "node").withColumn("large", F.col("size") > NODE_SIZE).write.partitionBy("large").parquet(path)
         shared = spark.read.schema("node long, set long, bits0 long, bits1 long, size long, large boolean").parquet(path)
-        pairs = _pairs_in_small_nodes(shared.where(~F.col("large")), sets, similarity)
+        pairs = _pairs_in_small_nodes(shared.where(~F.col("large")), similarity)
         large = shared.where("large")
         more = large.limit(1).count() > 0
         if more:
@@ -194,7 +211,7 @@ def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
                 majority = [x.bitwiseOR(half[start + k]) for x, start in zip(majority, (0, 64), strict=True)]
             centres = large.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *counts).select(
                 "node", majority[0].alias("c0"), majority[1].alias("c1"))
-            members = large.join(centres, "node").join(sets.select("set", "copies"), "set")
+            members = large.join(centres, "node").join(copies.select("set", "copies"), "set")
             far = F.bit_count(F.col("bits0").bitwiseXOR(F.col("c0"))) + F.bit_count(F.col("bits1").bitwiseXOR(F.col("c1")))
             lead = members.groupBy("node").agg(
                 F.min(F.struct(far, -F.col("copies"), F.hash("node", "set"), "set"))["set"].alias("near"),
@@ -210,13 +227,40 @@ def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
         found = pairs if found is None else found.union(pairs)
         if not more:
             break
-        centre = lead.join(sets.select(F.col("set").alias("near"), F.col("tokens").alias("centre")), "near").select("node", "centre")
-        nodes = (large.select("node", "set").join(sets.select("set", "tokens"), "set").join(centre, "node")
-                 .select("node", "set", "tokens", "centre")
-                 .mapInArrow(_branch_on, "node long, set long").distinct().join(bits, "set").select("node", "set", "bits0", "bits1"))
-    a = sets.select(F.col("set").alias("src"), F.col("members").alias("members_a"))
-    b = sets.select(F.col("set").alias("dst"), F.col("members").alias("members_b"))
-    return found.distinct().join(a, "src").join(b, "dst").mapInArrow(_confirm(similarity), "src long, dst long")
+        tokens = _of_sets(prints, large.select("set").union(lead.select("near")).distinct(), "tokens", "bits0", "bits1")
+        path = scratch_path(spark, "tokens")
+        tokens.write.parquet(path)
+
+        def stored(path: str = path) -> DataFrame:
+            return spark.read.schema("set long, tokens binary, bits0 long, bits1 long").parquet(path)
+
+        centre = lead.join(stored().select(F.col("set").alias("near"), F.col("tokens").alias("centre")), "near").select("node", "centre")
+        branched = (large.select("node", "set").join(stored().select("set", "tokens"), "set").join(centre, "node")
+                    .select("node", "set", "tokens", "centre").mapInArrow(_branch_on, "node long, set long").distinct())
+        nodes = branched.join(stored().drop("tokens"), "set").select("node", "set", "bits0", "bits1")
+    found = found.distinct()
+    path = scratch_path(spark, "members")
+    _of_sets(prints, found.select(F.explode(F.array("src", "dst")).alias("set")).distinct(), "members").write.parquet(path)
+    a, b = (spark.read.schema("set long, members binary").parquet(path).toDF(end, name) for end, name in (("src", "members_a"), ("dst", "members_b")))
+    return found.join(a, "src").join(b, "dst").mapInArrow(_confirm(similarity), "src long, dst long")
+
+
+def link_groups(links: DataFrame) -> DataFrame:
+    """Group every end of ``links`` (src, dst) belongs to: id and component, any one member's id.
+
+    Dense groups have many more links than members. Every set first joins its
+    smallest neighbour, and only links between what remains take part in the
+    rounds that follow.
+    """
+    spark = links.sparkSession
+    ends = links.select("src", "dst").union(links.select("dst", "src")).toDF("id", "other")
+    path = scratch_path(spark, "hooks")
+    ends.groupBy("id").agg(F.least("id", F.min("other")).alias("low")).write.parquet(path)
+    hooks = spark.read.schema("id long, low long").parquet(path)
+    a, b = (hooks.toDF(end, low) for end, low in (("src", "a"), ("dst", "b")))
+    left = links.join(a, "src").join(b, "dst").where("a != b").select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
+    groups = connected_components(hooks.select(F.col("low").alias("id")), left).withColumnRenamed("id", "low")
+    return hooks.join(groups, "low").select("id", "component")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5,
@@ -238,18 +282,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, shingle_word
     (docs.select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
      .mapInArrow(_fingerprints(trees_for(similarity, miss), shingle_words, similarity), schema).write.parquet(path))
     prints = spark.read.schema(schema).parquet(path)
-    # One row of each distinct set carries its data on.
     stored = scratch_path(spark, "sets")
     first = (prints.where("n_shingles > 0").groupBy("set")
              .agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first")))
     first.write.parquet(stored)
     first = spark.read.schema("set long, copies long, first long").parquet(stored)
-    sets = prints.where("n_shingles > 0").join(first, "set").where(F.col("doc").eqNullSafe(F.col("first"))).dropDuplicates(["set"])
     edges = scratch_path(spark, "links")
-    similar_sets(sets, similarity).write.parquet(edges)
+    similar_sets(prints, first, similarity).write.parquet(edges)
     links = spark.read.schema("src long, dst long").parquet(edges)
-    ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    groups = connected_components(ends, links)
+    groups = link_groups(links)
     named = first.join(groups, first["set"] == groups["id"], "left").select("set", "first", F.coalesce("component", "set").alias("component"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
     member = named.join(names, "component").select("set", "component_id")
