@@ -1,44 +1,70 @@
 """A quality classifier whose model is a short list of readable rules.
 
-Texts are described by a few statistics, all Spark column expressions. Small
+Texts are described by a few statistics, taken from their bytes in Arrow tasks. Small
 boosted trees over a bounded sample of labelled rows propose rules: every path
 from a root to a node is a conjunction of thresholds. A lasso logistic
 regression keeps the few rules that matter, and their weighted sum becomes a
-column expression again, so that scoring a corpus runs without Python.
+Spark column expression over the statistics.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.mixing import word_count
+from tidewater.llm.words import hash_words, slices, text_bytes
 
 #: One condition: statistic, whether it must lie above the threshold (else at most there), threshold.
 Condition = tuple[str, bool, float]
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Numbers that describe a whole text; null counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    chars, words = F.greatest(F.length(text), F.lit(1)), F.greatest(word_count(text), F.lit(1))
+#: What describes a whole text, all as shares of its characters or words but for the mean word length and the words' logarithm.
+STATISTICS = ("word_length", "symbols", "capitals", "digits", "repeats", "bare_symbols", "words")
 
-    def share(pattern: str) -> Column:
-        return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))) / chars
+_SYMBOL, _CAPITAL, _DIGIT = (np.zeros(256, bool) for _ in range(3))
+_SYMBOL[[*range(33, 44), 47, *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+_CAPITAL[65:91] = True
+_DIGIT[48:58] = True
 
-    return {
-        "word_length": F.length(text) / words,
-        "symbols": share(r"[!-+/:-@\[-`{-~]+"),
-        "capitals": share(r"[\p{Lu}]+"),
-        "digits": share(r"[0-9]+"),
-        "repeats": F.regexp_count(text, F.lit(r"(?<![^\s])([^\s]+)(?=\s+\1(?:\s|$))")) / words,
-        "bare_symbols": F.regexp_count(text, F.lit(r"(?<![^\s])[!-/:-@\[-`{-~]+(?=\s|$)")) / words,
-        "words": F.log1p(words.cast("double")),
-    }
+
+def measure(column: pa.Array) -> np.ndarray:
+    """Statistics of every text of a string column (text, statistic); null counts as empty."""
+    data, offsets = text_bytes(column)
+    words, begin, starts, ends = hash_words(column)
+
+    def count(flags: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(flags))[borders])
+
+    chars, n = np.maximum(count((data & 0xC0) != 0x80, offsets), 1), np.maximum(np.diff(begin), 1)
+    capital = _CAPITAL[data]
+    capital[1:] |= (data[:-1] == 0xC3) & (data[1:] <= 0x9E)
+    again = np.zeros(len(words), bool)
+    again[1:] = words[1:] == words[:-1]
+    first = begin[:-1][begin[:-1] < len(words)]
+    again[first] = False
+    marks = np.append(0, np.cumsum(_SYMBOL[data]))
+    bare = marks[ends] - marks[starts] == ends - starts
+    return np.stack([chars / n, count(_SYMBOL[data], offsets) / chars, count(capital, offsets) / chars, count(_DIGIT[data], offsets) / chars,
+                     count(again, begin) / n, count(bare, begin) / n, np.log1p(np.diff(begin))], 1)
+
+
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow task: every row with its text's statistics."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            yield pa.RecordBatch.from_arrays([part.column("row"), *map(pa.array, measure(part.column("text")).T)], names=["row", *STATISTICS])
+
+
+def statistics(rows: DataFrame) -> DataFrame:
+    """The column ``row`` with the statistics of the column ``text``."""
+    kind = rows.schema["row"].dataType.simpleString()
+    return rows.select("row", "text").mapInArrow(_measured, f"row {kind}, " + ", ".join(f"{n} double" for n in STATISTICS))
 
 
 @dataclass(frozen=True)
@@ -127,9 +153,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> RuleModel:
     ``labels`` has doc_id and quality (0 or 1); rows with a null in either are ignored.
     """
     sample = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
-    stats = statistics(F.col("text"))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", *[c.cast("double").alias(n) for n, c in stats.items()]).toPandas()
-    return fit_rules(rows[list(stats)].to_numpy(float), rows["quality"].to_numpy(float), list(stats))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("quality").alias("row"), "text")
+    rows = statistics(labelled).toPandas()
+    return fit_rules(rows[list(STATISTICS)].to_numpy(float), rows["row"].to_numpy(float), list(STATISTICS))
 
 
 def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
@@ -137,6 +163,5 @@ def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
 
     Null and empty texts are scored like any others, by statistics of zero.
     """
-    stats = docs.select(F.struct("*").alias("row"), *[c.cast("double").alias(n) for n, c in statistics(F.col("text")).items()])
-    scored = stats.select("row", model.score().alias("score"))
+    scored = statistics(docs.select(F.struct("*").alias("row"), "text")).select("row", model.score().alias("score"))
     return scored.select("row", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
