@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed decimal: digits, an optional fraction and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # An ISO calendar day, exactly yyyy-MM-dd.
-ISO_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Event times inside messages and scraped rows: yyyy-MM-dd HH:mm:ss.
-EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Invoice times: month/day/year hour:minute, zero padding optional.
 INVOICE_TIME_FORMAT = "M/d/yyyy H:mm"
-ASCII_DIGITS = r"^[0-9]+$"
+ASCII_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

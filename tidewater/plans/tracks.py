@@ -159,15 +159,15 @@ def popularity_model(tracks: DataFrame) -> DataFrame:
     return scored.select("id", F.col("popularity").cast("int"), clipped.alias("predicted"))
 
 
-def approx_mentioners(tracks: DataFrame, mentions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users mentioning each catalogue track (HyperLogLog++ per track).
+def approx_mentioners(tracks: DataFrame, mentions: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct users mentioning each catalogue track (HyperLogLog per track).
 
     Sketches are built per track first (merging map-side, so a hot track is
     one small sketch per task) and only then matched to catalogue ids.
     """
     per_track = (mentions.where(F.col("id_song").isNotNull())
                  .groupBy(F.col("id_song").alias("id"))
-                 .agg(F.approx_count_distinct("username", rsd).alias("users")))
+                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("username", F.lit(log2_buckets))).alias("users")))
     return per_track.join(tracks.select("id"), "id", "left_semi")
 
 

@@ -118,13 +118,13 @@ def followers_by_language(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def approx_users_per_language(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null user names per language (HyperLogLog++).
+def approx_users_per_language(clean: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct non-null user names per language (HyperLogLog).
 
-    Each language keeps a fixed-size sketch that merges map-side, so the cost
+    Each language keeps a sketch of bounded size that merges map-side, so the cost
     does not grow with the number of users.
     """
-    return clean.groupBy("language").agg(F.approx_count_distinct("username", rsd).alias("users"))
+    return clean.groupBy("language").agg(F.hll_sketch_estimate(F.hll_sketch_agg("username", F.lit(log2_buckets))).alias("users"))
 
 
 def batch_job(spark: SparkSession, batch: DataFrame, database: str) -> DataFrame:
