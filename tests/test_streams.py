@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from expected_sql import assert_same_rows
-from tidewater.plans import mentions, streams
+from tidewater.plans import mentions, streams, tweets
 from tidewater.session import shared_dir
 from tidewater.sources.topics import replay_topic
 from tidewater.streaming import landing, sessions, state, words
-from tidewater.streaming.changelog import compact, read_batches, read_latest, run_to_end, write_batch
+from tidewater.streaming.changelog import compact, read_batches, read_latest, run_to_end, start_batches, write_batch
 
 
 def fresh(spark, label):
@@ -72,6 +72,63 @@ def test_hourly_and_late_arrivals_over_batches(spark, tables, message_files):
     assert_same_rows(state.read_late_arrivals(spark, f"{run}/l"), tables, streams.STREAM_LATE_ARRIVALS_SQL)
 
 
+def one_by_one(spark, label, messages):
+    """A stream with one micro-batch per message (arrival, value)."""
+    source = fresh(spark, label)
+    for i, (arrival, value) in enumerate(messages):
+        spark.createDataFrame([(None, value.encode(), "t", 0, i, arrival, 0)],
+                              "key binary, value binary, topic string, partition int, offset bigint, "
+                              "timestamp timestamp, timestampType int").coalesce(1).write.parquet(f"{source}/arrival{i}")
+    return replay(spark, f"{source}/arrival*")
+
+
+def test_late_and_future_messages_count(spark):
+    # Made-up messages. Those of u belong to one evening; the last three of them come ten days late,
+    # after a message that is dated ten years ahead.
+    day = dt.datetime(2021, 1, 1)
+    events = [("u", "2021-01-01 12:00:00", 0), ("u", "2021-01-01 12:10:00", 0), ("v", "2031-01-01 00:00:00", 1),
+              ("v", "2021-01-02 10:00:00", 1), ("w", "2021-01-11 09:00:00", 10), ("u", "2021-01-01 12:05:00", 10),
+              ("u", "2021-01-01 11:50:00", 10), ("u", "2021-01-01 13:30:00", 10)]
+    messages = [(day + dt.timedelta(days=late, hours=14, seconds=i), f"{date}|b'{user}'|https://open.spotify.com/track/{'a' * 22}")
+                for i, (user, date, late) in enumerate(events)]
+    run = fresh(spark, "late")
+    run_to_end(state.start_user_sessions(one_by_one(spark, "late-src", messages), f"{run}/s", f"{run}/k"))
+    half = dt.timedelta(minutes=30)
+    found = state.read_user_sessions(spark, f"{run}/s")
+    got = sorted(tuple(r) for r in found.where("username = 'u'").collect())
+    assert got == [("u", day.replace(hour=11, minute=50), day.replace(hour=12, minute=10) + half, 4),
+                   ("u", day.replace(hour=13, minute=30), day.replace(hour=14), 1)]
+    assert found.count() == 5
+    assert sessions.closed_sessions(found, dt.datetime(2021, 1, 11, 9)).count() == 3
+
+    run_to_end(state.start_hourly_mentions(one_by_one(spark, "late-hours", messages), f"{run}/h", f"{run}/k2"))
+    hours = {r.window_start: (r.mentions, r.tracks) for r in state.read_hourly_mentions(spark, f"{run}/h").collect()}
+    assert hours == {day.replace(hour=11): (1, 1), day.replace(hour=12): (3, 1), day.replace(hour=13): (1, 1),
+                     dt.datetime(2031, 1, 1): (1, 1), dt.datetime(2021, 1, 2, 10): (1, 1), dt.datetime(2021, 1, 11, 9): (1, 1)}
+
+
+def test_stream_compacts_itself(spark, tables, message_files):
+    run = fresh(spark, "self-compact")
+    run_to_end(start_batches(state.track_counts(replay(spark, message_files)), f"{run}/c", f"{run}/k", output_mode="update",
+                             compact_keys=["id_song"], compact_every=4))
+    assert spark.read.parquet(f"{run}/c_snapshots/upto=3").count() > 0
+    assert_same_rows(state.read_track_counts(spark, f"{run}/c"), tables, streams.STREAM_TRACK_MENTION_COUNTS_SQL)
+
+
+def test_tweet_snapshot_over_batches(spark, tables):
+    rows = spark.read.parquet(f"{tables}/tweet_rows.parquet")
+    run = fresh(spark, "tweets")
+    rows.repartition(3).write.parquet(f"{run}/rows")
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/rows")
+    run_to_end(state.start_tweet_snapshot(stream, f"{run}/s", f"{run}/k"))
+    keys = tweets.SNAPSHOT_KEYS
+    found = state.read_tweet_snapshot(spark, f"{run}/s")
+    wanted = tweets.clean_tweets(rows).select(*keys).distinct()
+    assert found.count() == wanted.count()
+    assert found.select(*keys).exceptAll(wanted).count() == 0
+    assert found.exceptAll(tweets.clean_tweets(rows)).count() == 0
+
+
 def test_landing_restart_loses_and_repeats_nothing(spark, tables, message_files):
     run = fresh(spark, "restart")
     sink, checkpoint = f"{run}/landed", f"{run}/checkpoint"

@@ -4,7 +4,9 @@
 to its own ``batch_id=N`` folder in overwrite mode: a retried batch
 replaces its own output instead of adding to it. For update-mode
 aggregations each batch holds the new values of the keys it changed, so the
-current table is the row of each key with the largest batch id.
+current table is the row of each key with the largest batch id. Streams that
+name their keys write a snapshot of that table every so many batches, so the
+cost of reading does not grow with a stream's age.
 """
 
 from __future__ import annotations
@@ -18,16 +20,25 @@ from pyspark.sql.utils import AnalysisException
 
 from tidewater.operators.grouping import latest_per_key
 
+#: Batches between two snapshots of a running stream: an hour of ten-second batches.
+COMPACT_EVERY = 360
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing (optionally transformed) batches to ``path``."""
+def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
+                 compact_keys: list[str] | None = None, compact_every: int = COMPACT_EVERY):
+    """A ``foreachBatch`` function writing (optionally transformed) batches to ``path``.
+
+    With ``compact_keys`` every ``compact_every``-th batch also writes a snapshot.
+    """
     def run(df: DataFrame, batch_id: int) -> None:
         write_batch(transform(df) if transform else df, path, batch_id)
+        if compact_keys and (batch_id + 1) % compact_every == 0:
+            compact(df.sparkSession, path, compact_keys)
     return run
 
 
@@ -106,12 +117,15 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 def start_batches(df: DataFrame, path: str, checkpoint: str, *, output_mode: str = "append",
                   transform: Callable[[DataFrame], DataFrame] | None = None,
+                  compact_keys: list[str] | None = None, compact_every: int = COMPACT_EVERY,
                   processing_time: str | None = None) -> StreamingQuery:
     """Start a stream whose micro-batches land idempotently under ``path``.
 
     Without ``processing_time`` the query processes what is available now and stops.
+    ``compact_keys`` are the keys of an update-mode result that is to be compacted as it grows.
     """
-    writer = (df.writeStream.outputMode(output_mode).foreachBatch(batch_writer(path, transform))
+    write = batch_writer(path, transform, compact_keys, compact_every)
+    writer = (df.writeStream.outputMode(output_mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()

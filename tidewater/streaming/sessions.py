@@ -1,21 +1,16 @@
 """Listening sessions per user: bursts of mentions separated by more than a gap.
 
 Two event times at most one gap apart belong to the same session, so all of
-a user's events inside one gap-long time bucket form a single interval. Each
-micro-batch therefore first reduces its events to (user, bucket) intervals
-with an ordinary hash aggregation (map-side partial aggregation keeps even
-a user with a third of all messages spread over many tasks), then merges
-those intervals, and the user's still-open sessions, with a window over the
-user's intervals, whose number is bounded by time, not by message count.
-
-Open sessions are kept in a state table written by ``foreachBatch`` in two
-alternating folders: batch n reads the version batch n-1 wrote and writes
-its own to the other folder, so a retried batch recomputes exactly the same
-result. A session closes when the event-time watermark (latest event time
-seen minus the lateness allowance) passes its end; no message is dropped for
-lateness. Every batch appends the current sessions of the users it touched
-to a changelog; the result is the newest version of each session, minus
-versions that a later merge absorbed.
+a user's events inside one gap-long time bucket form a single interval. The
+stream keeps these intervals (first time, last time, count) in Spark's state
+store and writes every change of one to a changelog. Reading merges a user's
+intervals into sessions.
+
+The state has no watermark: a message that comes arbitrarily late still
+counts, fills a gap between two sessions or reopens an old one, and a message
+dated in the future moves nothing but its own interval. A user's messages
+never meet in one task: partial aggregation reduces them to intervals, whose
+number is bounded by time.
 """
 
 from __future__ import annotations
@@ -24,116 +19,56 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.streaming.changelog import read_latest, write_batch
+from tidewater.streaming.changelog import read_latest, start_batches
 
 GAP_SECONDS = 30 * 60
 LATENESS_SECONDS = 5 * 24 * 3600
-SESSION_COLUMNS = ["username", "session_start", "session_end", "mentions"]
-STATE_SCHEMA = "username string, start timestamp, last timestamp, mentions bigint"
+INTERVAL_KEYS = ["username", "bucket"]
+INTERVAL_SCHEMA = "username string, bucket bigint, start timestamp, last timestamp, mentions bigint"
 
 
 def bucket_intervals(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """(username, start, last, mentions) for each user's events inside one gap-long bucket."""
+    """(username, bucket, start, last, mentions) for each user's events inside one gap-long bucket."""
     bucket = F.floor(F.unix_micros("event_time") / F.lit(gap_seconds * 1_000_000))
-    return events.groupBy("username", bucket.alias("_bucket")).agg(
+    return events.groupBy("username", bucket.alias("bucket")).agg(
         F.min("event_time").alias("start"), F.max("event_time").alias("last"),
-        F.count(F.lit(1)).alias("mentions")).drop("_bucket")
+        F.count(F.lit(1)).alias("mentions"))
 
 
 def merge_intervals(intervals: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Merge each user's intervals wherever the next start is at most one gap after all before it."""
+    """Sessions: each user's intervals merged wherever the next start is at most one gap after all before it."""
+    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
     w = Window.partitionBy("username").orderBy("start", "last")
     reach = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNotNull() & (F.col("start") <= reach + F.expr(f"INTERVAL {gap_seconds} SECONDS")), 0) \
-        .otherwise(1)
+    opens = F.when(reach.isNotNull() & (F.col("start") <= reach + gap), 0).otherwise(1)
     numbered = intervals.withColumn("_opens", opens).withColumn(
         "_session", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("username", "_session").agg(
-        F.min("start").alias("start"), F.max("last").alias("last"),
+        F.min("start").alias("session_start"), (F.max("last") + gap).alias("session_end"),
         F.sum("mentions").alias("mentions")).drop("_session")
 
 
 def sessions_of(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Sessions of a bounded set of events (username, event_time), as a batch job."""
-    merged = merge_intervals(bucket_intervals(events, gap_seconds), gap_seconds)
-    return _as_sessions(merged, gap_seconds)
-
-
-def _as_sessions(merged: DataFrame, gap_seconds: int) -> DataFrame:
-    return merged.select("username", F.col("start").alias("session_start"),
-                        (F.col("last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
-                        "mentions")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _read_state(spark: SparkSession, state: str, batch_id: int):
-    """Open sessions and latest event time written by the previous batch (none before the first)."""
-    if batch_id == 0:
-        return spark.createDataFrame([], STATE_SCHEMA), None
-    folder = f"{state}/v{(batch_id - 1) % 2}"
-    if not _exists(spark, f"{folder}/meta"):
-        raise RuntimeError(f"session state for batch {batch_id - 1} is missing under {state}")
-    meta = spark.read.parquet(f"{folder}/meta").first()
-    if meta.batch_id != batch_id - 1:
-        raise RuntimeError(f"session state under {state} is at batch {meta.batch_id}, expected {batch_id - 1}")
-    return spark.read.parquet(f"{folder}/open"), meta.max_event
-
-
-def session_batch(events: DataFrame, batch_id: int, state: str, out: str, gap_seconds: int = GAP_SECONDS,
-                  lateness_seconds: int = LATENESS_SECONDS) -> None:
-    """Fold one micro-batch of (username, event_time) into the open sessions; emit touched users' sessions."""
-    spark = events.sparkSession
-    opened, max_event = _read_state(spark, state, batch_id)
-    intervals = bucket_intervals(events, gap_seconds).persist()
-    touched = intervals.select("username").distinct()
-    carried = opened.join(touched, "username", "left_semi")
-    untouched = opened.join(touched, "username", "left_anti")
-    merged = merge_intervals(intervals.unionByName(carried), gap_seconds)
-    write_batch(_as_sessions(merged, gap_seconds), out, batch_id)
-
-    batch_max = intervals.agg(F.max("last")).first()[0]
-    candidates = [t for t in (max_event, batch_max) if t is not None]
-    newest = max(candidates) if candidates else None
-    still_open = spark.read.parquet(f"{out}/batch_id={batch_id}").select(
-        "username", F.col("session_start").alias("start"),
-        (F.col("session_end") - F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("last"), "mentions"
-    ).unionByName(untouched)
-    if newest is not None:
-        closes = F.lit(newest) - F.expr(f"INTERVAL {lateness_seconds} SECONDS")
-        still_open = still_open.where(F.col("last") + F.expr(f"INTERVAL {gap_seconds} SECONDS") >= closes)
-    folder = f"{state}/v{batch_id % 2}"
-    still_open.write.mode("overwrite").parquet(f"{folder}/open")
-    spark.createDataFrame([(batch_id, newest)], "batch_id long, max_event timestamp") \
-        .write.mode("overwrite").parquet(f"{folder}/meta")
-    intervals.unpersist()
-
-
-def start_sessions(events: DataFrame, out: str, state: str, checkpoint: str, gap_seconds: int = GAP_SECONDS,
-                   lateness_seconds: int = LATENESS_SECONDS, processing_time: str | None = None) -> StreamingQuery:
+    return merge_intervals(bucket_intervals(events, gap_seconds), gap_seconds)
+
+
+def start_sessions(events: DataFrame, out: str, checkpoint: str, gap_seconds: int = GAP_SECONDS,
+                   processing_time: str | None = None) -> StreamingQuery:
     """Run the session job over a stream of (username, event_time) rows."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        session_batch(batch, batch_id, state, out, gap_seconds, lateness_seconds)
+    return start_batches(bucket_intervals(events, gap_seconds), out, checkpoint, output_mode="update",
+                         compact_keys=INTERVAL_KEYS, processing_time=processing_time)
+
 
-    writer = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+def read_sessions(spark: SparkSession, out: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Current sessions (username, session_start, session_end, mentions), open ones included."""
+    return merge_intervals(read_latest(spark, out, INTERVAL_KEYS, INTERVAL_SCHEMA), gap_seconds)
 
 
-def read_sessions(spark: SparkSession, out: str) -> DataFrame:
-    """Current sessions: the newest version of each, minus versions a later merge absorbed.
+def closed_sessions(sessions: DataFrame, now: object, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """Sessions that ended more than the allowed lateness before ``now``, an event time.
 
-    Final sessions never overlap, so a version overlapping an earlier-starting
-    one was merged into it; a running maximum of session ends per user finds
-    those without pairing sessions up.
+    They can be reported as final; should a message come later still, reading
+    the sessions again shows it.
     """
-    current = read_latest(spark, out, ["username", "session_start"],
-                          "username string, session_start timestamp, session_end timestamp, mentions bigint")
-    w = Window.partitionBy("username").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = current.withColumn("_covered_until", F.max("session_end").over(w))
-    live = flagged.where(F.col("_covered_until").isNull() | (F.col("_covered_until") <= F.col("session_start")))
-    return live.select(*SESSION_COLUMNS)
+    return sessions.where(F.col("session_end") < F.lit(now) - F.expr(f"INTERVAL {lateness_seconds} SECONDS"))

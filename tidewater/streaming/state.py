@@ -14,18 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.parsing import parse_event_time, utc_day
 from tidewater.functions.text import decode_payload, split_field
-from tidewater.plans.mentions import DEDUPE_KEYS, MENTION_COLUMNS
+from tidewater.plans.mentions import DEDUPE_KEYS, MENTION_COLUMNS, mention_fields
 from tidewater.plans.tweets import CLEAN_COLUMNS, SNAPSHOT_KEYS, clean_tweets
 from tidewater.streaming.changelog import read_batches, read_latest, start_batches
 from tidewater.streaming import sessions
 from tidewater.streaming.landing import parse_stream
 
-# Event times may trail arrival by up to this much and still count.
+# Messages may arrive out of order by up to this much and still count.
 LATENESS = "5 days"
-
-
-def _event_time(mentions: DataFrame) -> DataFrame:
-    return mentions.withColumn("event_time", parse_event_time("date"))
+HOURLY_KEYS = ["arrival_day", "window_start", "id_song"]
 
 
 def _named(mentions: DataFrame) -> F.Column:
@@ -43,7 +40,7 @@ def track_counts(records: DataFrame) -> DataFrame:
 def start_track_counts(records: DataFrame, path: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Start the running per-track counts, writing changed counts each batch."""
     return start_batches(track_counts(records), path, checkpoint, output_mode="update",
-                         processing_time=processing_time)
+                         compact_keys=["id_song"], processing_time=processing_time)
 
 
 def read_track_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -73,27 +70,35 @@ def read_unique_mentions(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- hourly mentions by event time
 
 def hourly_track_counts(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Mentions per event-time hour and track; the state of an hour is kept ``lateness`` past it."""
-    timed = _event_time(parse_stream(records))
+    """Mentions per arrival day, event-time hour and track.
+
+    The watermark follows the arrival time that the message bus sets, so
+    neither a message about a long-past hour nor one dated in the future can
+    make others count as late. The state of an arrival day is dropped
+    ``lateness`` after it ends; its counts stay in the output.
+    """
+    arrived = records.select("timestamp", *mention_fields(decode_payload("value")))
+    timed = arrived.withColumn("event_time", parse_event_time("date"))
     kept = timed.where(F.col("event_time").isNotNull() & _named(timed))
-    counts = (kept.withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour"), "id_song").agg(F.count(F.lit(1)).alias("mentions")))
-    return counts.select(F.col("window.start").alias("window_start"), "id_song", "mentions")
+    counts = (kept.withWatermark("timestamp", lateness)
+              .groupBy(F.window("timestamp", "1 day"), F.date_trunc("hour", "event_time").alias("window_start"), "id_song")
+              .agg(F.count(F.lit(1)).alias("mentions")))
+    return counts.select(F.col("window.start").alias("arrival_day"), "window_start", "id_song", "mentions")
 
 
 def start_hourly_mentions(records: DataFrame, path: str, checkpoint: str, lateness: str = LATENESS,
                           processing_time: str | None = None) -> StreamingQuery:
-    """Start the event-time hourly counts, writing changed (hour, track) counts each batch."""
+    """Start the event-time hourly counts, writing changed counts each batch."""
     return start_batches(hourly_track_counts(records, lateness), path, checkpoint, output_mode="update",
-                         processing_time=processing_time)
+                         compact_keys=HOURLY_KEYS, processing_time=processing_time)
 
 
 def read_hourly_mentions(spark: SparkSession, path: str) -> DataFrame:
-    """Per hour: messages and distinct tracks, rolled up from the per-(hour, track) state."""
-    current = read_latest(spark, path, ["window_start", "id_song"],
-                          "window_start timestamp, id_song string, mentions bigint")
-    return current.groupBy("window_start").agg(F.sum("mentions").alias("mentions"),
-                                               F.count(F.lit(1)).alias("tracks"))
+    """Per hour: messages and distinct tracks, summed over the days on which the messages arrived."""
+    current = read_latest(spark, path, HOURLY_KEYS,
+                          "arrival_day timestamp, window_start timestamp, id_song string, mentions bigint")
+    per_track = current.groupBy("window_start", "id_song").agg(F.sum("mentions").alias("mentions"))
+    return per_track.groupBy("window_start").agg(F.sum("mentions").alias("mentions"), F.count(F.lit(1)).alias("tracks"))
 
 
 # ---------------------------------------------------------------- late arrivals per arrival day
@@ -115,7 +120,7 @@ def start_late_arrivals(records: DataFrame, path: str, checkpoint: str,
                         processing_time: str | None = None) -> StreamingQuery:
     """Start the arrival-lateness counts, writing changed days each batch."""
     return start_batches(arrival_lateness(records), path, checkpoint, output_mode="update",
-                         processing_time=processing_time)
+                         compact_keys=["day"], processing_time=processing_time)
 
 
 def read_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
@@ -128,7 +133,7 @@ def read_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
 
 def session_events(records: DataFrame) -> DataFrame:
     """(username, event_time) of messages with a valid event time and a user name."""
-    timed = _event_time(parse_stream(records))
+    timed = parse_stream(records).withColumn("event_time", parse_event_time("date"))
     return timed.where(F.col("event_time").isNotNull() & F.col("username").isNotNull()).select(
         "username", "event_time")
 
@@ -136,8 +141,7 @@ def session_events(records: DataFrame) -> DataFrame:
 def start_user_sessions(records: DataFrame, path: str, checkpoint: str,
                         processing_time: str | None = None) -> StreamingQuery:
     """Sessions with a 30-minute gap, kept up to date as messages stream in (see ``sessions``)."""
-    return sessions.start_sessions(session_events(records), path, f"{checkpoint}/session-state",
-                                   f"{checkpoint}/query", processing_time=processing_time)
+    return sessions.start_sessions(session_events(records), path, checkpoint, processing_time=processing_time)
 
 
 def read_user_sessions(spark: SparkSession, path: str) -> DataFrame:
