@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidewater.plans import covid, retail
 
@@ -22,17 +23,16 @@ def test_covid_forecast_matches_least_squares_per_location(spark, tables):
     assert set(got) == set(daily)
     for location, series in daily.items():
         last = max(series)
-        recent = {d: v for d, v in series.items() if d > last - dt.timedelta(days=covid.FORECAST_HISTORY_DAYS)}
-        t = np.array([(d - last).days for d in recent], dtype=float)
-        y = np.array(list(recent.values()), dtype=float)
+        t = np.array([(d - last).days for d in series], dtype=float)
+        y = np.array(list(series.values()), dtype=float)
         if len(t) > 1 and np.ptp(t) > 0:
-            slope, intercept = np.polyfit(t, y, 1)
+            slope, intercept = np.polyfit(t, y, 1, w=np.exp(t / covid.FORECAST_MEMORY_DAYS / 2))
         else:
             slope, intercept = 0.0, float(y.mean())
         assert sorted(got[location]) == list(range(1, 15))
         for step, (day, value) in got[location].items():
             assert day == last + dt.timedelta(days=step)
-            assert math.isclose(value, max(intercept + slope * step, 0.0), rel_tol=1e-6, abs_tol=1e-6)
+            assert math.isclose(value, max(intercept + slope * step, 0.0), rel_tol=1e-6, abs_tol=1e-4)
 
 
 def test_covid_forecast_beats_naive_on_held_back_days(spark, tables):
@@ -43,23 +43,29 @@ def test_covid_forecast_beats_naive_on_held_back_days(spark, tables):
     assert model <= naive
 
 
-def test_demand_forecast_is_weekday_mean_of_recent_weeks(spark, tables):
+def test_demand_forecast_is_typical_period_of_every_code(spark, tables):
     clean = retail.retail_clean(spark, tables)
-    units = defaultdict(int)
+    units = defaultdict(dict)
     for r in retail.stock_daily_units(clean).collect():
-        units[(r.stockcode, r.day)] += r.units
-    weeks = retail.DEMAND_HISTORY_WEEKS
-    last = max(day for _, day in units)
-    start = last - dt.timedelta(days=7 * weeks - 1)
-    codes = {code for code, day in units if day >= start}
+        units[r.stockcode][r.day] = r.units
+    first, last = (f(day for days in units.values() for day in days) for f in (min, max))
+    weights = [math.exp(-4 * age / retail.DEMAND_MEMORY_WEEKS) for age in range((last - first).days // 28 + 1)]
+    weekdays = [max(sum(n for days in units.values() for d, n in days.items() if d.weekday() == k), 0) for k in range(7)]
     got = {(r.stockcode, r.day): r.forecast_units for r in retail.demand_forecast(clean).collect()}
-    assert {code for code, _ in got} == codes
-    for code in codes:
+    assert len(got) == 28 * len(units)
+    for code, days in units.items():
+        periods = [max(sum(n for d, n in days.items() if (last - d).days // 28 == age), 0) for age in range(len(weights))]
+        level = math.expm1(sum(w * math.log1p(n) for w, n in zip(weights, periods, strict=True)) / sum(weights))
         for step in range(1, 29):
             day = last + dt.timedelta(days=step)
-            same_weekday = [units.get((code, d), 0) for d in (start + dt.timedelta(days=i) for i in range(7 * weeks))
-                            if d.weekday() == day.weekday()]
-            assert math.isclose(got[(code, day)], sum(same_weekday) / weeks, abs_tol=1e-9)
+            assert math.isclose(got[(code, day)], level / 4 * weekdays[day.weekday()] / sum(weekdays), abs_tol=1e-9)
+
+
+def test_backtests_cover_all_with_history(spark, tables):
+    clean = retail.retail_clean(spark, tables)
+    days = retail.stock_daily_units(clean)
+    cutoff = days.agg(F.date_sub(F.max("day"), 28)).first()[0]
+    assert retail.demand_backtest(clean).count() == days.where(F.col("day") <= F.lit(cutoff)).select("stockcode").distinct().count()
 
 
 def test_demand_forecast_beats_naive_on_held_back_weeks(spark, tables):

@@ -49,6 +49,17 @@ def test_repeated_merge_is_a_no_op(spark, tables):
     assert sorted(tuple(r) for r in spark.table(table).collect()) == once
 
 
+def test_merge_keeps_tweets_without_a_month(spark):
+    # Made-up tweets whose dates are empty, missing or malformed, in two batches.
+    database = catalog.run_database(spark, "undated_test")
+    table = f"{database}.snap"
+    columns = ", ".join(f"{c} string" for c in tweets.CLEAN_COLUMNS)
+    for user in ("a", "b", "b"):
+        batch = [(date, "text", user, None, "1", "en") for date in ("", None, "soon", "2021-13-01")]
+        tweets.merge_batch(spark, spark.createDataFrame(batch, columns), table)
+    assert spark.table(table).count() == 8
+
+
 def test_replace_table_through_staging(spark):
     database = catalog.run_database(spark, "replace_test")
     name = f"{database}.t"

@@ -159,20 +159,25 @@ def _daily_cases(typed: DataFrame) -> DataFrame:
             .agg(F.sum("new_cases").alias("cases")))
 
 
-def _fit_trend(daily: DataFrame, anchors: DataFrame, history_days: int) -> DataFrame:
-    """Least-squares line through each location's daily totals in the ``history_days`` up to its anchor day.
+def _fit_trend(daily: DataFrame, anchors: DataFrame, memory_days: float) -> DataFrame:
+    """Weighted least-squares line through each location's daily totals up to its anchor day.
 
-    ``anchors`` holds (location, anchor); t counts days from the anchor.
-    Locations with a single point get a flat line at its value.
+    ``anchors`` holds (location, anchor); t counts days from the anchor. A
+    day's weight fades by a factor e every ``memory_days``. Locations with a
+    single point get a flat line at its value.
     """
-    recent = (daily.join(anchors, "location")
-              .where((F.col("day") <= F.col("anchor")) & (F.col("day") > F.date_sub("anchor", history_days)))
-              .withColumn("t", F.datediff("day", "anchor").cast("double")))
-    return recent.groupBy("location", "anchor").agg(
-        F.regr_slope("cases", "t").alias("slope"),
-        F.regr_intercept("cases", "t").alias("intercept"),
-        F.avg("cases").alias("mean"),
-    )
+    t = F.datediff("day", "anchor").cast("double")
+    points = (daily.join(anchors, "location").where(F.col("day") <= F.col("anchor"))
+              .select("location", "anchor", "cases", t.alias("t"), F.exp(t / F.lit(float(memory_days))).alias("w")))
+    w, x, y = F.col("w"), F.col("t"), F.col("cases")
+    sums = points.groupBy("location", "anchor").agg(
+        F.sum(w).alias("w"), F.sum(w * x).alias("wx"), F.sum(w * y).alias("wy"), F.sum(w * x * x).alias("wxx"),
+        F.sum(w * x * y).alias("wxy"), F.count(F.lit(1)).alias("points"), F.avg("cases").alias("mean"))
+    spread = F.col("wxx") / F.col("w") - F.pow(F.col("wx") / F.col("w"), 2)
+    slope = F.when((F.col("points") > 1) & (spread > 1e-9), (
+        F.col("wxy") / F.col("w") - F.col("wx") / F.col("w") * F.col("wy") / F.col("w")) / spread)
+    return sums.withColumn("slope", slope).select(
+        "location", "anchor", "slope", ((F.col("wy") - F.col("slope") * F.col("wx")) / F.col("w")).alias("intercept"), "mean")
 
 
 def _trend_at(step: F.Column) -> F.Column:
@@ -180,21 +185,20 @@ def _trend_at(step: F.Column) -> F.Column:
     return F.greatest(level, F.lit(0.0))
 
 
-# Days of history the trend is fitted on; chosen by backtest (14 beat 28 and flat recent means).
-FORECAST_HISTORY_DAYS = 14
+# Days over which a report's weight in the trend fades by a factor e; chosen by backtest.
+FORECAST_MEMORY_DAYS = 4
 
 
-def forecast_new_cases(typed: DataFrame, horizon: int = 14, history_days: int = FORECAST_HISTORY_DAYS) -> DataFrame:
+def forecast_new_cases(typed: DataFrame, horizon: int = 14, memory_days: float = FORECAST_MEMORY_DAYS) -> DataFrame:
     """Forecast daily new cases per location for the ``horizon`` days after its last report.
 
-    Each location's daily totals over its last ``history_days`` reported
-    calendar days are fitted with a least-squares line (built-in regression
-    aggregates, one group per location); day t ahead is that line extended,
-    floored at zero.
+    All daily totals of a location are fitted with a least-squares line in
+    which recent days weigh most (plain sums, one group per location); day t
+    ahead is that line extended, floored at zero.
     """
     daily = _daily_cases(typed)
     anchors = daily.groupBy("location").agg(F.max("day").alias("anchor"))
-    fit = _fit_trend(daily, anchors, history_days)
+    fit = _fit_trend(daily, anchors, memory_days)
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     return ahead.select(
         "location",
@@ -204,25 +208,26 @@ def forecast_new_cases(typed: DataFrame, horizon: int = 14, history_days: int =
     )
 
 
-def forecast_backtest(typed: DataFrame, horizon: int = 14, history_days: int = FORECAST_HISTORY_DAYS) -> DataFrame:
+def forecast_backtest(typed: DataFrame, horizon: int = 14, memory_days: float = FORECAST_MEMORY_DAYS) -> DataFrame:
     """Hold back each location's last ``horizon`` calendar days and score the forecast on them.
 
     The trend is fitted only on days before the cutoff. Per location: the
     scored days, the forecast's mean absolute error, and that of a naive
-    forecast (the mean of the last seven days before the cutoff).
+    forecast (the mean of the last seven days before the cutoff, 0 if none was
+    reported). Every location with reports before its cutoff has a row.
     """
     daily = _daily_cases(typed)
     anchors = daily.groupBy("location").agg(F.date_sub(F.max("day"), horizon).alias("anchor"))
-    fit = _fit_trend(daily, anchors, history_days)
+    fit = _fit_trend(daily, anchors, memory_days)
     naive = (daily.join(anchors, "location")
              .where((F.col("day") <= F.col("anchor")) & (F.col("day") > F.date_sub("anchor", 7)))
              .groupBy("location").agg(F.avg("cases").alias("naive")))
-    held = daily.join(fit, "location").where(F.col("day") > F.col("anchor")).join(naive, "location")
+    held = daily.join(fit, "location").where(F.col("day") > F.col("anchor")).join(naive, "location", "left")
     step = F.datediff("day", "anchor").cast("double")
     return held.groupBy("location").agg(
         F.count(F.lit(1)).alias("days"),
         F.avg(F.abs(_trend_at(step) - F.col("cases"))).alias("forecast_mae"),
-        F.avg(F.abs(F.col("naive") - F.col("cases"))).alias("naive_mae"),
+        F.avg(F.abs(F.coalesce("naive", F.lit(0.0)) - F.col("cases"))).alias("naive_mae"),
     )
 
 

@@ -69,13 +69,12 @@ def bad_messages(messages: DataFrame) -> DataFrame:
 def unknown_tracks(mentions: DataFrame, tracks: DataFrame) -> DataFrame:
     """Mentioned track ids missing from the catalogue, with mentions and distinct users.
 
-    Mentions are first reduced to one row per (track, user), which bounds a
-    hot track by its number of distinct users before the anti-join.
+    Mentions are first reduced to one row per track, so however popular a
+    track is, it adds a single row to the anti-join.
     """
     named = mentions.where(F.col("id_song").isNotNull() & (F.col("id_song") != ""))
-    per_user = named.groupBy("id_song", "username").agg(F.count(F.lit(1)).alias("_n"))
-    missing = per_user.join(tracks.select(F.col("id").alias("id_song")), "id_song", "left_anti")
-    return missing.groupBy("id_song").agg(F.sum("_n").alias("mentions"), F.count("username").alias("users"))
+    per_track = named.groupBy("id_song").agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("username").alias("users"))
+    return per_track.join(tracks.select(F.col("id").alias("id_song")), "id_song", "left_anti")
 
 
 def user_mentions(mentions: DataFrame) -> DataFrame:

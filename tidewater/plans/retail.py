@@ -8,6 +8,9 @@ country, invoice or customer.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -213,6 +216,7 @@ def customer_segments(clean: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     log-scaled and standardised so no single measure dominates; the model
     trains on all customers with Spark ML, distributed like any other job.
     """
+    clean = checkpointed(clean.select("customerid", "invoiceno", "invoicedate", "quantity", "unitprice"))
     as_of = clean.agg(F.max("invoicedate")).first()[0]
     recency = F.coalesce(F.datediff(F.lit(as_of), "last_purchase"), F.lit(NO_PURCHASE_RECENCY_DAYS))
     monetary = F.coalesce("monetary", F.lit(0.0))
@@ -244,56 +248,75 @@ def segment_profile(segments: DataFrame) -> DataFrame:
     )
 
 
-# Weeks of history behind the demand forecast; chosen by backtest on four-week totals (12 beat 8 and 4).
-DEMAND_HISTORY_WEEKS = 12
-
-
-def _weekday_forecast(daily: DataFrame, as_of, horizon_days: int, history_weeks: int) -> DataFrame:
-    start = F.date_sub(F.lit(as_of), 7 * history_weeks - 1)
-    recent = daily.where((F.col("day") >= start) & (F.col("day") <= F.lit(as_of)))
-    by_weekday = recent.groupBy("stockcode", F.dayofweek("day").alias("weekday")).agg(
-        (F.sum("units") / F.lit(float(history_weeks))).alias("forecast_units"))
-    codes = recent.select("stockcode").distinct()
-    future = codes.select("stockcode", F.explode(
-        F.sequence(F.date_add(F.lit(as_of), 1), F.date_add(F.lit(as_of), horizon_days))).alias("day"))
-    future = future.withColumn("weekday", F.dayofweek("day"))
-    joined = future.join(by_weekday, ["stockcode", "weekday"], "left")
-    return joined.select("stockcode", "day", F.coalesce("forecast_units", F.lit(0.0)).alias("forecast_units"))
-
-
-def demand_forecast(clean: DataFrame, horizon_days: int = 28, history_weeks: int = DEMAND_HISTORY_WEEKS) -> DataFrame:
-    """Forecast daily units per stock code for the ``horizon_days`` after the data ends.
-
-    The forecast for a future day is the stock code's mean units on the same
-    weekday over the last ``history_weeks`` weeks (days without sales count
-    as zero), which keeps forecast volumes unbiased. Only codes sold in that
-    history get a forecast.
+# Days whose units are added up before averaging, and the weeks over which a period's weight fades by a factor e.
+DEMAND_PERIOD_DAYS = 28
+DEMAND_MEMORY_WEEKS = 20
+
+
+def _typical_demand(daily: DataFrame, first_day, as_of, horizon_days: int, memory_weeks: float) -> DataFrame:
+    """Per stock code seen up to ``as_of`` and day after it: a typical period's units, spread over the weekdays."""
+    past = daily.where(F.col("day") <= F.lit(as_of))
+    age = F.floor(F.datediff(F.lit(as_of), "day") / DEMAND_PERIOD_DAYS)
+    fade = math.exp(-DEMAND_PERIOD_DAYS / 7 / memory_weeks)
+    periods = (as_of - first_day).days // DEMAND_PERIOD_DAYS + 1
+    all_weights = sum(fade ** k for k in range(periods))
+    totals = past.groupBy("stockcode", age.alias("age")).agg(F.greatest(F.sum("units"), F.lit(0)).alias("units"))
+    typical = totals.groupBy("stockcode").agg(
+        F.expm1(F.sum(F.log1p("units") * F.pow(F.lit(fade), "age")) / F.lit(all_weights)).alias("level"))
+    # Seven rows at most: the share of all units sold on each weekday.
+    sold = {r.weekday: max(r.units or 0, 0) for r in
+            past.groupBy(F.dayofweek("day").alias("weekday")).agg(F.sum("units").alias("units")).collect()}
+    everything = sum(sold.values())
+    shares = F.array(*[F.lit(sold.get(k, 0) / everything if everything else 1 / 7) for k in range(1, 8)])
+    days = F.sequence(F.date_add(F.lit(as_of), 1), F.date_add(F.lit(as_of), horizon_days))
+    return typical.select("stockcode", "level", F.explode(days).alias("day")).select(
+        "stockcode", "day", (F.col("level") * 7 / DEMAND_PERIOD_DAYS * F.element_at(shares, F.dayofweek("day"))).alias("forecast_units"))
+
+
+def _stored_daily_units(clean: DataFrame):
+    """Daily units, computed once for all that follows, with their first and last day."""
+    daily = checkpointed(stock_daily_units(clean))
+    return daily, *daily.agg(F.min("day"), F.max("day")).first()
+
+
+def demand_forecast(clean: DataFrame, horizon_days: int = 28, memory_weeks: float = DEMAND_MEMORY_WEEKS) -> DataFrame:
+    """Forecast daily units of every dated stock code for the ``horizon_days`` after the data ends.
+
+    A code's units are added up per four weeks and averaged on a logarithmic
+    scale over the whole history, where a period's weight fades with its age.
+    Periods without sales, or with more returns than sales, count as zero.
+    This forecasts a typical period: a rare bulk order moves it little, so
+    the sum over codes is lower than mean sales. Days get the weekday's share
+    of all units. Without dated lines there is no forecast.
     """
-    daily = stock_daily_units(clean)
-    last_day = daily.agg(F.max("day")).first()[0]
-    return _weekday_forecast(daily, last_day, horizon_days, history_weeks)
+    daily, first_day, last_day = _stored_daily_units(clean)
+    if last_day is None:
+        return daily.select("stockcode", "day", F.lit(0.0).alias("forecast_units"))
+    return _typical_demand(daily, first_day, last_day, horizon_days, memory_weeks)
 
 
-def demand_backtest(clean: DataFrame, horizon_days: int = 28, history_weeks: int = DEMAND_HISTORY_WEEKS) -> DataFrame:
+def demand_backtest(clean: DataFrame, horizon_days: int = 28, memory_weeks: float = DEMAND_MEMORY_WEEKS) -> DataFrame:
     """Hold back the last ``horizon_days`` and compare forecast and actual units per stock code.
 
-    The forecast sees only days before the cutoff. Per stock code with a
-    forecast: the forecast total, the actual total over the held-back days
+    The forecast sees only days before the cutoff. Per stock code with lines
+    before it: the forecast total, the actual total over the held-back days
     (0 when none sold), and a naive total that repeats the units of the
     ``horizon_days`` before the cutoff.
     """
-    daily = stock_daily_units(clean)
-    cutoff = daily.agg(F.date_sub(F.max("day"), horizon_days)).first()[0]
-    forecast = (_weekday_forecast(daily, cutoff, horizon_days, history_weeks)
+    daily, first_day, last_day = _stored_daily_units(clean)
+    if last_day is None:
+        return daily.select("stockcode", F.lit(0.0).alias("forecast_units"), F.col("units").alias("actual_units"),
+                            F.col("units").alias("naive_units"))
+    cutoff = last_day - dt.timedelta(days=horizon_days)
+    forecast = (_typical_demand(daily, first_day, cutoff, horizon_days, memory_weeks)
                 .groupBy("stockcode").agg(F.sum("forecast_units").alias("forecast_units")))
     after = F.col("day") > F.lit(cutoff)
     before = (F.col("day") <= F.lit(cutoff)) & (F.col("day") > F.date_sub(F.lit(cutoff), horizon_days))
     totals = daily.groupBy("stockcode").agg(
         F.sum(F.when(after, F.col("units")).otherwise(0)).alias("actual_units"),
         F.sum(F.when(before, F.col("units")).otherwise(0)).alias("naive_units"))
-    return forecast.join(totals, "stockcode", "left").select(
-        "stockcode", "forecast_units", F.coalesce("actual_units", F.lit(0)).alias("actual_units"),
-        F.coalesce("naive_units", F.lit(0)).alias("naive_units"))
+    return forecast.alias("f").join(totals.alias("t"), F.expr("f.stockcode <=> t.stockcode")).select(
+        "f.stockcode", "forecast_units", "actual_units", "naive_units")
 
 
 # ---------------------------------------------------------------- entry points taking (spark, tables)

@@ -34,24 +34,32 @@ def clean_tracks(tracks: DataFrame) -> DataFrame:
     })
 
 
+def track_totals(tracks: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Every catalogue track with its number of mentions (0 when none), in no order."""
+    return count_matches(tracks.select("id", "artists", "name"), mentions, "id", "id_song", "total")
+
+
+def most_mentioned_first(totals: DataFrame) -> DataFrame:
+    """Track totals in ranking order. The id splits the many tracks with equal totals over the sort's tasks."""
+    return totals.orderBy(F.col("total").desc(), "id")
+
+
 def popular_tracks(tracks: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Every catalogue track with its number of mentions (0 when none), most mentioned first."""
-    ranked = count_matches(tracks.select("id", "artists", "name"), mentions, "id", "id_song", "total")
-    return ranked.orderBy(F.col("total").desc())
+    """Every catalogue track with its number of mentions, most mentioned first."""
+    return most_mentioned_first(track_totals(tracks, mentions))
 
 
 def popular_songs_job(spark: SparkSession, tracks: DataFrame, landed: DataFrame, database: str) -> DataFrame:
     """Deduplicate landed mentions into their own table, rank the catalogue, publish and show it.
 
-    The landing files are only read. The ranking is stored as Parquet
-    (replacing earlier output) and its first 20 rows are printed.
+    The landing files are only read. The totals are stored as Parquet
+    (replacing earlier output) and sorted when read; the first 20 rows are printed.
     """
     catalog.ensure_database(spark, database)
     catalog.write_table(clean_tracks(tracks), f"{database}.{CATALOG_TABLE}")
     unique = mention_plans.dedupe_job(spark, landed, database)
-    ranking = popular_tracks(spark.table(f"{database}.{CATALOG_TABLE}"), unique)
-    catalog.write_table(ranking, f"{database}.{RANKING_TABLE}")
-    result = spark.table(f"{database}.{RANKING_TABLE}").orderBy(F.col("total").desc())
+    catalog.write_table(track_totals(spark.table(f"{database}.{CATALOG_TABLE}"), unique), f"{database}.{RANKING_TABLE}")
+    result = most_mentioned_first(spark.table(f"{database}.{RANKING_TABLE}"))
     catalog.preview(result, 20)
     return result
 

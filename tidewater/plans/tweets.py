@@ -145,18 +145,23 @@ def batch_job(spark: SparkSession, batch: DataFrame, database: str) -> DataFrame
     return current
 
 
+# Partition of the tweets whose date doesn't start with a month. A partition can't be named by an empty text.
+UNDATED = "undated"
+
+
 def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.substring("date", 1, 7))
+    dated = F.col("date").rlike("^[0-9]{4}-(0[1-9]|1[0-2])")
+    return df.withColumn("month", F.when(dated, F.substring("date", 1, 7)).otherwise(UNDATED))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge a cleaned batch into a keyed snapshot table in place.
 
-    The key holds the tweet's date, so the table is partitioned by its month
-    (the first seven characters of the date; null is a partition of its
-    own). Only the months the batch touches are read, merged (the smaller row
-    per key wins) and overwritten, through a staging table; other months are
-    not rewritten. Merging the same batch again leaves the table unchanged.
+    The key holds the tweet's date, so the table is partitioned by its month;
+    null, empty and malformed dates share one partition. Only the months the
+    batch touches are read, merged (the smaller row per key wins) and
+    overwritten, through a staging table; other months are not rewritten.
+    Merging the same batch again leaves the table unchanged.
     """
     incoming = _with_month(batch.select(*CLEAN_COLUMNS))
     if not catalog.table_exists(spark, table):
@@ -164,11 +169,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
                   f"followers string, language string, month string) USING parquet PARTITIONED BY (month)")
     # The distinct months of one batch: a handful of strings, used to prune the table scan.
     touched = [r[0] for r in incoming.select("month").distinct().collect()]
-    named = [m for m in touched if m is not None]
-    selector = F.col("month").isin(named) if named else F.lit(False)
-    if len(named) < len(touched):
-        selector = selector | F.col("month").isNull()
-    existing = spark.table(table).where(selector)
+    existing = spark.table(table).where(F.col("month").isin(touched))
     merged = dedupe(existing.unionByName(incoming), SNAPSHOT_KEYS, ascending(*SNAPSHOT_ORDER))
     staging = f"{table}__staging_{uuid.uuid4().hex[:10]}"
     catalog.write_table(merged.select(*CLEAN_COLUMNS, "month"), staging)
@@ -178,14 +179,20 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
 
 
 def snapshot_upsert(spark: SparkSession, rows: DataFrame, database: str) -> DataFrame:
-    """Merge monthly batches of scraped rows, in month order (null last), into the keyed snapshot."""
+    """Merge monthly batches of scraped rows, in month order (undated last), into the keyed snapshot.
+
+    The rows are read and cleaned once, into files by month; every merge then
+    reads its own month only.
+    """
     catalog.ensure_database(spark, database)
     table = f"{database}.tweet_snapshot"
-    cleaned = _with_month(clean_tweets(rows))
-    months = [r[0] for r in cleaned.select("month").distinct().collect()]
-    for month in sorted(months, key=lambda m: (m is None, m or "")):
-        selector = F.col("month").isNull() if month is None else F.col("month") == month
-        merge_batch(spark, cleaned.where(selector).drop("month"), table)
+    path = scratch_path(spark, "tweet-months")
+    _with_month(clean_tweets(rows).select(*CLEAN_COLUMNS)).write.partitionBy("month").parquet(path)
+    batches = spark.read.schema(", ".join(f"{c} string" for c in [*CLEAN_COLUMNS, "month"])).parquet(path)
+    for month in sorted(r[0] for r in batches.select("month").distinct().collect()):
+        merge_batch(spark, batches.where(F.col("month") == month), table)
+    if not catalog.table_exists(spark, table):
+        merge_batch(spark, batches, table)
     return spark.table(table).select(*CLEAN_COLUMNS)
 
 
