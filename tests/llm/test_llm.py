@@ -118,6 +118,23 @@ def test_leaks_are_found_when_edited_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_heavily_edited_copies_are_found_beside_exact_ones(spark):
+    rng = random.Random(6)
+    item = prose(rng, 38)
+    words = item.split()
+
+    def replaced(every: int) -> str:
+        return " ".join(f"new{k}" if k % every == every - 1 else w for k, w in enumerate(words))
+
+    # Made-up edits: words replaced, up to every third, and a word added behind each one.
+    texts = [item, *[replaced(5)] * 3, replaced(4), replaced(3), " ".join(f"{w} more{k}" for k, w in enumerate(words)), replaced(2)]
+    docs = spark.createDataFrame([(k, f"{prose(rng, 90)} {t} {prose(rng, 90)}") for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, item), (1, "unmatchedword")], "item_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found.keys() == set(range(7))
+    assert found[1] == pytest.approx((31 - 7 / 2) / 38)
+
+
 def test_alignment_matches_the_plain_recurrence():
     rng = np.random.default_rng(0)
     pairs = [(rng.integers(2, 6, rng.integers(1, 15)).astype(np.uint64), rng.integers(2, 6, rng.integers(1, 9)).astype(np.uint64)) for _ in range(40)]

@@ -1,14 +1,18 @@
 """Finding benchmark passages in training documents, edited copies included.
 
-Short word runs of every test item are counted in the whole corpus, and of
-those that occur there the rarer half become the item's seeds. Documents that hold a seed are
-joined to its items, and a Smith-Waterman alignment of the words around the
-seed with the item's words says how much of the item is there. Words count
-without case and punctuation.
+A passage that matches enough of an item holds a certain number of close
+pairs: two words of the item with at most one word between them in the item
+and in the passage. Seeds are the pairs at so many of the item's places that
+every such passage holds one, however it was edited. The places whose pairs
+are rarest in the corpus are taken. Documents that hold a seed are joined to
+its items, and a Smith-Waterman alignment of the words around the seed with
+the item's words says how much of the item is there. Words count without case
+and punctuation.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,24 +21,66 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.filters import hash_filter, places, unpacked
-from tidewater.llm.words import hash_words, shingles, slices
+from tidewater.llm.words import hash_words, mix, slices
 from tidewater.session import scratch_path
 
-#: Words in a seed.
-SEED = 3
+#: How many words the second word of a close pair stands behind the first, at most.
+CLOSE = 2
 #: What a replaced, added or missing word costs, against 1 for an equal word.
 COST = 0.5
 
 
-def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow task: every item's words and its runs."""
+def _pairs(words: np.ndarray, apart: int) -> np.ndarray:
+    """Hashes of every word with the one that stands ``apart`` words behind it; the words themselves if that is 0."""
+    return mix(words[:-apart] * np.uint64(0x8CB92BA72F3D8DD7) + words[apart:]) if apart else words
+
+
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow task: every item's words."""
     for batch in batches:
         words, begin, _, _ = hash_words(batch.column("text"), bare=True)
-        runs, rows = shingles(words, begin, SEED)
-        ends = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
-            batch.column("item"), pa.array([words[a:b].tobytes() for a, b in zip(begin, begin[1:], strict=False)], pa.binary()),
-            pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64)))], names=["item", "words", "runs"])
+            batch.column("item"), pa.array([words[a:b].tobytes() for a, b in zip(begin, begin[1:], strict=False)], pa.binary())], names=["item", "words"])
+
+
+def _item_runs(least: float):
+    """Arrow task: the close pairs at every place of an item, and at how many places they must be seeds.
+
+    Let an alignment match m of the item's n words. Every word between two
+    matched ones costs a half, so a score of ``least`` * n leaves room for at
+    most 2 * (m - least * n) of them, and at least ``least`` * n - 1 of the
+    m - 1 gaps have one word or none. An alignment thus has close pairs at so
+    many of the n - 1 places, and misses too few to avoid all seeds. Where one
+    matched word can be enough, all single words are seeds.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: list[tuple] = []
+            for key, blob in zip(batch.column("key").to_pylist(), batch.column("words").to_pylist(), strict=True):
+                words = np.frombuffer(blob, np.uint64)
+                need = math.ceil(least * len(words) - 1e-6)
+                for apart in range(1, CLOSE + 1) if need > 1 else (0,):
+                    runs = _pairs(words, apart) if apart < len(words) else words[:0]
+                    out += [(key, place, run, len(words) + 1 - max(1, need)) for place, run in enumerate(runs.view(np.int64).tolist())]
+            columns = list(zip(*out, strict=True)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "place", "run", "seeds"])
+    return run
+
+
+def _known_runs(words: np.ndarray, begin: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words and close pairs of all rows that a filter knows, in the order of the text: hash, row and first word."""
+    rows = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
+    runs, word = [words[:0]], [rows[:0]]
+    for apart in range(min(CLOSE + 1, len(words))):
+        found = _pairs(words, apart)
+        hits = np.flatnonzero(known[places(found)])
+        hits = hits[rows[hits] == rows[hits + apart]]
+        runs.append(found[hits])
+        word.append(hits)
+    first = np.concatenate(word)
+    order = np.argsort(first, kind="stable")
+    first = first[order]
+    return np.concatenate(runs)[order], rows[first], first
 
 
 def _count_runs(packed: np.ndarray):
@@ -45,8 +91,7 @@ def _count_runs(packed: np.ndarray):
             found = []
             for part in slices(batch, "text"):
                 words, begin, _, _ = hash_words(part.column("text"), bare=True)
-                runs, _ = shingles(words, begin, SEED)
-                found.append(runs[known[places(runs)]])
+                found.append(_known_runs(words, begin, known)[0])
             runs, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts.astype(np.int64))], names=["run", "n"])
     return run
@@ -60,19 +105,15 @@ def _passages(packed: np.ndarray, reach: int):
             out: list[tuple] = []
             for part in slices(batch, "text"):
                 words, begin, _, _ = hash_words(part.column("text"), bare=True)
-                runs, rows = shingles(words, begin, SEED)
-                hits = np.flatnonzero(known[places(runs)])
-                if not len(hits):
+                runs, row, word = _known_runs(words, begin, known)
+                if not len(runs):
                     continue
-                row = rows[hits]
-                # A row's runs start at consecutive words, so a run's place in its row is its word's place.
-                word = begin[row] + hits - np.searchsorted(rows, row)
                 new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (np.diff(word) > reach)))
                 docs = part.column("doc").take(pa.array(row[new])).to_pylist()
-                for doc, a, b in zip(docs, new, np.append(new[1:], len(hits)), strict=True):
+                for doc, a, b in zip(docs, new, np.append(new[1:], len(runs)), strict=True):
                     first, end = begin[row[a]], begin[row[a] + 1]
-                    low, high = max(first, word[a] - reach), min(end, word[b - 1] + SEED + reach)
-                    out.append((doc, int(low - first), words[low:high].tobytes(), np.unique(runs[hits[a:b]]).view(np.int64)))
+                    low, high = max(first, word[a] - reach), min(end, word[b - 1] + 1 + reach)
+                    out.append((doc, int(low - first), words[low:high].tobytes(), np.unique(runs[a:b]).view(np.int64)))
             columns = list(zip(*out, strict=True)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())), strict=True)], names=["doc", "first_word", "passage", "runs"])
     return run
@@ -131,18 +172,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, doc: s
     spark = docs.sparkSession
     path = scratch_path(spark, "items")
     (benchmark.select(F.col(item).cast("long").alias("item"), "text").where("text is not null")
-     .mapInArrow(_item_runs, "item long, words binary, runs array<long>").write.parquet(path))
-    items = spark.read.schema("item long, words binary, runs array<long>").parquet(path).withColumn("key", F.xxhash64("item", "words"))
-    runs = items.select("key", F.explode(F.array_distinct("runs")).alias("run"))
+     .mapInArrow(_item_words, "item long, words binary").write.parquet(path))
+    items = spark.read.schema("item long, words binary").parquet(path).withColumn("key", F.xxhash64("item", "words"))
+    runs = items.select("key", "words").dropDuplicates(["key"]).mapInArrow(_item_runs(least), "key long, place long, run long, seeds long")
     texts = docs.select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
     counts = texts.select("text").mapInArrow(_count_runs(hash_filter(runs, "run")), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    by_rarity = Window.partitionBy("key").orderBy("n", "run")
-    ranked = runs.join(counts, "run").withColumns({"rank": F.row_number().over(by_rarity), "of": F.count(F.lit(1)).over(Window.partitionBy("key"))})
+    # Pairs that no document holds take their share of the places, but need no search.
+    by_place = runs.join(counts, "run", "left").groupBy("key", "place", "seeds").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.collect_set(F.when(F.col("n") > 0, F.col("run"))).alias("runs"))
+    ranked = by_place.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("n", "place")))
     path = scratch_path(spark, "seeds")
-    ranked.where("2 * rank <= of + 1").select("key", "run").write.parquet(path)
+    ranked.where("rank <= seeds").select("key", F.explode("runs").alias("run")).distinct().write.parquet(path)
     seeds = spark.read.schema("key long, run long").parquet(path)
-    reach = items.agg(F.max(F.length("words"))).first()[0] or 0
-    found = texts.mapInArrow(_passages(hash_filter(seeds, "run"), reach // 8), "doc long, first_word long, passage binary, runs array<long>")
+    # Words between matched ones make a passage longer than its item.
+    longest = (items.agg(F.max(F.length("words"))).first()[0] or 0) // 8
+    reach = math.ceil(longest * (1 + 2 * max(0, 1 - least)))
+    found = texts.mapInArrow(_passages(hash_filter(seeds, "run"), reach), "doc long, first_word long, passage binary, runs array<long>")
     met = found.withColumn("run", F.explode("runs")).drop("runs").join(seeds, "run").drop("run").distinct()
     pairs = met.join(items.select("key", "item", "words").dropDuplicates(["key"]), "key")
     scored = pairs.select("doc", "first_word", "passage", "item", "words").mapInArrow(_score, "doc long, item long, score double, end_word long")
