@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidewater.llm import chat, decontamination, language, main_text, mixing, near_duplicates, quality, secrets, token_files, vector_search
 from tidewater.llm.words import WORD_PATTERN, hash_words
@@ -148,19 +149,20 @@ def test_alignment_matches_the_plain_recurrence():
 
 def test_token_files_give_back_what_the_tokenizer_makes(spark, docs, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        encoder = token_files.Encoder(file.read())
+        definition = file.read()
+    encoder, plain = token_files.Encoder(definition), Tokenizer.from_str(definition)
     # Made-up text with every kind of border between pieces.
-    odd = ["don't 'tis  x\n\n\tThe 12ab a1b !'s he'll''s", "  X 　Y  z", "a\r\nb \x1c c", "it’s été.É1é x́y", "<|endoftext|> hi", "a \n b", None, ""]
+    odd = ["don't 'tis  x\n\n\tThe 12ab a1b !'s he'll''s", "  X 　Y  z", "a\r\nb \x1c c", "it’s été.É1é x́y", "<|endoftext|> hi", "a \n b", None, "", "one <|endoftext|> two", "x  <|endoftext|><|endoftext|>\n\ny", "<|endof", "text|>"]
     ids, ends = encoder.encode(pa.array(odd), 2)
-    whole = encoder.tokenizer.encode_batch([t or "" for t in odd], add_special_tokens=False)
+    whole = plain.encode_batch([t or "" for t in odd], add_special_tokens=False)
     assert [x.tolist() for x in np.split(ids, ends[:-1])] == [[*x.ids, 2] for x in whole]
     path = str(tmp_path / "tokens")
-    token_files.write_token_files(docs, path, encoder.tokenizer.to_str(), 2)
+    token_files.write_token_files(docs, path, definition, 2)
     files = spark.read.schema(token_files.SCHEMA).parquet(path)
     rows = sorted(token_files.read_documents(files).collect(), key=lambda r: r["start"])
     assert len(rows) == docs.count() and [r["start"] for r in rows] == np.cumsum([0, *(r["n_tokens"] for r in rows[:-1])]).tolist()
     text = docs.where("doc_id = 3").first()["text"]
-    assert token_files.read_ids(files, 3) == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    assert token_files.read_ids(files, 3) == [*plain.encode(text, add_special_tokens=False).ids, 2]
 
 
 def test_compressed_ids_expand_to_the_same_ids_anywhere():

@@ -19,6 +19,8 @@ All numbers are little-endian.
 
 from __future__ import annotations
 
+import json
+import re
 import sys
 import types
 import zlib
@@ -40,8 +42,9 @@ SHARD = 1 << 20
 #: Rounds of replacements, and how often a pair must stand in a shard to get a rule.
 ROUNDS = 6
 FREQUENT = 200
-#: Pieces of text whose ids a worker remembers.
+#: Pieces of text whose ids a worker remembers, and how many ids they may have together.
 REMEMBERED = 1_500_000
+REMEMBERED_IDS = 16_000_000
 
 SCHEMA = "shard long, n_tokens long, docs array<long>, ends array<long>, rules binary, symbols binary, lengths binary"
 
@@ -80,13 +83,18 @@ def borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer, each different piece of text only once."""
+    """Encodes texts with a byte-level BPE tokenizer, each different piece of text only once.
+
+    The tokenizer looks for its added tokens, such as an end-of-text mark, before
+    it splits a text, so a text that holds one is a single piece.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = [token["content"].encode() for token in json.loads(definition).get("added_tokens") or []]
+        self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
         self.forget()
 
     def forget(self) -> None:
@@ -111,6 +119,14 @@ class Encoder:
         """All ids of a column of texts, each text followed by ``end``, and where each text's ids end."""
         data, offsets = text_bytes(column)
         starts = borders(data, offsets)
+        raw = data.tobytes()
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        marks = [m.start() for m in self.added.finditer(raw)] if self.added else []
+        if marks:
+            whole = np.zeros(len(column), bool)
+            whole[np.searchsorted(offsets, marks, "right") - 1] = True
+            keep = ~whole[rows] | (starts == offsets[rows])
+            starts, rows = starts[keep], rows[keep]
         stops = np.append(starts[1:], len(data))[:len(starts)]
         power, inverse = _words._powers(len(data))
         total = np.zeros(len(data) + 1, np.uint64)
@@ -121,18 +137,16 @@ class Encoder:
         new = np.ones(len(keys), bool)
         new[1:] = ordered[1:] != ordered[:-1]
         unique, first = ordered[new], order[new]
-        if len(self.keys) > REMEMBERED:
+        if len(self.keys) > REMEMBERED or self.used > REMEMBERED_IDS:
             self.forget()
         at = np.minimum(np.searchsorted(self.keys, unique), max(len(self.keys) - 1, 0))
         unknown = self.keys[at] != unique if len(self.keys) else np.ones(len(unique), bool)
         if unknown.any():
-            raw = data.tobytes()
             self._learn(unique[unknown], [raw[starts[k]:stops[k]].decode() for k in first[unknown]])
             at = np.searchsorted(self.keys, unique)
         piece = np.empty(len(keys), np.int64)
         piece[order] = at[np.cumsum(new) - 1]
         count, where = self.count[piece], self.where[piece]
-        rows = np.searchsorted(offsets, starts, "right") - 1
         sizes = np.bincount(rows, count, len(column)).astype(np.int64) + 1
         ends = np.cumsum(sizes)
         out = np.full(int(ends[-1]) if len(ends) else 0, end, np.int32)
