@@ -195,6 +195,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, doc: s
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, doc: str = "doc_id") -> DataFrame:
-    """The documents that hold no passage of the benchmark, with all their columns."""
-    leaks = find_leaks(docs, benchmark, least, doc).select(F.col(doc).alias("__leak")).distinct()
-    return docs.join(leaks, F.col(doc).eqNullSafe(F.col("__leak")), "left_anti")
+    """The documents that hold no passage of the benchmark, with all their columns.
+
+    Every row is judged by its own text, also if it has no id or shares it.
+    """
+    rows = docs.withColumn("__row", F.xxhash64(doc, "text"))
+    leaks = find_leaks(rows.select("__row", "text"), benchmark, least, "__row").select("__row").distinct()
+    return rows.join(leaks, "__row", "left_anti").select(*docs.columns)

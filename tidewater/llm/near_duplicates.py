@@ -304,8 +304,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words
     """The documents without near duplicates: of every group the one with the smallest id stays, with all its columns.
 
     Rows that share an id count as one document only if their texts are equal.
+    Of a group in which no row has an id, one row stays.
     """
-    groups = near_duplicate_groups(docs, similarity, shingle_words, doc, text)
-    kept = groups.where("kept").groupBy(F.col(doc).alias("__kept")).agg(F.count(F.lit(1)).alias("__rows"))
-    rows = docs.join(kept, F.col(doc).eqNullSafe(F.col("__kept"))).drop("__kept")
-    return rows.where("__rows = 1").union(rows.where("__rows > 1").dropDuplicates([doc, text])).drop("__rows")
+    keyed = docs.withColumn("__row", F.xxhash64(doc, text))
+    groups = (near_duplicate_groups(keyed, similarity, shingle_words, "__row", text)
+              .groupBy("__row", "component_id").agg(F.count(F.lit(1)).alias("__rows"), F.max("n_shingles").alias("size")))
+    ids = keyed.select("__row", F.col(doc).alias("id")).distinct()
+    # Rows without words are alone in their group, so those without an id are different documents.
+    apart = (F.col("__rows") == 1) | (F.col("id").isNull() & (F.col("size") == 0))
+    first = groups.join(ids, "__row").groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "__row", apart.alias("__apart"))).alias("first"))
+    rows = keyed.join(first.select("first.__row", "first.__apart"), "__row")
+    return rows.where("__apart").union(rows.where("not __apart").dropDuplicates(["__row"])).select(*docs.columns)
