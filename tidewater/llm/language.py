@@ -154,17 +154,25 @@ def _cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def train(docs: DataFrame, most: int = 4_000, windows: int = 4) -> ByteNetwork | None:
-    """Learn from at most ``most`` documents with text and lang, those with the smallest hashed texts.
+    """Learn from about ``most`` different texts with lang, as many of each language as there are, up to an even share.
 
-    Each gives up to ``windows`` windows, spread evenly over the text. None without any labelled text.
+    Of each language those with the smallest hashes count; what rare languages
+    leave of their share goes to the others. Each text gives up to ``windows``
+    windows, spread evenly over it. None without any labelled text.
     """
     known = docs.where("lang is not null and text is not null and text != ''").select("text", "lang")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    if not sizes:
+        return None
+    # Hashes spread evenly, so a text's hash says about which place it has among its language's texts.
+    place = (F.xxhash64("text") / 2.0**64 + 0.5) * F.col("texts")
+    placed = known.join(F.broadcast(docs.sparkSession.createDataFrame(sizes, "lang string, texts long")), "lang").withColumn("place", place)
     size = F.length("text")
     spread = F.transform(F.sequence(F.lit(0), F.lit(windows - 1)), lambda k: F.substring(
         F.col("text"), (F.greatest(size - WINDOW, F.lit(0)) * k / max(windows - 1, 1)).cast("int") + 1, F.lit(WINDOW)))
-    rows = known.orderBy(F.xxhash64("text"), "lang").limit(most).select("lang", spread.alias("parts")).collect()
-    if not rows:
-        return None
+    # Twice the sample is enough even for a single language; copies are then few to compare.
+    different = placed.where(F.col("place") < 2 * most).select("lang", "place", spread.alias("parts")).distinct()
+    rows = different.orderBy("place", "lang").limit(max(most, 20 * len(sizes))).collect()
     languages = sorted({r["lang"] for r in rows})
     texts = [(part, languages.index(r["lang"])) for r in rows for part in dict.fromkeys(r["parts"])]
     data, offsets = text_bytes(pa.array([t for t, _ in texts]))
