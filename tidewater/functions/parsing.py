@@ -32,8 +32,12 @@ def parse_double(c: Column | str) -> Column:
 
 
 def parse_count(c: Column | str) -> Column:
-    """A decimal cell truncated toward zero to bigint; junk or overflow is null."""
-    return parse_double(c).try_cast("bigint")
+    """A decimal cell truncated toward zero to bigint; junk or overflow is null.
+
+    Exact over the whole range: counts never pass through a double.
+    """
+    trimmed = F.trim(_col(c))
+    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def parse_iso_day(c: Column | str) -> Column:

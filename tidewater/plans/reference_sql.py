@@ -18,7 +18,8 @@ def sql_double(cell: str) -> str:
 
 def sql_count(cell: str) -> str:
     """Decimal text truncated toward zero as BIGINT, else NULL."""
-    return f"TRY_CAST(trunc({sql_double(cell)}) AS BIGINT)"
+    t = f"trim({cell}, ' ')"
+    return f"(CASE WHEN regexp_full_match({t}, '{DECIMAL_PATTERN}') THEN TRY_CAST(trunc(TRY_CAST({t} AS DECIMAL(38, 18))) AS BIGINT) END)"
 
 
 def sql_iso_day(cell: str) -> str:
