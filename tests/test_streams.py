@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from expected_sql import assert_same_rows
-from tidewater.plans import mentions, streams, tweets
+from tidewater.plans import live, mentions, streams, tracks, tweets
+from tidewater.schemas import MESSAGE_SCHEMA
 from tidewater.session import shared_dir
 from tidewater.sources.topics import replay_topic
-from tidewater.streaming import landing, sessions, state, words
-from tidewater.streaming.changelog import compact, read_batches, read_latest, run_to_end, start_batches, write_batch
+from tidewater.streaming import charts, landing, sessions, state, tail, words
+from tidewater.streaming.batches import publish_latest, read_batches, run_to_end, write_batch
 
 
 def fresh(spark, label):
@@ -107,14 +108,6 @@ def test_late_and_future_messages_count(spark):
                      dt.datetime(2031, 1, 1): (1, 1), dt.datetime(2021, 1, 2, 10): (1, 1), dt.datetime(2021, 1, 11, 9): (1, 1)}
 
 
-def test_stream_compacts_itself(spark, tables, message_files):
-    run = fresh(spark, "self-compact")
-    run_to_end(start_batches(state.track_counts(replay(spark, message_files)), f"{run}/c", f"{run}/k", output_mode="update",
-                             compact_keys=["id_song"], compact_every=4))
-    assert spark.read.parquet(f"{run}/c_snapshots/upto=3").count() > 0
-    assert_same_rows(state.read_track_counts(spark, f"{run}/c"), tables, streams.STREAM_TRACK_MENTION_COUNTS_SQL)
-
-
 def test_tweet_snapshot_over_batches(spark, tables):
     rows = spark.read.parquet(f"{tables}/tweet_rows.parquet")
     run = fresh(spark, "tweets")
@@ -164,9 +157,10 @@ def test_word_counts_reset_between_batches(spark):
 def test_retried_batch_replaces_its_output(spark):
     path = fresh(spark, "retry")
     df = spark.createDataFrame([("a", 1)], "word string, count int")
+    assert read_batches(spark, path, "word string, count int").count() == 0
     write_batch(df, path, 3)
     write_batch(df, path, 3)
-    assert read_batches(spark, path).count() == 1
+    assert read_batches(spark, path, "word string, count int").count() == 1
 
 
 def test_sessions_with_tied_times_and_exact_gap(spark):
@@ -180,14 +174,85 @@ def test_sessions_with_tied_times_and_exact_gap(spark):
     assert got == [("u", t0, t0 + half, 1), ("u", t1, t1 + 2 * half, 3), ("v", t0, t0 + half, 1)]
 
 
-def test_compacted_changelog_reads_the_same(spark, tables, message_files):
-    run = fresh(spark, "compact")
-    schema = "id_song string, mentions bigint"
+def test_current_counts_are_published_while_the_stream_goes_on(spark, tables, message_files):
+    run, table = fresh(spark, "publish"), f"track_counts_{uuid.uuid4().hex[:8]}"
     first = state.start_track_counts(replay(spark, message_files), f"{run}/c", f"{run}/k", processing_time="1 second")
     landing.stop_after_batches(first, 2)
-    assert compact(spark, f"{run}/c", ["id_song"], schema) is not None
+    schema = "id_song string, mentions long"
+    partial = publish_latest(spark, f"{run}/c", ["id_song"], schema, table).agg(F.sum("mentions")).first()[0]
     run_to_end(state.start_track_counts(replay(spark, message_files), f"{run}/c", f"{run}/k"))
-    assert_same_rows(state.read_track_counts(spark, f"{run}/c"), tables, streams.STREAM_TRACK_MENTION_COUNTS_SQL)
-    compact(spark, f"{run}/c", ["id_song"], schema)
-    assert_same_rows(read_latest(spark, f"{run}/c", ["id_song"], schema), tables,
-                     streams.STREAM_TRACK_MENTION_COUNTS_SQL)
+    counts = publish_latest(spark, f"{run}/c", ["id_song"], schema, table)
+    assert 0 < partial < counts.agg(F.sum("mentions")).first()[0]
+    assert_same_rows(counts, tables, streams.STREAM_TRACK_MENTION_COUNTS_SQL)
+
+
+def test_state_of_past_arrival_days_expires(spark):
+    # Made-up messages of one user, a week between arrivals.
+    day = dt.datetime(2021, 1, 1)
+    link = f"https://open.spotify.com/track/{'a' * 22}"
+    messages = [(day + dt.timedelta(days=7 * i), f"2021-01-01 12:{10 * i:02d}:00|b'u'|{link}") for i in range(4)]
+    run = fresh(spark, "expiry")
+    query = run_to_end(state.start_user_sessions(one_by_one(spark, "expiry-src", messages), f"{run}/s", f"{run}/k"))
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(kept) <= 2
+    found = state.read_user_sessions(spark, f"{run}/s").collect()
+    assert [tuple(r) for r in found] == [("u", day.replace(hour=12), day.replace(hour=13), 4)]
+
+
+def test_hours_are_utc_in_half_hour_time_zones(spark, tables, message_files):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        run = fresh(spark, "kolkata")
+        run_to_end(state.start_hourly_mentions(replay(spark, message_files), f"{run}/h", f"{run}/k"))
+        starts = state.read_hourly_mentions(spark, f"{run}/h").select(F.unix_seconds("window_start") % 3600).distinct()
+        assert [r[0] for r in starts.collect()] == [0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_tail_tells_how_many_rows_it_left_out(spark, capsys):
+    # Made-up messages in one micro-batch.
+    source, run = fresh(spark, "tail-src"), fresh(spark, "tail")
+    spark.range(25).selectExpr("cast(null as binary) key", "cast(concat('value', id) as binary) value", "'t' topic", "0 partition",
+                               "id offset", "timestamp'2021-01-01' timestamp", "0 timestampType").coalesce(1).write.parquet(source)
+    run_to_end(tail.tail(replay(spark, source), f"{run}/r", f"{run}/k"))
+    assert "and 5 more rows" in capsys.readouterr().out
+    assert read_batches(spark, f"{run}/r", tail.RECORD_SCHEMA).count() == 25
+
+
+def test_words_count_by_the_time_of_receipt(spark):
+    # Made-up messages: one stored before the subscription, one received late, one re-sent.
+    base = dt.datetime(2021, 1, 1)
+    schema = "value binary, timestamp timestamp, received timestamp"
+    rows = [(b"old a", base, None), (b"a b", base, base + dt.timedelta(minutes=5)), (b"a b", base, base + dt.timedelta(minutes=5, seconds=9))]
+    source, run = fresh(spark, "received-src"), fresh(spark, "received")
+    spark.createDataFrame(rows, schema).write.parquet(source)
+    records = spark.readStream.schema(schema).parquet(source)
+    run_to_end(words.start_received_word_count(records, f"{run}/w", f"{run}/k", processing_time=None))
+    got = sorted(tuple(r) for r in words.read_word_counts(spark, f"{run}/w").collect())
+    assert got == [(base + dt.timedelta(minutes=5), "a", 2), (base + dt.timedelta(minutes=5), "b", 2)]
+    stamped = words.stamp_received(replay(spark, source))
+    assert stamped.isStreaming and dict(stamped.dtypes)["received"] == "timestamp"
+
+
+def test_charts_grow_over_batches_and_restarts(spark, tables, message_files):
+    run, database = fresh(spark, "charts"), f"charts_{uuid.uuid4().hex[:8]}"
+    songs = tracks.clean_tracks(spark.read.parquet(f"{tables}/track_catalog.parquet"))
+    first = charts.start_charts(replay(spark, message_files), songs, run, database, processing_time="1 second")
+    landing.stop_after_batches(first, 1)
+    run_to_end(charts.start_charts(replay(spark, message_files), songs, run, database))
+    assert_same_rows(charts.read_charts(spark, database), tables, streams.LIVE_SONG_CHART_SQL)
+
+
+def test_ranking_refreshes_from_landed_files(spark):
+    # Made-up mentions: the second round repeats one of the first and adds two, one with a line feed inside.
+    link = "https://open.tunes.example/track/"
+    rounds = [[f"2021-01-01 00:00:00|b'u'|{link}a"], [f"2021-01-01 00:00:00|b'u'|{link}a", f"2021-01-01 00:00:01|b'u\nv'|{link}a", f"x|b'u'|{link}b"]]
+    songs = spark.createDataFrame([("a", "One", "['X']"), ("b", "Two", "['Y']"), ("c", None, "[]")], "id string, name string, artists string")
+    topic, run, database = fresh(spark, "topic"), fresh(spark, "ranking"), f"songs_{uuid.uuid4().hex[:8]}"
+    for values in rounds:
+        spark.createDataFrame([(None, v.encode(), "t", 0, i, dt.datetime(2021, 1, 1), 0) for i, v in enumerate(values)], MESSAGE_SCHEMA).write.mode("append").parquet(topic)
+        ranking = live.refresh_ranking(spark, replay_topic(spark, topic), songs, run, database)
+    assert [tuple(r) for r in ranking.collect()] == [("a", "X", "One", 2, 1), ("b", "Y", "Two", 1, 0), ("c", "", None, 0, 0)]
+    assert landing.read_landed(spark, f"{run}/landed").count() == 4

@@ -56,6 +56,11 @@ def utc_day(ts: Column | str) -> Column:
     return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """The start of an instant's UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
+
+
 def utc_text(ts: Column | str, fmt: str) -> Column:
     """An instant written as UTC wall-clock text, whatever the session time zone."""
     return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), fmt)

@@ -9,32 +9,17 @@ checkpoints go to a fresh folder under the session's shared directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tidewater.plans.mentions import DECODED_VALUE_SQL, MENTIONS_DEDUPE_SQL, MENTIONS_PARSE_SQL
 from tidewater.plans.reference_sql import sql_event_time
-from tidewater.schemas import TWEET_CSV_SCHEMA
-from tidewater.session import scratch_path, table_path
-from tidewater.sources.topics import read_topic, replay_parquet, replay_topic
-from tidewater.streaming import landing, state, tail, words
-from tidewater.streaming.changelog import run_to_end
-
-
-MENTION_TOPIC = "track-mentions"
-
-
-# ---------------------------------------------------------------- long-running jobs on the message bus
-
-def land_topic(spark: SparkSession, servers: str, sink: str, checkpoint: str, topic: str = MENTION_TOPIC,
-               processing_time: str = "10 seconds"):
-    """Land the topic's mentions from the earliest offset as CSV files, until stopped."""
-    return landing.land_mentions(read_topic(spark, servers, topic, "earliest"), sink, checkpoint,
-                                 processing_time=processing_time)
-
-
-def count_topic_words(spark: SparkSession, servers: str, out: str, checkpoint: str, topic: str = MENTION_TOPIC):
-    """Word counts for every 10-second batch of the topic, from the latest offset, until stopped."""
-    return words.start_word_count(read_topic(spark, servers, topic, "latest"), out, checkpoint,
-                                  processing_time=words.BATCH_INTERVAL)
+from tidewater.schemas import MESSAGE_SCHEMA, TWEET_CSV_SCHEMA
+from tidewater.plans.tracks import TRACK_CATALOG_LOAD_SQL, clean_tracks
+from tidewater.session import read_input, scratch_path, table_path
+from tidewater.sources import catalog
+from tidewater.sources.topics import replay_parquet, replay_topic
+from tidewater.streaming import charts, landing, state, tail, words
+from tidewater.streaming.batches import read_batches, run_to_end
 
 
 # ---------------------------------------------------------------- runs over stored tables
@@ -58,11 +43,28 @@ def stream_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return words.read_word_counts(spark, f"{run}/counts")
 
 
+def mention_stream_word_count_latest(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts by the interval in which a running subscription received the live topic's messages."""
+    run = scratch_path(spark, "received-words")
+    schema = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("received", T.TimestampType())])
+    records = replay_parquet(spark, table_path(tables, "live_messages"), schema)
+    run_to_end(words.start_received_word_count(records, f"{run}/counts", f"{run}/checkpoint", processing_time=None))
+    return words.read_word_counts(spark, f"{run}/counts")
+
+
+def live_song_chart(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the messages through the hourly song charts; all published charts."""
+    database = catalog.run_database(spark, "charts")
+    songs = clean_tracks(read_input(spark, tables, "track_catalog"))
+    run_to_end(charts.start_charts(_messages(spark, tables), songs, scratch_path(spark, "song-charts"), database))
+    return charts.read_charts(spark, database)
+
+
 def message_tail(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the messages through the console tail; the decoded records it kept."""
     run = scratch_path(spark, "tail")
-    run_to_end(tail.tail_and_keep(_messages(spark, tables), f"{run}/records", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/records").drop("batch_id")
+    run_to_end(tail.tail(_messages(spark, tables), f"{run}/records", f"{run}/checkpoint"))
+    return read_batches(spark, f"{run}/records", tail.RECORD_SCHEMA).drop("batch_id")
 
 
 def stream_track_mention_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -123,6 +125,22 @@ SELECT time_bucket(INTERVAL 10 SECOND, timestamp AT TIME ZONE 'UTC') AS batch_st
   SELECT timestamp, unnest(regexp_split_to_array({DECODED_VALUE_SQL}, '[ \t\n\v\f\r]+')) AS word
   FROM mention_messages WHERE value IS NOT NULL)
 WHERE word <> '' GROUP BY 1, 2
+""",
+        "received": rf"""
+SELECT time_bucket(INTERVAL 10 SECOND, received AT TIME ZONE 'UTC') AS batch_start, word, count(*) AS count FROM (
+  SELECT received, unnest(regexp_split_to_array({DECODED_VALUE_SQL}, '[ \t\n\v\f\r]+')) AS word
+  FROM live_messages WHERE value IS NOT NULL AND received IS NOT NULL)
+WHERE word <> '' GROUP BY 1, 2
+""",
+        "charts": f"""
+WITH hours AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, timestamp AT TIME ZONE 'UTC') AS hour, id_song AS id, count(*) AS n
+  FROM ({MENTIONS_PARSE_SQL}) JOIN mention_messages USING (partition, "offset") GROUP BY 1, 2),
+totals AS (SELECT hour + to_hours(CAST(later AS INTEGER)) AS chart_time, id, CAST(sum(n) AS BIGINT) AS mentions
+           FROM hours CROSS JOIN range(1, 25) AS r(later) WHERE id IN (SELECT id FROM track_catalog) GROUP BY 1, 2)
+SELECT chart_time, CAST(row_number() OVER (PARTITION BY chart_time ORDER BY mentions DESC, id) AS INTEGER) AS position,
+       id, name, artists, mentions
+FROM totals JOIN ({TRACK_CATALOG_LOAD_SQL}) USING (id) QUALIFY position <= 10
 """,
         "tail": f"SELECT CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key, {DECODED_VALUE_SQL} AS value, "
                 f"topic, partition, \"offset\", timestamp FROM mention_messages",
@@ -153,6 +171,8 @@ MENTION_STREAM_LANDING_SQL = _SQL["landing"]
 STREAM_MENTIONS_DEDUPE_SQL = _SQL["dedupe"]
 STREAM_TRACK_MENTION_COUNTS_SQL = _SQL["counts"]
 STREAM_WORD_COUNT_SQL = _SQL["words"]
+MENTION_STREAM_WORD_COUNT_LATEST_SQL = _SQL["received"]
+LIVE_SONG_CHART_SQL = _SQL["charts"]
 MESSAGE_TAIL_SQL = _SQL["tail"]
 STREAM_HOURLY_MENTIONS_SQL = _SQL["hourly"]
 STREAM_LATE_ARRIVALS_SQL = _SQL["late"]

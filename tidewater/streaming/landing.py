@@ -20,9 +20,9 @@ from tidewater.sources import catalog, files
 MENTION_DDL = "date string, username string, urls string, id_song string"
 
 
-def parse_stream(records: DataFrame) -> DataFrame:
-    """Parsed mentions (date, username, urls, id_song) of a record stream; none dropped."""
-    return records.select(*mention_fields(decode_payload("value")))
+def parse_stream(records: DataFrame, *keep: str) -> DataFrame:
+    """Parsed mentions (date, username, urls, id_song) of a record stream, after the columns to keep; none dropped."""
+    return records.select(*keep, *mention_fields(decode_payload("value")))
 
 
 def land_mentions(records: DataFrame, sink: str, checkpoint: str, *, processing_time: str | None = None) -> StreamingQuery:

@@ -3,12 +3,14 @@
 Two event times at most one gap apart belong to the same session, so all of
 a user's events inside one gap-long time bucket form a single interval. The
 stream keeps these intervals (first time, last time, count) in Spark's state
-store and writes every change of one to a changelog. Reading merges a user's
-intervals into sessions.
-
-The state has no watermark: a message that comes arbitrarily late still
-counts, fills a gap between two sessions or reopens an old one, and a message
-dated in the future moves nothing but its own interval. A user's messages
+store and writes every change of one to its batch's folder. Reading merges a
+user's intervals into sessions.
+
+Intervals are kept per day of arrival, and a day's state expires once later
+messages have arrived: its intervals stay in the output. A message that comes
+arbitrarily late opens an interval of its own day, which still counts, fills a
+gap between two sessions or reopens an old one, and a message dated in the
+future moves nothing but its own interval. A user's messages
 never meet in one task: partial aggregation reduces them to intervals, whose
 number is bounded by time.
 """
@@ -19,18 +21,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.streaming.changelog import read_latest, start_batches
+from tidewater.streaming.batches import read_latest, start_batches
 
 GAP_SECONDS = 30 * 60
 LATENESS_SECONDS = 5 * 24 * 3600
-INTERVAL_KEYS = ["username", "bucket"]
-INTERVAL_SCHEMA = "username string, bucket bigint, start timestamp, last timestamp, mentions bigint"
+#: How long the state of an arrival day is kept after later messages have arrived.
+STATE_KEPT = "5 days"
+INTERVAL_KEYS = ["arrival_day", "username", "bucket"]
+INTERVAL_SCHEMA = "arrival_day timestamp, username string, bucket bigint, start timestamp, last timestamp, mentions bigint"
 
 
-def bucket_intervals(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+def bucket_intervals(events: DataFrame, gap_seconds: int = GAP_SECONDS, *more_keys: F.Column) -> DataFrame:
     """(username, bucket, start, last, mentions) for each user's events inside one gap-long bucket."""
     bucket = F.floor(F.unix_micros("event_time") / F.lit(gap_seconds * 1_000_000))
-    return events.groupBy("username", bucket.alias("bucket")).agg(
+    return events.groupBy(*more_keys, "username", bucket.alias("bucket")).agg(
         F.min("event_time").alias("start"), F.max("event_time").alias("last"),
         F.count(F.lit(1)).alias("mentions"))
 
@@ -55,9 +59,10 @@ def sessions_of(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
 
 def start_sessions(events: DataFrame, out: str, checkpoint: str, gap_seconds: int = GAP_SECONDS,
                    processing_time: str | None = None) -> StreamingQuery:
-    """Run the session job over a stream of (username, event_time) rows."""
-    return start_batches(bucket_intervals(events, gap_seconds), out, checkpoint, output_mode="update",
-                         compact_keys=INTERVAL_KEYS, processing_time=processing_time)
+    """Run the session job over a stream of (username, event_time, timestamp) rows; timestamp is the time of arrival."""
+    arrived = bucket_intervals(events.withWatermark("timestamp", STATE_KEPT), gap_seconds, F.window("timestamp", "1 day"))
+    intervals = arrived.select(F.col("window.start").alias("arrival_day"), "username", "bucket", "start", "last", "mentions")
+    return start_batches(intervals, out, checkpoint, output_mode="update", processing_time=processing_time)
 
 
 def read_sessions(spark: SparkSession, out: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:

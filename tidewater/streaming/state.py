@@ -1,8 +1,7 @@
 """Stateful stream jobs over mention messages and scraped tweets.
 
 Aggregations run in update mode and write each micro-batch's changed keys
-to a changelog (one folder per batch id); the current result is the newest
-row per key. Deduplicating streams keep the keys they have seen in the
+to one folder per batch id; the current result is the newest row per key. Deduplicating streams keep the keys they have seen in the
 checkpointed state store and append only first arrivals.
 """
 
@@ -12,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.parsing import parse_event_time, utc_day
+from tidewater.functions.parsing import parse_event_time, utc_day, utc_hour
 from tidewater.functions.text import decode_payload, split_field
 from tidewater.plans.mentions import DEDUPE_KEYS, MENTION_COLUMNS, mention_fields
 from tidewater.plans.tweets import CLEAN_COLUMNS, SNAPSHOT_KEYS, clean_tweets
-from tidewater.streaming.changelog import read_batches, read_latest, start_batches
+from tidewater.streaming.batches import read_batches, read_latest, start_batches
 from tidewater.streaming import sessions
 from tidewater.streaming.landing import parse_stream
 
@@ -40,7 +39,7 @@ def track_counts(records: DataFrame) -> DataFrame:
 def start_track_counts(records: DataFrame, path: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Start the running per-track counts, writing changed counts each batch."""
     return start_batches(track_counts(records), path, checkpoint, output_mode="update",
-                         compact_keys=["id_song"], processing_time=processing_time)
+                         processing_time=processing_time)
 
 
 def read_track_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +80,7 @@ def hourly_track_counts(records: DataFrame, lateness: str = LATENESS) -> DataFra
     timed = arrived.withColumn("event_time", parse_event_time("date"))
     kept = timed.where(F.col("event_time").isNotNull() & _named(timed))
     counts = (kept.withWatermark("timestamp", lateness)
-              .groupBy(F.window("timestamp", "1 day"), F.date_trunc("hour", "event_time").alias("window_start"), "id_song")
+              .groupBy(F.window("timestamp", "1 day"), utc_hour("event_time").alias("window_start"), "id_song")
               .agg(F.count(F.lit(1)).alias("mentions")))
     return counts.select(F.col("window.start").alias("arrival_day"), "window_start", "id_song", "mentions")
 
@@ -90,7 +89,7 @@ def start_hourly_mentions(records: DataFrame, path: str, checkpoint: str, latene
                           processing_time: str | None = None) -> StreamingQuery:
     """Start the event-time hourly counts, writing changed counts each batch."""
     return start_batches(hourly_track_counts(records, lateness), path, checkpoint, output_mode="update",
-                         compact_keys=HOURLY_KEYS, processing_time=processing_time)
+                         processing_time=processing_time)
 
 
 def read_hourly_mentions(spark: SparkSession, path: str) -> DataFrame:
@@ -120,7 +119,7 @@ def start_late_arrivals(records: DataFrame, path: str, checkpoint: str,
                         processing_time: str | None = None) -> StreamingQuery:
     """Start the arrival-lateness counts, writing changed days each batch."""
     return start_batches(arrival_lateness(records), path, checkpoint, output_mode="update",
-                         compact_keys=["day"], processing_time=processing_time)
+                         processing_time=processing_time)
 
 
 def read_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
@@ -132,10 +131,10 @@ def read_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- listening sessions
 
 def session_events(records: DataFrame) -> DataFrame:
-    """(username, event_time) of messages with a valid event time and a user name."""
-    timed = parse_stream(records).withColumn("event_time", parse_event_time("date"))
+    """(username, event_time, timestamp) of messages with a valid event time and a user name; timestamp is the arrival."""
+    timed = parse_stream(records, "timestamp").withColumn("event_time", parse_event_time("date"))
     return timed.where(F.col("event_time").isNotNull() & F.col("username").isNotNull()).select(
-        "username", "event_time")
+        "username", "event_time", "timestamp")
 
 
 def start_user_sessions(records: DataFrame, path: str, checkpoint: str,

@@ -6,22 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.sources.topics import decoded_records
-from tidewater.streaming.changelog import write_batch
+from tidewater.streaming.batches import show_batch, start_batches
 
+RECORD_SCHEMA = "key string, value string, topic string, partition int, offset long, timestamp timestamp"
 
-def tail(records: DataFrame, checkpoint: str, rows: int = 20, processing_time: str | None = None) -> StreamingQuery:
-    """Print arriving records untruncated on the console sink (``rows`` per batch)."""
-    writer = (decoded_records(records).writeStream.format("console").option("truncate", False)
-              .option("numRows", rows).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
 
-
-def tail_and_keep(records: DataFrame, path: str, checkpoint: str, rows: int = 20) -> StreamingQuery:
-    """Print each batch's first ``rows`` decoded records untruncated and keep all of them under ``path``."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
-        batch.sparkSession.read.parquet(f"{path}/batch_id={batch_id}").show(rows, truncate=False)
-
-    return (decoded_records(records).writeStream.foreachBatch(run)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def tail(records: DataFrame, path: str, checkpoint: str, rows: int = 20, processing_time: str | None = None) -> StreamingQuery:
+    """Keep all decoded records under ``path`` and print each batch's first ``rows`` untruncated, with the number left out."""
+    return start_batches(decoded_records(records), path, checkpoint, then=lambda batch: show_batch(batch, rows),
+                         processing_time=processing_time)
