@@ -63,6 +63,8 @@ def test_parse_invoice_time_padding_and_invalid(spark):
 
 def test_parse_numbers(spark):
     cells = ["123", " 123.0 ", "-4.9", "1e3", "n/a", "NaN", "1,234", "12e", "--", "", " ", None, "99999999999999999999"]
+    assert apply(spark, parse_count, ["9007199254740993", "-9007199254740993.9", "9223372036854775807", "9223372036854775808"]) == [
+        9007199254740993, -9007199254740993, 9223372036854775807, None]
     assert apply(spark, parse_count, cells) == [123, 123, -4, 1000, None, None, None, None, None, None, None, None, None]
     assert apply(spark, parse_double, ["12.7", "+3", ".5", "5."]) == [12.7, 3.0, None, None]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from expected_sql import assert_same_rows
-from tidewater.plans import covid, mentions, retail, streams, tracks, tweets
+from tidewater.plans import attention, covid, customers, mentions, retail, schedule, streams, tracks, tweets
 
 CASES = [
     (covid.covid_load, covid.COVID_TYPED_SQL),
@@ -72,6 +72,12 @@ CASES = [
     (streams.stream_hourly_mentions, streams.STREAM_HOURLY_MENTIONS_SQL),
     (streams.stream_late_arrivals, streams.STREAM_LATE_ARRIVALS_SQL),
     (streams.stream_user_sessions, streams.STREAM_USER_SESSIONS_SQL),
+    (streams.mention_stream_word_count_latest, streams.MENTION_STREAM_WORD_COUNT_LATEST_SQL),
+    (streams.live_song_chart, streams.LIVE_SONG_CHART_SQL),
+    (customers.retail_cohort_retention, customers.RETAIL_COHORT_RETENTION_SQL),
+    (customers.retail_return_origins, customers.RETAIL_RETURN_ORIGINS_SQL),
+    (attention.covid_cases_tweet_lag, attention.COVID_CASES_TWEET_LAG_SQL),
+    (schedule.tweet_schedule_backfill, schedule.TWEET_SCHEDULE_BACKFILL_SQL),
 ]
 
 
@@ -87,6 +93,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     tweets.tweet_flatten, tweets.tweet_user_activity, tracks.popular_songs, tracks.catalog_artist_tracks,
     tracks.track_duplicate_titles, mentions.mentions_bad_messages, mentions.mentions_per_user,
     mentions.mentions_unknown_tracks, streams.stream_user_sessions, streams.stream_late_arrivals,
+    customers.retail_cohort_retention, customers.retail_return_origins, attention.covid_cases_tweet_lag,
 }]
 
 

@@ -203,9 +203,10 @@ def unique_tweets(objects: DataFrame) -> DataFrame:
     return objects.dropDuplicates(["id"])
 
 
-def flatten_tweets(objects: DataFrame) -> DataFrame:
-    """Nested tweet objects as the scraper's flat columns."""
+def flatten_tweets(objects: DataFrame, *keep: str) -> DataFrame:
+    """Nested tweet objects as the scraper's flat columns, after the columns to keep."""
     return objects.select(
+        *keep,
         "id",
         utc_text("created_at", EVENT_TIME_FORMAT).alias("date"),
         flatten_newlines("full_text").alias("tweet"),
@@ -223,18 +224,22 @@ def hashtags_in_text(objects: DataFrame) -> DataFrame:
     return objects.select("id", tags.alias("hashtags"), F.array_join(tags, "_").alias("label"))
 
 
-def search_tweets(objects: DataFrame, hashtag: str, limit: int = 1000) -> DataFrame:
-    """The newest original tweets carrying a hashtag entity (case ignored), at most ``limit``."""
+def tagged_tweets(objects: DataFrame, hashtag: str) -> DataFrame:
+    """All original tweets carrying a hashtag entity (case ignored)."""
     wanted = hashtag.lower()
     has_tag = F.coalesce(F.exists("entities.hashtags", lambda h: F.lower(h["text"]) == wanted), F.lit(False))
-    matches = unique_tweets(objects.where(has_tag & F.col("retweeted_status").isNull()))
-    return matches.orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(limit)
+    return unique_tweets(objects.where(has_tag & F.col("retweeted_status").isNull()))
+
+
+def search_tweets(objects: DataFrame, hashtag: str, limit: int = 1000) -> DataFrame:
+    """The newest original tweets carrying a hashtag entity (case ignored), at most ``limit``."""
+    return tagged_tweets(objects, hashtag).orderBy(F.col("created_at").desc(), F.col("id").asc()).limit(limit)
 
 
-def scraper_rows(objects: DataFrame) -> DataFrame:
-    """Tweets in the scraper's CSV shape, hashtags written as a list literal."""
-    flat = flatten_tweets(objects)
-    return flat.select("id", "date", "tweet", "username", list_literal("hashtags").alias("all_hashtags"),
+def scraper_rows(objects: DataFrame, *keep: str) -> DataFrame:
+    """Tweets in the scraper's CSV shape, hashtags written as a list literal, after the columns to keep."""
+    flat = flatten_tweets(objects, *keep)
+    return flat.select(*keep, "id", "date", "tweet", "username", list_literal("hashtags").alias("all_hashtags"),
                        "followers", "language")
 
 

@@ -37,9 +37,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, *, header: bool = True, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, *, header: bool = True, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
     """Write UTF-8 CSV in the same dialect, replacing earlier output by default."""
-    (df.write.mode(mode).options(**_CSV_DIALECT)
+    (df.write.mode(mode).partitionBy(*partition_by).options(**_CSV_DIALECT)
      .option("header", header)
      .option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", False)
