@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import chat, decontamination, language, mixing, near_duplicates, quality, secrets, token_files, vector_search
+from tidewater.llm import (
+    chat, decontamination, language, layouts, lexical_search, main_text, mixing, near_duplicates, personal_data, phrases, quality, secrets,
+    token_files, vector_search,
+)
 from tidewater.session import read_input, scratch_path
 
 
@@ -16,6 +19,18 @@ def _held_out(doc: str, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc).cast("string")) % parts == part, F.lit(False))
 
 
+def _listed_spans(found: DataFrame, kinds: list[str], added: str) -> DataFrame:
+    """Per document the number of spans of each fixed kind, the digest of their list, and the list of all spans."""
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != added)
+    return found.select("doc_id", *[of(kind) for kind in kinds], F.sha2(listed(fixed), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Words that a mix of 150% of all words takes from every document, sources weighing 5, 2, 1 in turn."""
     mixed = mixing.mix_sources(read_input(spark, tables, "documents"), weights=(5, 2, 1), share=1.5, carry=["doc_id"])
@@ -56,17 +71,7 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document: counts of the fixed patterns' matches, their digest, and all spans."""
     docs = read_input(spark, tables, "documents")
-    found = secrets.find_secrets(docs, secrets.learn_formats(docs))
-    base = F.filter("spans", lambda s: s["kind"] != "format")
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
-    return found.select("doc_id", count("assign"), count("access"), count("hex"),
-                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return _listed_spans(secrets.find_secrets(docs, secrets.learn_formats(docs)), ["assign", "access", "hex"], "format")
 
 
 def encoded(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -89,3 +94,24 @@ def document_tokens(spark: SparkSession, tables: str, tokenizer: str | None = No
 def repaired_conversations(spark: SparkSession, tables: str) -> DataFrame:
     """Every conversation with its turns repaired at least cost and rendered for a chat model."""
     return chat.format_conversations(read_input(spark, tables, "conversations"))
+
+
+def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every page, learned from common layouts."""
+    field = main_text.train(layouts.labelled_pages(spark))
+    return main_text.extract_main_text(read_input(spark, tables, "pages"), field, ["page_id", "url"])
+
+
+def document_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to four words that occur at least 30 times."""
+    return phrases.collocations(read_input(spark, tables, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their words."""
+    return lexical_search.search(read_input(spark, tables, "documents"), read_input(spark, tables, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts of the known kinds, their digest, and all spans."""
+    return _listed_spans(personal_data.find_personal_data(read_input(spark, tables, "documents")), ["email", "ip", "card", "phone"], "context")

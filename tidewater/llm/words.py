@@ -85,10 +85,15 @@ def hash_words(column: pa.Array, bare: bool = False) -> tuple[np.ndarray, np.nda
         if len(capital):
             data = data.copy()
             data[capital] += 0x20
+    return hash_runs(data, offsets, _PUNCTUATION if bare else _SPACE)
+
+
+def hash_runs(data: np.ndarray, offsets: np.ndarray, border: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What ``hash_words`` returns, for words that end at the bytes that are true in ``border``; A-Z count in lower case."""
     if not len(data):
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), np.zeros(len(offsets), np.int64), none, none
-    inside = ~(_PUNCTUATION if bare else _SPACE)[data]
+    inside = ~border[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     rows = offsets[:-1][offsets[:-1] < len(data)]
