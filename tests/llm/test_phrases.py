@@ -56,7 +56,9 @@ def test_odd_texts(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
-def test_quicksort_counts_prefixes():
+@pytest.mark.parametrize("small", [0, 50, 5000])
+def test_quicksort_counts_prefixes(monkeypatch, small):
+    monkeypatch.setattr(phrases, "SMALL", small)
     rng = np.random.default_rng(2)
     suffixes, number = rng.integers(0, 5, (3000, 4)).astype(np.uint64), rng.integers(1, 4, 3000)
     suffixes[(suffixes == 0).cumsum(1) > 0] = 0

@@ -35,6 +35,8 @@ from tidewater.session import scratch_path
 LONGEST = 4
 #: Suffixes that a task sorts at a time, unless more share their leading words.
 SORTED = 1 << 18
+#: Partitions of up to this many suffixes are finished with a plain sort.
+SMALL = 1 << 12
 
 _PIECE_ENDS = np.zeros(256, bool)
 _PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -101,7 +103,9 @@ def _collected(batches: Iterator[pa.RecordBatch], rows_of, size: int = 1 << 20)
         for k in range(1, rows.shape[1]):
             key = mix(key * _PAIR + rows[:, k])
         first, number = _grouped(key)
-        return rows[first], number
+        # Rows with the same leading words stand together, which makes them small on the way.
+        order = np.lexsort(rows[first, :2].T)
+        return rows[first[order]], number[order]
 
     for batch in batches:
         for part in slices(batch, "text"):
@@ -155,6 +159,22 @@ def _suffixes(words: np.ndarray, pairs: np.ndarray):
 _COLUMNS = [f"w{k}" for k in range(LONGEST)]
 
 
+def _sort_small(suffixes: np.ndarray, number: np.ndarray, pointers: np.ndarray, depth: int, least: int) -> list[tuple[int, int, int]]:
+    """Finish a small partition with one plain sort: its equal partitions at every depth from ``depth`` on."""
+    words = suffixes[pointers, depth:]
+    order = np.lexsort(words.T[::-1])
+    words, pointers = words[order], pointers[order]
+    new, found = np.zeros(len(words), bool), []
+    new[0] = True
+    for k in range(words.shape[1]):
+        new[1:] |= words[1:, k] != words[:-1, k]
+        starts = np.flatnonzero(new)
+        count = np.add.reduceat(number[pointers], starts)
+        kept = (count >= least) & (words[starts, k] != 0)
+        found += zip(pointers[starts[kept]].tolist(), [depth + k + 1] * int(kept.sum()), count[kept].tolist(), strict=True)
+    return found
+
+
 def sort_suffixes(suffixes: np.ndarray, number: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Multikey three-way quicksort of pointers to suffixes; returns (a suffix, words, count) of every frequent prefix.
 
@@ -166,6 +186,9 @@ def sort_suffixes(suffixes: np.ndarray, number: np.ndarray, least: int) -> list[
         pointers, depth = open_parts.pop()
         if number[pointers].sum() < least:
             continue
+        if len(pointers) <= SMALL:
+            found += _sort_small(suffixes, number, pointers, depth, least)
+            continue
         keys = suffixes[pointers, depth]
         pivot = keys[len(keys) // 2]
         equal, below = keys == pivot, keys < pivot
@@ -231,9 +254,9 @@ def frequent_phrases(docs: DataFrame, least: int = 30, text: str = "text", lang:
     pairs = texts.mapInArrow(_pairs(known), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     schema = ", ".join(f"{c} long" for c in [*_COLUMNS, "n"])
     suffixes = texts.mapInArrow(_suffixes(known, hash_filter(pairs, "pair")), schema)
-    # Equal suffixes of all tasks become one row before those with the same leading words meet.
-    merged = suffixes.groupBy(*_COLUMNS).agg(F.sum("n").alias("n"))
-    routed = merged.repartition("w0", "w1").sortWithinPartitions("w0", "w1")
+    # Suffixes with the same leading words meet, and equal ones of all tasks become one row there.
+    merged = suffixes.repartition("w0", "w1").groupBy(*_COLUMNS).agg(F.sum("n").alias("n"))
+    routed = merged.sortWithinPartitions("w0", "w1")
     return words, _stored(routed.mapInArrow(_sort(least), "words array<long>, a long"), "phrases")
 
 
