@@ -6,8 +6,8 @@ the cheapest repair of all turns: merging a turn into the one before it,
 giving it another role, or inserting an empty turn. No text is dropped.
 
 The programme is a chain of small (min, +) matrices, one per turn, so a
-conversation that is too long for one task is cut into pieces: each piece's
-matrix says what it costs between any two states, and the states at the cuts
+conversation that is too long for one task is cut after every so many turns:
+each piece's matrix says what it costs between any two states, and the states at the cuts
 follow from these.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import scratch_path
@@ -28,6 +28,8 @@ START = 3
 #: Costs of a repair; giving a turn a role where it has none that is known costs least, a wrong one most.
 MERGE, RELABEL, UNKNOWN, INSERT = 1, 3, 1, 2
 _FAR = 10**12
+#: Turns in a piece of a very long conversation; shorter ones are never cut.
+PIECE = 10_000
 
 #: From state and role: the cost of a turn and the empty turns before it; a merge stays in its state.
 _STEPS: dict[tuple[int, int], tuple[int, tuple[int, ...]]] = {
@@ -130,8 +132,9 @@ def _repair(piece: pa.Table) -> pa.Table:
 def format_conversations(turns: DataFrame, conversation: str = "conv_id") -> DataFrame:
     """Every conversation repaired at least cost and rendered: conv_id, piece, n_turns, relabelled, cost, rendered.
 
-    Nearly all conversations are one piece; those that Spark's sort spreads over
-    several partitions have more, whose texts joined by ascending ``piece`` are the rendering.
+    A conversation is one piece, 0, up to ``PIECE`` turns. Longer ones have a
+    piece for every so many turns; their texts joined by ascending ``piece``
+    are the rendering.
     Turns are ordered by turn (null first), then by their content's hash;
     repeated rows are turns of their own and get merged. Null texts are empty;
     null and unknown roles take whichever role is cheapest. Turns without a
@@ -140,12 +143,21 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id") -> Dat
     spark = turns.sparkSession
     rows = turns.select(F.col(conversation).cast("long").alias("conv"), F.col("turn").cast("long").alias("turn"), "role", "text", F.xxhash64("role", "text").alias("tie"))
     path = scratch_path(spark, "turns")
-    rows.repartitionByRange("conv", "turn", "tie").withColumn("piece", F.spark_partition_id()).write.parquet(path)
+    order = ["conv", "turn", "tie"]
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns({"part": F.spark_partition_id(), "place": place}).write.parquet(path)
+    turns = spark.read.schema("conv long, turn long, role string, text string, tie long, part int, place long").parquet(path)
+    # A turn's number in its conversation follows from how many turns the partitions before it hold.
+    parts = turns.groupBy("conv", "part").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("held"))
+    whole, before = Window.partitionBy("conv"), Window.partitionBy("conv").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    spread = parts.withColumns({"turns": F.sum("held").over(whole), "earlier": F.coalesce(F.sum("held").over(before), F.lit(0))}).where(F.col("turns") > PIECE)
+    spread = spread.select(F.col("conv").alias("of"), F.col("part").alias("at"), (F.col("earlier") - F.col("first")).alias("shift"))
 
     def stored() -> DataFrame:
-        return spark.read.schema("conv long, turn long, role string, text string, tie long, piece int").parquet(path)
+        piece = F.coalesce(F.floor((F.col("place") + F.col("shift")) / PIECE), F.lit(0)).cast("int")
+        return turns.join(spread, F.expr("conv <=> of and part = at"), "left").select("conv", "turn", "role", "text", "tie", piece.alias("piece"))
 
-    cut = stored().select("conv", "piece").distinct().groupBy("conv").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1").select("conv")
+    cut = stored().where("piece > 0").select("conv").distinct()
     long = stored().select("conv", "turn", "tie", "role", "piece").join(cut.withColumnRenamed("conv", "of"), F.expr("conv <=> of")).drop("of")
     costs = long.groupBy("conv", "piece").applyInArrow(lambda t: _piece_costs(t.sort_by([("turn", "ascending"), ("tie", "ascending")])), "conv long, piece int, costs array<long>")
     cuts = costs.groupBy("conv").applyInArrow(_cuts, "conv long, piece int, entry long, leave long, last boolean")
