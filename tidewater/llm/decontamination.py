@@ -28,11 +28,13 @@ from tidewater.session import scratch_path
 CLOSE = 2
 #: What a replaced, added or missing word costs, against 1 for an equal word.
 COST = 0.5
+#: Words of an item that a passage must hold at least; shorter items must stand there whole.
+LEAST_WORDS = 8
 
 
 def _pairs(words: np.ndarray, apart: int) -> np.ndarray:
-    """Hashes of every word with the one that stands ``apart`` words behind it; the words themselves if that is 0."""
-    return mix(words[:-apart] * np.uint64(0x8CB92BA72F3D8DD7) + words[apart:]) if apart else words
+    """Hashes of every word with the one that stands ``apart`` words behind it."""
+    return mix(words[:-apart] * np.uint64(0x8CB92BA72F3D8DD7) + words[apart:])
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,35 +45,39 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch.column("item"), pa.array([words[a:b].tobytes() for a, b in zip(begin, begin[1:], strict=False)], pa.binary())], names=["item", "words"])
 
 
+def needed(words: int, least: float) -> float:
+    """The score that a passage must reach for an item of so many words. A single word is no passage."""
+    return max(least * words, min(words, LEAST_WORDS), 2)
+
+
 def _item_runs(least: float):
     """Arrow task: the close pairs at every place of an item, and at how many places they must be seeds.
 
     Let an alignment match m of the item's n words. Every word between two
-    matched ones costs a half, so a score of ``least`` * n leaves room for at
-    most 2 * (m - least * n) of them, and at least ``least`` * n - 1 of the
-    m - 1 gaps have one word or none. An alignment thus has close pairs at so
-    many of the n - 1 places, and misses too few to avoid all seeds. Where one
-    matched word can be enough, all single words are seeds.
+    matched ones costs a half, so a score of s leaves room for at most
+    2 * (m - s) of them, and at least s - 1 of the m - 1 gaps have one word or
+    none. An alignment thus has close pairs at so many of the n - 1 places,
+    and misses too few to avoid all seeds.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
             for key, blob in zip(batch.column("key").to_pylist(), batch.column("words").to_pylist(), strict=True):
                 words = np.frombuffer(blob, np.uint64)
-                need = math.ceil(least * len(words) - 1e-6)
-                for apart in range(1, CLOSE + 1) if need > 1 else (0,):
+                need = math.ceil(needed(len(words), least) - 1e-6)
+                for apart in range(1, CLOSE + 1):
                     runs = _pairs(words, apart) if apart < len(words) else words[:0]
-                    out += [(key, place, run, len(words) + 1 - max(1, need)) for place, run in enumerate(runs.view(np.int64).tolist())]
+                    out += [(key, place, run, len(words) + 1 - need) for place, run in enumerate(runs.view(np.int64).tolist())]
             columns = list(zip(*out, strict=True)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "place", "run", "seeds"])
     return run
 
 
 def _known_runs(words: np.ndarray, begin: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words and close pairs of all rows that a filter knows, in the order of the text: hash, row and first word."""
+    """Close pairs of all rows that a filter knows, in the order of the text: hash, row and first word."""
     rows = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
     runs, word = [words[:0]], [rows[:0]]
-    for apart in range(min(CLOSE + 1, len(words))):
+    for apart in range(1, min(CLOSE + 1, len(words))):
         found = _pairs(words, apart)
         hits = np.flatnonzero(known[places(found)])
         hits = hits[rows[hits] == rows[hits + apart]]
@@ -142,8 +148,8 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarr
     return best, ends
 
 
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow task: the share of each item that its passage holds."""
+def _score(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """The share of each item that its passage holds, where that is enough."""
     for batch in batches:
         passages, items = ([np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("passage", "words"))
         order = np.argsort([len(p) for p in passages], kind="stable")
@@ -156,7 +162,9 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scores[rows] = best / np.array([max(1, len(items[k])) for k in rows])
             ends[rows] = place
             start += len(rows)
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("item"), pa.array(scores), pa.array(batch.column("first_word").to_numpy() + ends)], names=["doc", "item", "score", "end_word"])
+        enough = [s * len(i) >= needed(len(i), least) - 1e-4 for s, i in zip(scores, items, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("item"), pa.array(scores), pa.array(batch.column("first_word").to_numpy() + ends)],
+                                         names=["doc", "item", "score", "end_word"]).filter(pa.array(enough, pa.bool_()))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, doc: str = "doc_id", text: str = "text",
@@ -164,7 +172,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, doc: s
     """Documents with passages of benchmark items: doc, item, score and end_word, one row per pair.
 
     ``score`` is the alignment's score as a share of the item's words: 1 for a
-    whole exact copy; pairs below ``least`` are left out. ``end_word`` is where
+    whole exact copy; pairs below ``least`` are left out, and so are passages
+    that match fewer than ``LEAST_WORDS`` words, unless the item is shorter and
+    stands there whole. Items of one word leak nothing. ``end_word`` is where
     the passage ends in the document, in words. Items and documents that are
     null or without words leak nothing. Rows that repeat an id give one row,
     that of the best alignment. Other columns are ignored.
@@ -187,10 +197,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, doc: s
     longest = (items.agg(F.max(F.length("words"))).first()[0] or 0) // 8
     reach = math.ceil(longest * (1 + 2 * max(0, 1 - least)))
     found = texts.mapInArrow(_passages(hash_filter(seeds, "run"), reach), "doc long, first_word long, passage binary, runs array<long>")
-    met = found.withColumn("run", F.explode("runs")).drop("runs").join(seeds, "run").drop("run").distinct()
-    pairs = met.join(items.select("key", "item", "words").dropDuplicates(["key"]), "key")
-    scored = pairs.select("doc", "first_word", "passage", "item", "words").mapInArrow(_score, "doc long, item long, score double, end_word long")
-    best = scored.where(F.col("score") >= least).groupBy("doc", "item").agg(F.max(F.struct("score", "end_word")).alias("best"))
+    path = scratch_path(spark, "passages")
+    found.withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
+    found = spark.read.schema("doc long, first_word long, passage binary, runs array<long>, id long").parquet(path)
+    # Only numbers meet the seeds; a passage travels once for each of its items.
+    met = found.select("id", F.explode("runs").alias("run")).join(seeds, "run").select("id", "key").distinct()
+    pairs = found.drop("runs").join(met, "id").join(items.select("key", "item", "words").dropDuplicates(["key"]), "key")
+    scored = pairs.select("doc", "first_word", "passage", "item", "words").mapInArrow(lambda batches: _score(batches, least), "doc long, item long, score double, end_word long")
+    best = scored.groupBy("doc", "item").agg(F.max(F.struct("score", "end_word")).alias("best"))
     return best.select(F.col("doc").alias(doc), F.col("item").alias(item), "best.score", "best.end_word")
 
 
