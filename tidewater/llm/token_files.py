@@ -11,7 +11,7 @@ Shards are rows of a Parquet table, written by Spark's own committer:
     shard       place in the order of all shards
     docs, ends  document ids, and where each one's ids end in the shard
     rules       pairs of symbols, 32 bits each; rule r is symbol FIRST + r
-    symbols     the compressed sequence, 32 bits each (16 where they suffice)
+    symbols     the compressed sequence, 32 bits each
     lengths     how many ids every rule stands for, 32 bits each
 
 All numbers are little-endian.
@@ -39,12 +39,13 @@ from tidewater.llm.words import mix, slices, text_bytes
 FIRST = 1 << 18
 #: Ids in a shard, about.
 SHARD = 1 << 20
-#: Rounds of replacements, and how often a pair must stand in a shard to get a rule.
-ROUNDS = 6
-FREQUENT = 200
+#: How often pairs stand in a shard that get rules, the most frequent ones first. A rule takes as much room as three symbols.
+OFTEN = (16, 4)
 #: Pieces of text whose ids a worker remembers, and how many ids they may have together.
 REMEMBERED = 1_500_000
 REMEMBERED_IDS = 16_000_000
+#: Pieces that the tokenizer encodes at a time.
+PORTION = 4096
 
 SCHEMA = "shard long, n_tokens long, docs array<long>, ends array<long>, rules binary, symbols binary, lengths binary"
 
@@ -103,8 +104,8 @@ class Encoder:
         self.ids, self.used = np.zeros(1 << 16, np.int32), 0
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = [x.ids for x in found]
+        # The tokenizer's own results are large, so it gets some pieces at a time.
+        ids = [x.ids for k in range(0, len(pieces), PORTION) for x in self.tokenizer.encode_batch_fast(pieces[k:k + PORTION], add_special_tokens=False)]
         count = np.fromiter(map(len, ids), np.int64, len(ids))
         total = int(count.sum())
         while self.used + total > len(self.ids):
@@ -168,33 +169,46 @@ def _encoder(definition: str) -> Encoder:
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules, symbols and the rules' lengths for a sequence of ids.
 
-    Each round gives rules to all pairs that are frequent then, and replaces
-    them from left to right; of overlapping pairs the first counts.
+    Frequent pairs go first: all those that stand in the sequence as often as
+    the first of ``OFTEN`` are replaced, from left to right and again and
+    again, then those as often as the next. It ends when no pair is worth its
+    rule. A pair that is rare can't become frequent, so after the first look
+    at each frequency only pairs with a new symbol are counted, and those that
+    lost an occurrence to a neighbouring pair.
     """
-    symbols, rules, lengths = ids.astype(np.int64), np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
-    for _ in range(ROUNDS):
-        pairs = (symbols[:-1] << 32) | symbols[1:]
-        # Counting hashed pairs first leaves few of them to sort.
-        place = ((symbols[:-1] * 0x9E3779B1 + symbols[1:] * 0x85EBCA6B) >> 7) & 0xFFFFF
-        maybe = np.flatnonzero((np.bincount(place, minlength=1 << 20) >= FREQUENT)[place])
-        known, back, count = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
-        frequent = count >= FREQUENT
-        if not frequent.any():
-            break
-        hit = frequent[back]
-        at, rule = maybe[hit], (np.cumsum(frequent) - 1)[back[hit]]
-        # Within a run of neighbouring hits every second one is replaced.
-        new = np.append(True, np.diff(at) > 1)
-        start = np.flatnonzero(new)
-        keep = (np.arange(len(at)) - start[np.cumsum(new) - 1]) % 2 == 0
-        at, rule = at[keep], rule[keep]
-        found = known[frequent]
-        found = np.stack([found >> 32, found & 0xFFFFFFFF], 1)
-        size = np.where(found < FIRST, 1, np.append(lengths, 1)[np.minimum(np.maximum(found - FIRST, 0), len(lengths))])
-        symbols[at] = FIRST + len(rules) + rule
-        symbols = np.delete(symbols, at + 1)
-        rules, lengths = np.concatenate([rules, found]), np.append(lengths, size.sum(1))
-    return rules, symbols, lengths
+    symbols, rules, lengths = ids.astype(np.int32), [np.zeros((0, 2), np.int32)], np.zeros(0, np.int32)
+    for often in OFTEN:
+        at = np.arange(len(symbols) - 1)
+        while True:
+            pairs = symbols[at].astype(np.int64) << 32 | symbols[at + 1]
+            if len(pairs) > 1 << 17:
+                # Counting hashed pairs first leaves fewer of them to sort.
+                place = pairs * 0x2545F4914F6CDD1D >> 40 & 0xFFFFF
+                maybe = (np.bincount(place, minlength=1 << 20) >= often)[place]
+                at, pairs = at[maybe], pairs[maybe]
+            known, back, count = np.unique(pairs, return_inverse=True, return_counts=True)
+            hit = (count >= often)[back]
+            at, pair = at[hit], back[hit]
+            # Within a run of neighbouring hits every second one can be replaced.
+            start = np.flatnonzero(np.append(True, np.diff(at) > 1)[:len(at)])
+            free = (np.arange(len(at)) - np.repeat(start, np.diff(np.append(start, len(at))))) % 2 == 0
+            used = np.bincount(pair[free], minlength=len(known)) >= often
+            free &= used[pair]
+            if not free.any():
+                break
+            found = np.stack([known[used] >> 32, known[used] & 0xFFFFFFFF], 1).astype(np.int32)
+            size = np.where(found < FIRST, 1, np.append(lengths, np.int32(1))[np.clip(found - FIRST, 0, len(lengths))])
+            rule = FIRST + len(lengths) + np.cumsum(used) - 1
+            rules.append(found)
+            lengths = np.append(lengths, size.sum(1).astype(np.int32))
+            taken, lost = at[free], at[~free]
+            symbols[taken] = rule[pair[free]]
+            gone = taken + 1
+            symbols = np.delete(symbols, gone)
+            taken -= np.searchsorted(gone, taken)
+            at = np.sort(np.concatenate([taken - 1, taken, lost - np.searchsorted(gone, lost)]))
+            at = at[(at >= 0) & (at < len(symbols) - 1) & np.append(True, at[1:] != at[:-1])]
+    return np.concatenate(rules), symbols, lengths
 
 
 def expand(rules: np.ndarray, symbols: np.ndarray, lengths: np.ndarray, start: int = 0, stop: int | None = None) -> np.ndarray:
@@ -231,7 +245,7 @@ def _encode(definition: str, end: int):
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], names=["shard", "n_tokens", "docs", "ends", "rules", "symbols", "lengths"])
 
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text"):
                 found, stops = encoder.encode(part.column("text"), end)
                 docs.append(part.column("doc"))
                 ids.append(found)
@@ -272,11 +286,14 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_documents(files: DataFrame) -> DataFrame:
     """Every document in token files: doc_id, start (ids of all documents before it), n_tokens and ids_crc32."""
-    # One number per shard, not per document, goes through this window.
-    sizes = files.select("shard", "n_tokens")
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select(F.col("shard").alias("of"), F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
-    placed = files.join(F.broadcast(bases), files["shard"] == bases["of"]).select("base", "docs", "ends", "rules", "symbols", "lengths")
+    # Shards are numbered within the task that wrote them. One number per task goes through the first window.
+    sizes = files.select("shard", "n_tokens", F.shiftright("shard", 32).alias("task"))
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = sizes.groupBy("task").agg(F.sum("n_tokens").alias("held")).select("task", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy("task").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    inner = sizes.select("task", F.col("shard").alias("of"), F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("inner"))
+    bases = inner.join(tasks, "task").select("of", (F.col("earlier") + F.col("inner")).alias("base"))
+    placed = files.join(bases, files["shard"] == bases["of"]).select("base", "docs", "ends", "rules", "symbols", "lengths")
     return placed.mapInArrow(_decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
