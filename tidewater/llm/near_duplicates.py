@@ -10,9 +10,10 @@ on the full sets.
 
 A node that stays large holds many near copies of one text. Comparing all its
 pairs would cost the square of its size, so each of its documents is compared
-with the node's most central ones, and the node branches on by the tokens in
-which documents differ from the centre: two documents that are alike but not
-like the centre share such tokens. Equal sets count once throughout.
+with the node's most central ones, and branches on by the tokens in which it
+differs from the centre: two documents that are alike but not like the centre
+share such tokens. Many nodes of different trees have the same centre, so this
+is done once per document and centre. Equal sets count once throughout.
 """
 
 from __future__ import annotations
@@ -74,6 +75,14 @@ def _nodes(tokens: np.ndarray, trees: int, similarity: float) -> tuple[np.ndarra
     return keys[new], rows[new]
 
 
+def _first_ones(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of the first occurrences of each row's different hashes."""
+    order = np.lexsort((hashes, rows))
+    new = np.ones(len(order), bool)
+    new[1:] = (rows[order][1:] != rows[order][:-1]) | (hashes[order][1:] != hashes[order][:-1])
+    return order[new]
+
+
 def _blobs(parts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """A binary column whose row i is the bytes of ``parts`` from ``ends[i]`` to ``ends[i + 1]``."""
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
@@ -90,6 +99,7 @@ def _fingerprints(trees: int, n: int, similarity: float):
                 # One sort makes sets: rows in the high bits, then the shingle's hash in WIDTH bytes.
                 low = np.uint64(8 * WIDTH)
                 packed = np.sort((rows.astype(np.uint64) << low) | (found >> (np.uint64(64) - low)))
+                sizes = np.bincount(rows[_first_ones(rows, found)], minlength=part.num_rows)
                 if len(packed):
                     packed = packed[np.append(True, packed[1:] != packed[:-1])]
                 hashes, rows = packed & ((np.uint64(1) << low) - np.uint64(1)), (packed >> low).astype(np.int64)
@@ -112,29 +122,31 @@ def _fingerprints(trees: int, n: int, similarity: float):
                 small = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WIDTH]
                 bits = np.packbits((mix(tokens.astype(np.uint64)) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc"), pa.array(np.diff(ends)), pa.array(keys.view(np.int64)), _blobs(small, ends * WIDTH),
+                    part.column("doc"), pa.array(sizes), pa.array(keys.view(np.int64)), _blobs(small, ends * WIDTH),
                     _blobs(tokens, np.arange(part.num_rows + 1) * 4 * TOKENS), pa.array(bits[:, 0]), pa.array(bits[:, 1]),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(node_keys.view(np.int64)))],
                     names=["doc", "n_shingles", "set", "members", "tokens", "bits0", "bits1", "nodes"])
     return run
 
 
-def _branch_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow task: for each document of a large node, the two next nodes, by tokens that differ from the centre's."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        own, centre = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, TOKENS) for c in ("tokens", "centre"))
-        node = batch.column("node").to_numpy().view(np.uint64)
-        differs = own != centre
-        rank = mix(own.astype(np.uint64) + (np.arange(TOKENS).astype(np.uint64) << np.uint64(32)) + node[:, None] * np.uint64(5))
-        rank[~differs] = np.uint64(2**64 - 1)
-        best = np.argpartition(rank, 2, axis=1)[:, :2]
-        rows = np.repeat(np.arange(len(own)), 2)
-        best = best.ravel()
-        keep = differs[rows, best]
-        rows, best = rows[keep], best[keep]
-        yield pa.RecordBatch.from_arrays([pa.array(mix(rank[rows, best] ^ node[rows]).view(np.int64)), batch.column("set").take(pa.array(rows))], names=["node", "set"])
+def _branch_on(most: int):
+    """Arrow task: for each document and centre the next nodes, by up to ``most`` tokens that differ from the centre's."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, 2048) for k in range(0, batch.num_rows, 2048)):
+                own, centre = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint32).reshape(-1, TOKENS) for c in ("tokens", "centre"))
+                path = part.column("path").to_numpy().view(np.uint64)
+                rank = mix(own.astype(np.uint64) + (np.arange(TOKENS).astype(np.uint64) << np.uint64(32)) + path[:, None] * np.uint64(5))
+                rank[own == centre] = np.uint64(2**64 - 1)
+                rank.sort(axis=1)
+                rows, place = np.nonzero(rank[:, :most] != np.uint64(2**64 - 1))
+                yield pa.RecordBatch.from_arrays([pa.array(rank[rows, place].view(np.int64)), *(part.column(c).take(pa.array(rows)) for c in _SKETCH)], names=["node", *_SKETCH])
+    return run
+
+
+#: What goes with a set into its nodes.
+_SKETCH = ["set", "bits0", "bits1", "copies"]
+_NODES = "node long, set long, bits0 long, bits1 long, copies long"
 
 
 def _confirm(similarity: float):
@@ -193,12 +205,13 @@ def similar_sets(prints: DataFrame, copies: DataFrame, similarity: float) -> Dat
     spark = prints.sparkSession
     found: DataFrame | None = None
     sets = prints.where("n_shingles > 0").select("set", "bits0", "bits1", "nodes").dropDuplicates(["set"])
-    nodes = sets.select(F.explode("nodes").alias("node"), "set", "bits0", "bits1")
+    nodes = sets.join(copies.select("set", "copies"), "set").select(F.explode("nodes").alias("node"), *_SKETCH)
+    tokens: DataFrame | None = None
     while True:
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         path = scratch_path(spark, "nodes")
         nodes.join(sizes, "node").withColumn("large", F.col("size") > NODE_SIZE).write.partitionBy("large").parquet(path)
-        shared = spark.read.schema("node long, set long, bits0 long, bits1 long, size long, large boolean").parquet(path)
+        shared = spark.read.schema(f"{_NODES}, size long, large boolean").parquet(path)
         pairs = _pairs_in_small_nodes(shared.where(~F.col("large")), similarity)
         large = shared.where("large")
         more = large.limit(1).count() > 0
@@ -211,33 +224,36 @@ def similar_sets(prints: DataFrame, copies: DataFrame, similarity: float) -> Dat
                 majority = [x.bitwiseOR(half[start + k]) for x, start in zip(majority, (0, 64), strict=True)]
             centres = large.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *counts).select(
                 "node", majority[0].alias("c0"), majority[1].alias("c1"))
-            members = large.join(centres, "node").join(copies.select("set", "copies"), "set")
+            members = large.join(centres, "node")
             far = F.bit_count(F.col("bits0").bitwiseXOR(F.col("c0"))) + F.bit_count(F.col("bits1").bitwiseXOR(F.col("c1")))
             lead = members.groupBy("node").agg(
-                F.min(F.struct(far, -F.col("copies"), F.hash("node", "set"), "set"))["set"].alias("near"),
-                F.max(F.struct("copies", -far, F.hash("node", "set"), "set"))["set"].alias("common"))
+                F.min(F.struct(far, -F.col("copies"), F.hash("set"), "set"))["set"].alias("near"),
+                F.max(F.struct("copies", -far, F.hash("set"), "set"))["set"].alias("common"))
             leads = scratch_path(spark, "centres")
             lead.write.parquet(leads)
             lead = spark.read.schema("node long, near long, common long").parquet(leads)
-            led = large.join(lead, "node").select("set", F.explode(F.array_distinct(F.array("near", "common"))).alias("lead")).where("set != lead")
-            pairs = pairs.union(led.select(F.least("set", "lead"), F.greatest("set", "lead")))
+            # In the first round nodes of all trees that have the same centre are one; later nodes go on by themselves.
+            path = F.col("near") if tokens is None else F.col("node")
+            led = scratch_path(spark, "led")
+            large.join(lead, "node").select(path.alias("path"), "near", "common", *_SKETCH).distinct().write.parquet(led)
+            led = spark.read.schema("path long, near long, common long, set long, bits0 long, bits1 long, copies long").parquet(led)
+            linked = led.select("set", F.explode(F.array_distinct(F.array("near", "common"))).alias("lead")).where("set != lead")
+            pairs = pairs.union(linked.select(F.least("set", "lead"), F.greatest("set", "lead")))
         path = scratch_path(spark, "pairs")
         pairs.distinct().write.parquet(path)
         pairs = spark.read.schema("src long, dst long").parquet(path)
         found = pairs if found is None else found.union(pairs)
         if not more:
             break
-        tokens = _of_sets(prints, large.select("set").union(lead.select("near")).distinct(), "tokens", "bits0", "bits1")
-        path = scratch_path(spark, "tokens")
-        tokens.write.parquet(path)
-
-        def stored(path: str = path) -> DataFrame:
-            return spark.read.schema("set long, tokens binary, bits0 long, bits1 long").parquet(path)
-
-        centre = lead.join(stored().select(F.col("set").alias("near"), F.col("tokens").alias("centre")), "near").select("node", "centre")
-        branched = (large.select("node", "set").join(stored().select("set", "tokens"), "set").join(centre, "node")
-                    .select("node", "set", "tokens", "centre").mapInArrow(_branch_on, "node long, set long").distinct())
-        nodes = branched.join(stored().drop("tokens"), "set").select("node", "set", "bits0", "bits1")
+        most = 2 if tokens is not None else TOKENS
+        if tokens is None:
+            # All sets of later nodes are among these.
+            stored = scratch_path(spark, "tokens")
+            _of_sets(prints, led.select("set").distinct(), "tokens").write.parquet(stored)
+            tokens = spark.read.schema("set long, tokens binary").parquet(stored)
+        centre = tokens.select(F.col("set").alias("near"), F.col("tokens").alias("centre"))
+        apart = led.select("path", "near", *_SKETCH).distinct().join(tokens, "set").join(centre, "near")
+        nodes = apart.select("path", "tokens", "centre", *_SKETCH).mapInArrow(_branch_on(most), _NODES).distinct()
     found = found.distinct()
     path = scratch_path(spark, "members")
     _of_sets(prints, found.select(F.explode(F.array("src", "dst")).alias("set")).distinct(), "members").write.parquet(path)
