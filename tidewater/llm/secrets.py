@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.words import slices, text_bytes
+from tidewater.operators.grouping import rank_within
+from tidewater.session import scratch_path
 
 #: Kinds in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "format")
@@ -154,8 +158,23 @@ def _scan(part: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple[int, int, in
         yield own, spans, words
 
 
-def _free(spans: list[tuple[int, int, int]], start: int, end: int) -> bool:
-    return all(end <= a or start >= b for a, _, b in spans)
+class _Places:
+    """Looks up code points and free places of one text, whose spans are sorted by start."""
+
+    def __init__(self, own: bytes, spans: list[tuple[int, int, int]]):
+        # Every byte but a continuation byte begins a code point.
+        self.points = np.append(0, np.cumsum(np.frombuffer(own, np.uint8) & 0xC0 != 0x80))
+        self.starts = [a for a, _, _ in spans]
+        self.reach = list(accumulate((b for _, _, b in spans), max))
+
+    def point(self, byte: int) -> int:
+        """Code points before a byte."""
+        return int(self.points[byte])
+
+    def free(self, start: int, end: int) -> bool:
+        """Whether no span overlaps this one."""
+        before = bisect_left(self.starts, end)
+        return before == 0 or self.reach[before - 1] <= start
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,13 +193,19 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_formats(docs: DataFrame, most: int = 400) -> tuple[Automaton, Automaton] | None:
-    """Automata of credentials and of ordinary tokens, each from at most ``most`` different examples, chosen by hash.
+    """Automata of credentials and of ordinary tokens, each from at most ``most`` different examples.
 
-    None where the fixed patterns find no credential to learn from.
+    Examples are shared among shapes (length and kinds of characters) and
+    chosen by hash, so that rare formats are learned beside common ones. None
+    where the fixed patterns find no credential to learn from.
     """
     found = docs.select("text").mapInArrow(_examples, "value string, secret boolean")
-    stored = found.groupBy("value").agg(F.max("secret").alias("secret"))
-    kinds = [[r["value"] for r in stored.where(F.col("secret") == wanted).orderBy(F.xxhash64("value"), "value").limit(most).collect()] for wanted in (True, False)]
+    shape = F.concat_ws(" ", F.length("value"), *[F.col("value").rlike(c) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")])
+    path = scratch_path(docs.sparkSession, "examples")
+    ranked = rank_within(found.groupBy("value").agg(F.max("secret").alias("secret")).withColumn("shape", shape), ["secret", "shape"], [F.xxhash64("value"), F.col("value")], most)
+    ranked.write.parquet(path)
+    stored = docs.sparkSession.read.schema("value string, secret boolean, shape string, rank int").parquet(path)
+    kinds = [[r["value"] for r in stored.where(F.col("secret") == wanted).orderBy("rank", F.xxhash64("value"), "value").limit(most).collect()] for wanted in (True, False)]
     return (Automaton(kinds[0]), Automaton(kinds[1] or ["a"])) if kinds[0] else None
 
 
@@ -191,12 +216,9 @@ def _find(formats: tuple[Automaton, Automaton] | None):
             for part in slices(batch, "text"):
                 out = []
                 for own, spans, tokens in _scan(part):
-                    more = []
-                    for a, word in tokens if formats else ():
-                        if formats[0].likelihood(word) - formats[1].likelihood(word, UNSEEN) >= MARGIN:
-                            start = len(own[:a].decode())
-                            if _free(spans, start, start + len(word)):
-                                more.append((start, 3, start + len(word)))
+                    likely = [(a, w) for a, w in tokens if formats and formats[0].likelihood(w) - formats[1].likelihood(w, UNSEEN) >= MARGIN]
+                    places = _Places(own, spans) if likely else None
+                    more = [(start, 3, start + len(w)) for a, w in likely if places.free(start := places.point(a), start + len(w))]
                     out.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(spans + more)])
                 kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
                 yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(out, kind)], names=["doc", "spans"])

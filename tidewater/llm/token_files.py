@@ -25,6 +25,7 @@ import sys
 import types
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +111,7 @@ class Encoder:
         total = int(count.sum())
         while self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used:self.used + total] = np.fromiter((x for piece in ids for x in piece), np.int32, total)
+        self.ids[self.used:self.used + total] = np.array(list(chain.from_iterable(ids)), np.int32)
         where = self.used + np.cumsum(count) - count
         self.used += total
         at = np.searchsorted(self.keys, keys)
@@ -276,7 +277,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow task: per document of each shard, its ids' place, number and checksum."""
     for batch in batches:
         for row in batch.to_pylist():
-            rules, symbols, lengths = (np.frombuffer(row[c], "<u4").astype(np.int64) for c in ("rules", "symbols", "lengths"))
+            rules, symbols, lengths = (np.frombuffer(row[c], "<u4").astype(np.int32) for c in ("rules", "symbols", "lengths"))
             ids = expand(rules.reshape(-1, 2), symbols, lengths).astype("<u4")
             ends = np.array(row["ends"])
             starts = np.append(0, ends[:-1])
@@ -303,5 +304,5 @@ def read_ids(files: DataFrame, doc: int) -> list[int]:
     if row is None:
         return []
     place = row["docs"].index(doc)
-    rules, symbols, lengths = (np.frombuffer(row[c], "<u4").astype(np.int64) for c in ("rules", "symbols", "lengths"))
+    rules, symbols, lengths = (np.frombuffer(row[c], "<u4").astype(np.int32) for c in ("rules", "symbols", "lengths"))
     return expand(rules.reshape(-1, 2), symbols, lengths, row["ends"][place - 1] if place else 0, row["ends"][place]).tolist()
