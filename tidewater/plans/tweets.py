@@ -127,6 +127,13 @@ def approx_users_per_language(clean: DataFrame, log2_buckets: int = 14) -> DataF
     return clean.groupBy("language").agg(F.hll_sketch_estimate(F.hll_sketch_agg("username", F.lit(log2_buckets))).alias("users"))
 
 
+def publish_reports(snapshot: DataFrame, database: str) -> None:
+    """Publish the three language reports of a snapshot, replacing earlier ones."""
+    catalog.write_table(language_count(snapshot), f"{database}.{LANGUAGE_COUNT_TABLE}")
+    catalog.write_table(top_language(snapshot), f"{database}.{TOP_LANGUAGE_TABLE}")
+    catalog.write_table(peak_language_day(snapshot), f"{database}.{PEAK_DAY_TABLE}")
+
+
 def batch_job(spark: SparkSession, batch: DataFrame, database: str) -> DataFrame:
     """Clean a batch, append it to the history, rebuild the snapshot and publish three reports.
 
@@ -139,9 +146,7 @@ def batch_job(spark: SparkSession, batch: DataFrame, database: str) -> DataFrame
     catalog.append_table(clean_tweets(batch), history)
     catalog.write_table(tweet_snapshot(spark.table(history)), snapshot)
     current = spark.table(snapshot)
-    catalog.write_table(language_count(current), f"{database}.{LANGUAGE_COUNT_TABLE}")
-    catalog.write_table(top_language(current), f"{database}.{TOP_LANGUAGE_TABLE}")
-    catalog.write_table(peak_language_day(current), f"{database}.{PEAK_DAY_TABLE}")
+    publish_reports(current, database)
     return current
 
 
