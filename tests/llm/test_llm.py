@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
-from itertools import combinations, product
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -165,6 +165,21 @@ def test_token_files_give_back_what_the_tokenizer_makes(spark, docs, tmp_path):
     assert token_files.read_ids(files, 3) == [*plain.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_accented_words_are_encoded_once_each():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    encoder, plain = token_files.Encoder(definition), Tokenizer.from_str(definition)
+    words = [" été", " forêt", " Straße", " śnieg", " снег", " élan"]
+    # Made-up texts: all orders of a few words, and signs that stand next to letters.
+    texts = ["".join(order) for order in permutations(words, 4)]
+    ids, ends = encoder.encode(pa.array(texts), 2)
+    assert len(encoder.keys) == len(words)
+    texts = ["é×é ÷é", "d'été l'été'll", "e\u0301te\u0301 \u0482 ñ1ñ", " \u00a0é  é\té\n\né"]
+    more, stops = encoder.encode(pa.array(texts), 2)
+    assert [x[:-1].tolist() for x in np.split(more, stops[:-1])] == [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+    assert ids[:ends[0]].tolist() == [*plain.encode("".join(words[:4]), add_special_tokens=False).ids, 2]
+
+
 def test_compressed_ids_expand_to_the_same_ids_anywhere():
     ids = np.random.default_rng(3).zipf(1.4, 40_000) % 300
     rules, symbols, lengths = token_files.compress(ids)
