@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewater.llm import chat, decontamination, language, main_text, mixing, near_duplicates, quality, secrets, token_files, vector_search
+from tidewater.llm.filters import BITS
 from tidewater.llm.words import WORD_PATTERN, hash_words
 
 DOCS = "doc_id long, text string, source string, n_shingles int, kept string"
@@ -165,6 +166,16 @@ def test_token_files_give_back_what_the_tokenizer_makes(spark, docs, tmp_path):
     assert token_files.read_ids(files, 3) == [*plain.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_passages_leave_in_small_batches():
+    # Made-up texts that hold a known pair of words everywhere, so that their passages take more room than they do.
+    texts = ["one two three four " * 500] * 400
+    rows = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array(texts)], names=["doc", "text"])
+    every = np.packbits(np.ones(1 << BITS, bool))
+    found = list(decontamination._passages(every, 40)(iter([rows])))
+    assert [doc for batch in found for doc in batch.column("doc").to_pylist()] == list(range(400))
+    assert max(batch.nbytes for batch in found) < rows.nbytes
+
+
 def test_accented_words_are_encoded_once_each():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()

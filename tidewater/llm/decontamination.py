@@ -108,8 +108,9 @@ def _passages(packed: np.ndarray, reach: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = unpacked(packed)
         for batch in batches:
-            out: list[tuple] = []
+            # Passages leave slice by slice: those of a whole batch can be larger than its texts.
             for part in slices(batch, "text"):
+                out: list[tuple] = []
                 words, begin, _, _ = hash_words(part.column("text"), bare=True)
                 runs, row, word = _known_runs(words, begin, known)
                 if not len(runs):
@@ -120,8 +121,8 @@ def _passages(packed: np.ndarray, reach: int):
                     first, end = begin[row[a]], begin[row[a] + 1]
                     low, high = max(first, word[a] - reach), min(end, word[b - 1] + 1 + reach)
                     out.append((doc, int(low - first), words[low:high].tobytes(), np.unique(runs[a:b]).view(np.int64)))
-            columns = list(zip(*out, strict=True)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())), strict=True)], names=["doc", "first_word", "passage", "runs"])
+                columns = list(zip(*out, strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())), strict=True)], names=["doc", "first_word", "passage", "runs"])
     return run
 
 
