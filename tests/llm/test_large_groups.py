@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
+from contextlib import contextmanager
 from itertools import combinations
 
 import pytest
 
 from tidewater.llm import near_duplicates
+from tidewater.session import scratch_path, shared_dir
 
 
 def components(texts, n, similarity):
@@ -56,3 +59,35 @@ def test_large_group_equals_all_pairs(spark, seed):
     assert [r.n_shingles for r in rows] == sizes
     assert [r.component_id for r in rows] == wanted
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def near_copies(spark, n):
+    """Made-up texts: one text in ``n`` copies, each with another word replaced."""
+    base = [f"w{k}" for k in range(n)]
+    return spark.createDataFrame([(i, " ".join([*base[:i], "other", *base[i + 1:]])) for i in range(n)], "doc_id long, text string")
+
+
+def test_copies_linked_with_their_centre_are_not_compared_again(spark, monkeypatch):
+    made = []
+
+    @contextmanager
+    def lasting_paths(spark):
+        def name(label):
+            made.append((label, scratch_path(spark, label)))
+            return made[-1][1]
+        yield name
+
+    monkeypatch.setattr(near_duplicates, "passing_paths", lasting_paths)
+    assert {r.component_id for r in near_duplicates.near_duplicate_groups(near_copies(spark, 400)).collect()} == {0}
+    rows = [(label, spark.read.schema("set long").parquet(path).count()) for label, path in made if label in ("nodes", "others")]
+    # The first nodes hold all copies; then nobody is left to compare.
+    assert [n for label, n in rows if label == "others"] == [0]
+    assert [n for label, n in rows if label == "nodes"][1:] == [0]
+
+
+def test_only_what_the_result_reads_stays_on_disk(spark):
+    before = set(os.listdir(shared_dir(spark).removeprefix("file:")))
+    groups = near_duplicates.near_duplicate_groups(near_copies(spark, 60))
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(shared_dir(spark).removeprefix("file:"))) - before}
+    assert not left & {"fingerprints", "nodes", "pairs", "members"}
+    assert groups.count() == 60

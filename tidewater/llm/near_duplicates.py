@@ -13,13 +13,16 @@ pairs would cost the square of its size, so each of its documents is compared
 with the node's most central ones, and branches on by the tokens in which it
 differs from the centre: two documents that are alike but not like the centre
 share such tokens. Many nodes of different trees have the same centre, so this
-is done once per document and centre. Equal sets count once throughout.
+is done once per document and centre, and linked centres count as one.
+Documents that are linked with the centre are in its group already: they are
+never compared with each other again, only with those that are not. Equal sets count once throughout.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.filters import hash_filter, places, unpacked
 from tidewater.llm.words import hash_words, mix, shingles, slices
 from tidewater.operators.graph import connected_components
-from tidewater.session import scratch_path
+from tidewater.session import passing_paths, scratch_path
 
 #: Minwise tokens per document.
 TOKENS = 128
@@ -129,9 +132,33 @@ def _fingerprints(trees: int, n: int, similarity: float):
     return run
 
 
-def _branch_on(most: int):
-    """Arrow task: for each document and centre the next nodes, by up to ``most`` tokens that differ from the centre's."""
+@cache
+def branches_for(similarity: float, miss: float = 1e-6, meets: int = 4) -> tuple[int, ...]:
+    """By how many of its tokens that differ from the centre's a set branches, for every number of such tokens.
+
+    Two sets at ``similarity`` differ in a binomial number t of tokens. If d
+    tokens of one and no more of the other differ from the centre's, at least
+    d - t of all these d + t are common. Branching by those that rank lowest,
+    the two meet in ``meets`` nodes but with probability ``miss``. Where no
+    number is enough, all d are taken.
+    """
+    t = np.arange(TOKENS + 1)
+    chance = np.array([math.comb(TOKENS, k) * (1 - similarity) ** k * similarity ** (TOKENS - k) for k in t.tolist()])
+    numbers = []
+    for d in range(TOKENS + 1):
+        common = np.clip((d - t) / np.maximum(d + t, 1), 0, 1)
+        fewer = (float(chance @ sum(math.comb(k, i) * common**i * (1 - common) ** (k - i) for i in range(meets))) for k in range(meets, d))
+        numbers.append(next((k for k, p in enumerate(fewer, meets) if p <= miss), d))
+    return tuple(numbers)
+
+
+def _branch_on(most: tuple[int, ...], known: np.ndarray | None = None):
+    """Arrow task: for each document and centre the next nodes, by ``most[d]`` of the d tokens that differ from the centre's.
+
+    With a filter of nodes, only nodes that may be in it are returned.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = None if known is None else unpacked(known)
         for batch in batches:
             for part in (batch.slice(k, 2048) for k in range(0, batch.num_rows, 2048)):
                 own, centre = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint32).reshape(-1, TOKENS) for c in ("tokens", "centre"))
@@ -139,14 +166,20 @@ def _branch_on(most: int):
                 rank = mix(own.astype(np.uint64) + (np.arange(TOKENS).astype(np.uint64) << np.uint64(32)) + path[:, None] * np.uint64(5))
                 rank[own == centre] = np.uint64(2**64 - 1)
                 rank.sort(axis=1)
-                rows, place = np.nonzero(rank[:, :most] != np.uint64(2**64 - 1))
-                yield pa.RecordBatch.from_arrays([pa.array(rank[rows, place].view(np.int64)), *(part.column(c).take(pa.array(rows)) for c in _SKETCH)], names=["node", *_SKETCH])
+                number = np.array(most)[np.count_nonzero(own != centre, axis=1)]
+                rows, place = np.nonzero(np.arange(TOKENS) < number[:, None])
+                # Low ranks were chosen; mixed again, nodes fill a filter evenly.
+                node = mix(rank[rows, place])
+                if wanted is not None:
+                    met = wanted[places(node)]
+                    rows, node = rows[met], node[met]
+                yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), *(part.column(c).take(pa.array(rows)) for c in _SKETCH)], names=["node", *_SKETCH])
     return run
 
 
-#: What goes with a set into its nodes.
-_SKETCH = ["set", "bits0", "bits1", "copies"]
-_NODES = "node long, set long, bits0 long, bits1 long, copies long"
+#: What goes with a set into its nodes; joined sets of a node are linked with each other already.
+_SKETCH = ["set", "bits0", "bits1", "copies", "joined"]
+_NODES = "node long, set long, bits0 long, bits1 long, copies long, joined boolean"
 
 
 def _confirm(similarity: float):
@@ -186,79 +219,101 @@ def _of_sets(prints: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
 
 
 def _pairs_in_small_nodes(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs that share a small node and agree in about as many token bits as similar sets do."""
+    """Pairs that share a small node, aren't joined and agree in about as many token bits as similar sets do."""
     # A bit differs with probability (1 - similarity) / 2; six standard deviations more are let through.
     expected = TOKENS * (1 - similarity) / 2
     most = math.ceil(expected + 6 * math.sqrt(expected * (1 + similarity) / 2))
-    a = nodes.select("node", F.col("set").alias("src"), F.col("bits0").alias("a0"), F.col("bits1").alias("a1"))
-    b = nodes.select("node", F.col("set").alias("dst"), F.col("bits0").alias("b0"), F.col("bits1").alias("b1"))
+    a = nodes.select("node", F.col("set").alias("src"), F.col("bits0").alias("a0"), F.col("bits1").alias("a1"), F.col("joined").alias("a"))
+    b = nodes.select("node", F.col("set").alias("dst"), F.col("bits0").alias("b0"), F.col("bits1").alias("b1"), F.col("joined").alias("b"))
     near = F.bit_count(F.col("a0").bitwiseXOR(F.col("b0"))) + F.bit_count(F.col("a1").bitwiseXOR(F.col("b1"))) <= most
-    return a.join(b, (a["node"] == b["node"]) & (a["src"] < b["dst"]) & near).select("src", "dst")
+    return a.join(b, (a["node"] == b["node"]) & (a["src"] < b["dst"]) & ~(F.col("a") & F.col("b")) & near).select("src", "dst")
+
 
+def _similar(pairs: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (src, dst) whose full sets, in ``members``, are similar enough."""
+    a, b = (members.select(F.col("set").alias(end), F.col("members").alias(name)) for end, name in (("src", "members_a"), ("dst", "members_b")))
+    return pairs.join(a, "src").join(b, "dst").mapInArrow(_confirm(similarity), "src long, dst long")
 
-def similar_sets(prints: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
+
+def _merged_centres(led: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sets with one centre for every group of linked centres, the one that most sets have; sets of that group are joined."""
+    of_near, of_set = (groups.select(F.col("id").alias(end), F.col("component").alias(name)) for end, name in (("near", "path"), ("set", "group")))
+    placed = (led.drop("path").join(of_near, "near", "left").withColumn("path", F.coalesce("path", "near"))
+              .join(of_set, "set", "left").withColumn("joined", F.coalesce("group", "set") == F.col("path")))
+    centres = placed.groupBy("path", "near").agg(F.count(F.lit(1)).alias("n")).groupBy("path").agg(F.max(F.struct("n", "near"))["near"].alias("near"))
+    return placed.select("path", *_SKETCH).distinct().join(centres, "path")
+
+
+def similar_sets(prints: DataFrame, copies: DataFrame, similarity: float, new_path: Callable[[str], str]) -> DataFrame:
     """Pairs (src, dst) of set keys that connect all groups of similar sets.
 
     ``prints`` has one row per document, ``copies`` one per distinct set: set
-    and how many documents have it.
+    and how many documents have it. The result reads files at paths that
+    ``new_path`` gives for labels.
     """
     spark = prints.sparkSession
+
+    def stored(rows: DataFrame, label: str) -> DataFrame:
+        path = new_path(label)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
     found: DataFrame | None = None
+    linked: DataFrame | None = None
     sets = prints.where("n_shingles > 0").select("set", "bits0", "bits1", "nodes").dropDuplicates(["set"])
-    nodes = sets.join(copies.select("set", "copies"), "set").select(F.explode("nodes").alias("node"), *_SKETCH)
-    tokens: DataFrame | None = None
+    nodes = sets.join(copies.select("set", "copies"), "set").withColumn("joined", F.lit(False)).select(F.explode("nodes").alias("node"), *_SKETCH)
+    known: DataFrame | None = None
     while True:
-        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        path = scratch_path(spark, "nodes")
+        # Sets that are all joined have nothing left to find.
+        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("joined").alias("done")).where("size > 1 and not done").drop("done")
+        path = new_path("nodes")
         nodes.join(sizes, "node").withColumn("large", F.col("size") > NODE_SIZE).write.partitionBy("large").parquet(path)
         shared = spark.read.schema(f"{_NODES}, size long, large boolean").parquet(path)
-        pairs = _pairs_in_small_nodes(shared.where(~F.col("large")), similarity)
-        large = shared.where("large")
-        more = large.limit(1).count() > 0
-        if more:
-            # The centre has, bit by bit, what most of the node's documents have.
-            counts = [F.sum(F.shiftrightunsigned(f"bits{k // 64}", k % 64).bitwiseAND(F.lit(1))).alias(f"n{k}") for k in range(TOKENS)]
-            half = [F.when(F.col(f"n{k}") * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), k % 64)).otherwise(F.lit(0).cast("long")) for k in range(TOKENS)]
-            majority = [half[start] for start in (0, 64)]
-            for k in range(1, 64):
-                majority = [x.bitwiseOR(half[start + k]) for x, start in zip(majority, (0, 64), strict=True)]
-            centres = large.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *counts).select(
-                "node", majority[0].alias("c0"), majority[1].alias("c1"))
-            members = large.join(centres, "node")
-            far = F.bit_count(F.col("bits0").bitwiseXOR(F.col("c0"))) + F.bit_count(F.col("bits1").bitwiseXOR(F.col("c1")))
-            lead = members.groupBy("node").agg(
-                F.min(F.struct(far, -F.col("copies"), F.hash("set"), "set"))["set"].alias("near"),
-                F.max(F.struct("copies", -far, F.hash("set"), "set"))["set"].alias("common"))
-            leads = scratch_path(spark, "centres")
-            lead.write.parquet(leads)
-            lead = spark.read.schema("node long, near long, common long").parquet(leads)
-            # In the first round nodes of all trees that have the same centre are one; later nodes go on by themselves.
-            path = F.col("near") if tokens is None else F.col("node")
-            led = scratch_path(spark, "led")
-            large.join(lead, "node").select(path.alias("path"), "near", "common", *_SKETCH).distinct().write.parquet(led)
-            led = spark.read.schema("path long, near long, common long, set long, bits0 long, bits1 long, copies long").parquet(led)
-            linked = led.select("set", F.explode(F.array_distinct(F.array("near", "common"))).alias("lead")).where("set != lead")
-            pairs = pairs.union(linked.select(F.least("set", "lead"), F.greatest("set", "lead")))
-        path = scratch_path(spark, "pairs")
-        pairs.distinct().write.parquet(path)
-        pairs = spark.read.schema("src long, dst long").parquet(path)
+        pairs = stored(_pairs_in_small_nodes(shared.where(~F.col("large")), similarity).distinct(), "pairs")
         found = pairs if found is None else found.union(pairs)
-        if not more:
+        large = shared.where("large")
+        if not large.limit(1).count():
             break
-        most = 2 if tokens is not None else TOKENS
-        if tokens is None:
+        # The centre has, bit by bit, what most of the node's documents have.
+        counts = [F.sum(F.shiftrightunsigned(f"bits{k // 64}", k % 64).bitwiseAND(F.lit(1))).alias(f"n{k}") for k in range(TOKENS)]
+        half = [F.when(F.col(f"n{k}") * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), k % 64)).otherwise(F.lit(0).cast("long")) for k in range(TOKENS)]
+        majority = [half[start] for start in (0, 64)]
+        for k in range(1, 64):
+            majority = [x.bitwiseOR(half[start + k]) for x, start in zip(majority, (0, 64), strict=True)]
+        centres = large.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *counts).select(
+            "node", majority[0].alias("c0"), majority[1].alias("c1"))
+        members = large.join(centres, "node")
+        far = F.bit_count(F.col("bits0").bitwiseXOR(F.col("c0"))) + F.bit_count(F.col("bits1").bitwiseXOR(F.col("c1")))
+        lead = stored(members.groupBy("node").agg(
+            F.min(F.struct(far, -F.col("copies"), F.hash("set"), "set", "joined")).alias("near"),
+            F.max(F.struct("copies", -far, F.hash("set"), "set"))["set"].alias("common")).select(
+            "node", F.col("near.set").alias("near"), F.col("near.joined").alias("held"), "common"), "centres")
+        # In the first round nodes of all trees that have the same centre are one; later nodes go on by themselves.
+        path = F.col("near") if known is None else F.col("node")
+        led = stored(large.join(lead, "node").withColumn("joined", F.col("joined") & F.col("held")).select(path.alias("path"), "near", "common", *_SKETCH).distinct(), "led")
+        first_round = known is None
+        if first_round:
             # All sets of later nodes are among these.
-            stored = scratch_path(spark, "tokens")
-            _of_sets(prints, led.select("set").distinct(), "tokens").write.parquet(stored)
-            tokens = spark.read.schema("set long, tokens binary").parquet(stored)
-        centre = tokens.select(F.col("set").alias("near"), F.col("tokens").alias("centre"))
-        apart = led.select("path", "near", *_SKETCH).distinct().join(tokens, "set").join(centre, "near")
-        nodes = apart.select("path", "tokens", "centre", *_SKETCH).mapInArrow(_branch_on(most), _NODES).distinct()
+            known = stored(_of_sets(prints, led.select("set").distinct(), "tokens", "members"), "known")
+        leads = led.select(F.col("set").alias("src"), F.explode(F.array("near", "common")).alias("dst")).where("src != dst").distinct()
+        like = stored(_similar(leads, known, similarity), "like")
+        linked = like if linked is None else linked.union(like)
+        if first_round:
+            most = branches_for(similarity)
+            led = stored(_merged_centres(led, stored(link_groups(like), "groups")), "merged")
+        else:
+            most = tuple(min(2, d) for d in range(TOKENS + 1))
+            to_near = like.select(F.col("src").alias("set"), F.col("dst").alias("near"), F.lit(True).alias("like"))
+            led = led.join(to_near, ["set", "near"], "left").withColumn("joined", F.col("joined") | (F.col("set") == F.col("near")) | F.coalesce("like", F.lit(False)))
+        centre = known.select(F.col("set").alias("near"), F.col("tokens").alias("centre"))
+        apart = led.select("path", "near", *_SKETCH).distinct().join(known.select("set", "tokens"), "set").join(centre, "near").select("path", "tokens", "centre", *_SKETCH)
+        others = stored(apart.where("not joined").mapInArrow(_branch_on(most), _NODES), "others")
+        # Joined sets only go where they meet others.
+        nodes = others.union(apart.where("joined").mapInArrow(_branch_on(most, hash_filter(others, "node")), _NODES)).distinct()
     found = found.distinct()
-    path = scratch_path(spark, "members")
-    _of_sets(prints, found.select(F.explode(F.array("src", "dst")).alias("set")).distinct(), "members").write.parquet(path)
-    a, b = (spark.read.schema("set long, members binary").parquet(path).toDF(end, name) for end, name in (("src", "members_a"), ("dst", "members_b")))
-    return found.join(a, "src").join(b, "dst").mapInArrow(_confirm(similarity), "src long, dst long")
+    members = stored(_of_sets(prints, found.select(F.explode(F.array("src", "dst")).alias("set")).distinct(), "members"), "members")
+    confirmed = _similar(found, members, similarity)
+    return confirmed if linked is None else confirmed.union(linked)
 
 
 def link_groups(links: DataFrame) -> DataFrame:
@@ -293,24 +348,24 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, shingle_word
     the threshold.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "fingerprints")
-    schema = "doc long, n_shingles long, set long, members binary, tokens binary, bits0 long, bits1 long, nodes array<long>"
-    (docs.select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
-     .mapInArrow(_fingerprints(trees_for(similarity, miss), shingle_words, similarity), schema).write.parquet(path))
-    prints = spark.read.schema(schema).parquet(path)
-    stored = scratch_path(spark, "sets")
-    first = (prints.where("n_shingles > 0").groupBy("set")
-             .agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first")))
-    first.write.parquet(stored)
-    first = spark.read.schema("set long, copies long, first long").parquet(stored)
-    edges = scratch_path(spark, "links")
-    similar_sets(prints, first, similarity).write.parquet(edges)
-    links = spark.read.schema("src long, dst long").parquet(edges)
+    rows_at, sets_at, links_at = (scratch_path(spark, label) for label in ("rows", "sets", "links"))
+    # Fingerprints are larger than the texts' sets; only what the result reads outlasts the search.
+    with passing_paths(spark) as new_path:
+        path = new_path("fingerprints")
+        schema = "doc long, n_shingles long, set long, members binary, tokens binary, bits0 long, bits1 long, nodes array<long>"
+        (docs.select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
+         .mapInArrow(_fingerprints(trees_for(similarity, miss), shingle_words, similarity), schema).write.parquet(path))
+        prints = spark.read.schema(schema).parquet(path)
+        prints.select("doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set")).alias("set")).write.parquet(rows_at)
+        rows = spark.read.schema("doc long, n_shingles long, set long").parquet(rows_at)
+        rows.where("set is not null").groupBy("set").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first")).write.parquet(sets_at)
+        first = spark.read.schema("set long, copies long, first long").parquet(sets_at)
+        similar_sets(prints, first, similarity, new_path).write.parquet(links_at)
+    links = spark.read.schema("src long, dst long").parquet(links_at)
     groups = link_groups(links)
     named = first.join(groups, first["set"] == groups["id"], "left").select("set", "first", F.coalesce("component", "set").alias("component"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
     member = named.join(names, "component").select("set", "component_id")
-    rows = prints.select("doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set")).alias("set"))
     joined = rows.where("set is not null").join(member, "set").select("doc", "n_shingles", "component_id").union(
         rows.where("set is null").select("doc", "n_shingles", F.col("doc").alias("component_id")))
     return joined.select(F.col("doc").alias(doc), "n_shingles", "component_id", F.col("doc").eqNullSafe(F.col("component_id")).alias("kept"))
