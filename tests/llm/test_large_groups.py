@@ -7,6 +7,8 @@ import random
 from contextlib import contextmanager
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.llm import near_duplicates
@@ -85,6 +87,39 @@ def test_copies_linked_with_their_centre_are_not_compared_again(spark, monkeypat
     assert [n for label, n in rows if label == "nodes"][1:] == [0]
 
 
+def test_a_few_hundred_sets_are_compared_without_branching(spark, monkeypatch):
+    # Made-up texts: 200 share most of their words, and the first of every ten is nearly repeated by the second.
+    labels = []
+
+    @contextmanager
+    def noted_paths(spark):
+        def name(label):
+            labels.append(label)
+            return scratch_path(spark, label)
+        yield name
+
+    monkeypatch.setattr(near_duplicates, "passing_paths", noted_paths)
+    shared = [f"s{k}" for k in range(300)]
+    texts = [shared + [f"w{i - (i % 10 == 1)}x{k}" for k in range(45)] + ["end"] * (i % 10 == 1) for i in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = near_duplicates.near_duplicate_groups(docs, 0.85, 3).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - (i % 10 == 1) for i in range(200)}
+    assert "others" not in labels
+
+
+@pytest.mark.parametrize("joined", [[], [0, 3]])
+def test_a_node_returns_only_links_that_connect_it(joined):
+    sets = [range(100), range(1, 101), range(2, 102), range(3, 103), range(500, 600), range(501, 601), range(900, 950)]
+    blobs = [np.array(s, "<u8").view(np.uint8).reshape(-1, 8)[:, :near_duplicates.WIDTH].tobytes() for s in sets]
+    node = pa.table({"set": list(range(7)), "members": blobs, "joined": [k in joined for k in range(7)]})
+    links = [tuple(row.values()) for row in near_duplicates._links_within(0.9)(node).to_pylist()]
+    of = list(range(7))
+    for a, b in [*links, *[(joined[0], k) for k in joined[1:]]]:
+        of = [of[a] if x == of[b] else x for x in of]
+    assert [of.index(x) for x in of] == [0, 0, 0, 0, 4, 4, 6]
+    assert len(links) == 4 - len(joined[1:])
+
+
 def test_only_what_the_result_reads_stays_on_disk(spark):
     before = set(os.listdir(shared_dir(spark).removeprefix("file:")))
     groups = near_duplicates.near_duplicate_groups(near_copies(spark, 60))

@@ -8,7 +8,10 @@ are compared exhaustively, and independent trees repeat this until a pair at
 the threshold is missed with negligible probability. Candidates are confirmed
 on the full sets.
 
-A node that stays large holds many near copies of one text. Comparing all its
+A node of a few hundred documents is compared in one task, which returns no
+more links than connect them: near copies have many more.
+
+A node that is larger still holds many near copies of one text. Comparing all its
 pairs would cost the square of its size, so each of its documents is compared
 with the node's most central ones, and branches on by the tokens in which it
 differs from the centre: two documents that are alike but not like the centre
@@ -38,8 +41,10 @@ from tidewater.session import passing_paths, scratch_path
 TOKENS = 128
 #: Levels at which every tree branches before its nodes are looked at.
 DEPTH = 4
-#: Nodes of up to this many sets are compared exhaustively; larger ones get centres and branch on.
+#: Pairs of nodes of up to this many sets are listed and confirmed one by one.
 NODE_SIZE = 48
+#: Nodes of up to this many sets, with up to this many shingles in all, are compared by one task; larger ones get centres and branch on.
+WHOLE_SIZE, WHOLE_SHINGLES = 256, 1 << 22
 #: Bytes a shingle takes in a stored set.
 WIDTH = 5
 
@@ -178,30 +183,70 @@ def _branch_on(most: tuple[int, ...], known: np.ndarray | None = None):
 
 
 #: What goes with a set into its nodes; joined sets of a node are linked with each other already.
-_SKETCH = ["set", "bits0", "bits1", "copies", "joined"]
-_NODES = "node long, set long, bits0 long, bits1 long, copies long, joined boolean"
+_SKETCH = ["set", "n_shingles", "bits0", "bits1", "copies", "joined"]
+_NODES = "node long, set long, n_shingles long, bits0 long, bits1 long, copies long, joined boolean"
+
+
+def _numbers(blob: bytes) -> np.ndarray:
+    """The shingle hashes of stored sets."""
+    wide = np.zeros((len(blob) // WIDTH, 8), np.uint8)
+    wide[:, :WIDTH] = np.frombuffer(blob, np.uint8).reshape(-1, WIDTH)
+    return wide.view("<u8").ravel()
 
 
 def _confirm(similarity: float):
     """Arrow task: keeps the pairs whose full sets are similar enough."""
     per_mille = round(similarity * 1000)
 
-    def numbers(blob: bytes) -> np.ndarray:
-        wide = np.zeros((len(blob) // WIDTH, 8), np.uint8)
-        wide[:, :WIDTH] = np.frombuffer(blob, np.uint8).reshape(-1, WIDTH)
-        return wide.view("<u8").ravel()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("members_a"), batch.column("members_b"), strict=True):
-                both = np.sort(np.concatenate([numbers(a.as_py()), numbers(b.as_py())]))
+                both = np.sort(_numbers(a.as_py() + b.as_py()))
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(1000 * shared >= per_mille * (len(both) - shared))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
+def _links_within(similarity: float):
+    """Arrow task for one node: links (src, dst) that connect all its similar sets, fewer than it has sets.
+
+    Every set is compared with all others, except those that are in the largest group already.
+    """
+    per_mille = round(similarity * 1000)
+
+    def run(node: pa.Table) -> pa.Table:
+        members, keys, joined = (node.column(c).to_pylist() for c in ("members", "set", "joined"))
+        sizes = np.array([len(m) // WIDTH for m in members])
+        starts = np.cumsum(sizes) - sizes
+        _, shingle, holders = np.unique(_numbers(b"".join(members)), return_inverse=True, return_counts=True)
+        group, links = np.arange(len(keys)), []
+
+        def link(k: int) -> None:
+            own = np.zeros(len(holders), bool)
+            own[shingle[starts[k]:starts[k] + sizes[k]]] = True
+            shared = np.add.reduceat(own[shingle], starts, dtype=np.int64)
+            like = np.flatnonzero(1000 * shared >= per_mille * (sizes + sizes[k] - shared))
+            for other in like[np.unique(group[like], return_index=True)[1]]:
+                if group[other] != group[k]:
+                    links.append((keys[k], keys[other]))
+                    group[group == group[other]] = group[k]
+
+        if any(joined):
+            main = joined.index(True)
+            group[np.array(joined)] = main
+        else:
+            # The set with most of the shingles that most sets have, and fewest others.
+            main = int(np.argmax(np.add.reduceat(2 * holders[shingle] - len(keys), starts)))
+            link(main)
+        for k in range(len(keys)):
+            if group[k] != group[main]:
+                link(k)
+        return pa.table([pa.array([pair[end] for pair in links], pa.int64()) for end in (0, 1)], names=["src", "dst"])
+    return run
+
+
 def _known_sets(packed: np.ndarray):
     """Arrow task: rows whose set may be in a filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,20 +305,33 @@ def similar_sets(prints: DataFrame, copies: DataFrame, similarity: float, new_pa
 
     found: DataFrame | None = None
     linked: DataFrame | None = None
-    sets = prints.where("n_shingles > 0").select("set", "bits0", "bits1", "nodes").dropDuplicates(["set"])
+    sets = prints.where("n_shingles > 0").select("set", "n_shingles", "bits0", "bits1", "nodes").dropDuplicates(["set"])
     nodes = sets.join(copies.select("set", "copies"), "set").withColumn("joined", F.lit(False)).select(F.explode("nodes").alias("node"), *_SKETCH)
     known: DataFrame | None = None
     while True:
         # Sets that are all joined have nothing left to find.
-        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("joined").alias("done")).where("size > 1 and not done").drop("done")
+        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"), F.min("joined").alias("done")).where("size > 1 and not done")
+        whole = (F.col("size") <= WHOLE_SIZE) & (F.col("shingles") <= WHOLE_SHINGLES)
+        kinds = sizes.select("node", F.when(F.col("size") <= NODE_SIZE, "small").when(whole, "whole").otherwise("large").alias("kind"))
         path = new_path("nodes")
-        nodes.join(sizes, "node").withColumn("large", F.col("size") > NODE_SIZE).write.partitionBy("large").parquet(path)
-        shared = spark.read.schema(f"{_NODES}, size long, large boolean").parquet(path)
-        pairs = stored(_pairs_in_small_nodes(shared.where(~F.col("large")), similarity).distinct(), "pairs")
+        nodes.join(kinds, "node").write.partitionBy("kind").parquet(path)
+        shared = spark.read.schema(f"{_NODES}, kind string").parquet(path)
+        pairs = stored(_pairs_in_small_nodes(shared.where("kind = 'small'"), similarity).distinct(), "pairs")
         found = pairs if found is None else found.union(pairs)
-        large = shared.where("large")
-        if not large.limit(1).count():
+        left = {row["kind"] for row in shared.where("kind != 'small'").select("kind").distinct().collect()}
+        if not left:
             break
+        first_round = known is None
+        if first_round:
+            # All sets of later nodes are among these.
+            known = stored(_of_sets(prints, shared.where("kind != 'small'").select("set").distinct(), "tokens", "members"), "known")
+        if "whole" in left:
+            within = stored(shared.where("kind = 'whole'").select("node", "set", "joined").join(known.select("set", "members"), "set")
+                            .groupBy("node").applyInArrow(_links_within(similarity), "src long, dst long").distinct(), "within")
+            linked = within if linked is None else linked.union(within)
+        if "large" not in left:
+            break
+        large = shared.where("kind = 'large'")
         # The centre has, bit by bit, what most of the node's documents have.
         counts = [F.sum(F.shiftrightunsigned(f"bits{k // 64}", k % 64).bitwiseAND(F.lit(1))).alias(f"n{k}") for k in range(TOKENS)]
         half = [F.when(F.col(f"n{k}") * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), k % 64)).otherwise(F.lit(0).cast("long")) for k in range(TOKENS)]
@@ -289,12 +347,8 @@ def similar_sets(prints: DataFrame, copies: DataFrame, similarity: float, new_pa
             F.max(F.struct("copies", -far, F.hash("set"), "set"))["set"].alias("common")).select(
             "node", F.col("near.set").alias("near"), F.col("near.joined").alias("held"), "common"), "centres")
         # In the first round nodes of all trees that have the same centre are one; later nodes go on by themselves.
-        path = F.col("near") if known is None else F.col("node")
+        path = F.col("near") if first_round else F.col("node")
         led = stored(large.join(lead, "node").withColumn("joined", F.col("joined") & F.col("held")).select(path.alias("path"), "near", "common", *_SKETCH).distinct(), "led")
-        first_round = known is None
-        if first_round:
-            # All sets of later nodes are among these.
-            known = stored(_of_sets(prints, led.select("set").distinct(), "tokens", "members"), "known")
         leads = led.select(F.col("set").alias("src"), F.explode(F.array("near", "common")).alias("dst")).where("src != dst").distinct()
         like = stored(_similar(leads, known, similarity), "like")
         linked = like if linked is None else linked.union(like)
